@@ -1,0 +1,2 @@
+WITH base AS (SELECT * FROM {{delivery_feature_rows}})
+SELECT * FROM {{enrich_delivery_rows}}

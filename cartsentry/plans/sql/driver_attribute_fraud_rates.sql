@@ -1,0 +1,7 @@
+SELECT experienced_shopper, has_vehicle, has_active_card, count(*) AS rows,
+  count(CASE WHEN fraud_vector != 'non-fraud' THEN 1 END) AS fraud_rows,
+  count(CASE WHEN fraud_vector != 'non-fraud' THEN 1 END) / count(*) AS fraud_share,
+  count(DISTINCT shopper_id) AS shoppers
+FROM {{fraud_training_table_full}} AS t
+WHERE fraud_vector IS NOT NULL
+GROUP BY ALL

@@ -1,0 +1,22 @@
+WITH t AS (SELECT * FROM {{fraud_training_table_full}})
+SELECT order_delivery_id, count(*) AS rows,
+  count(DISTINCT row(label_created_at_datetime_pt, fraud_vector)) AS label_variants,
+  count(DISTINCT row(order_delivery_id, batch_id, delivery_created_date_time_utc, planned_delivery_time,
+    actual_delivery_time, delivery_time_deviation, delivery_time_ratio, order_to_delivery_start_time,
+    delivery_window_duration, total_order_delivery_time, delivery_canceled_time, distance_from_home,
+    average_spend_per_item, overspend_ratio, cpg_delivery_promotion_discount_amt, delivery_promotion_discount_amt,
+    deal_discount_amt, total_discount_amt, discount_effectiveness_ratio, final_to_total_charged_ratio,
+    admin_refund_ratio, charge_to_retailer_ratio, tip_amt, tip_change_ratio, tip_percentage, num_items,
+    num_refunded_items, num_delivered_items, refunded_item_ratio, refund_impact, delivery_type, delivery_state,
+    is_unattended, fulfillment_method, region_id)) AS delivery_variants,
+  count(DISTINCT row(batch_delivery_distance_ratio, batch_driving_distance_ratio, batch_average_delivery_speed,
+    batch_type, picking_time_buffer, batch_avg_picking_time_per_item, batch_actual_delivery_time,
+    batch_delay_starting_delivery, batch_idle_time_before_delivery, batch_acknowledgement_time,
+    batch_total_order_duration, batch_delivery_time_deviation, batch_picking_to_delivery_ratio,
+    batch_picking_time_ratio, is_warehouse_location_similar)) AS batch_variants,
+  count(DISTINCT row(delta_actual_vs_predicted_mileage, picking_time_per_item_minutes, tip_delta,
+    delivery_time_minutes, found_item_ratio, replaced_item_ratio, driving_distance_miles,
+    batch_actual_mileage)) AS anomaly_variants,
+  count(DISTINCT row(shopper_id, successful_swipe_ratio, declined_swipe_ratio, delta_swipe_amount,
+    amt_declined_ratio, swipe_time_diff_minutes)) AS swipe_variants
+FROM t GROUP BY order_delivery_id HAVING count(*) >= 2

@@ -1,0 +1,23 @@
+-- Joins the side feature blocks to rows named "base" (added by the including query).
+SELECT DISTINCT base.*,
+  bf.batch_delivery_distance_ratio, bf.batch_driving_distance_ratio, bf.batch_average_delivery_speed,
+  bf.batch_type, bf.picking_time_buffer, bf.batch_avg_picking_time_per_item, bf.batch_actual_delivery_time,
+  bf.batch_delay_starting_delivery, bf.batch_idle_time_before_delivery, bf.batch_acknowledgement_time,
+  bf.batch_total_order_duration, bf.batch_delivery_time_deviation, bf.batch_picking_to_delivery_ratio,
+  bf.batch_picking_time_ratio, bf.is_warehouse_location_similar,
+  a.delta_actual_vs_predicted_mileage, a.picking_time_per_item_minutes, a.tip_delta, a.delivery_time_minutes,
+  a.found_item_ratio, a.replaced_item_ratio, a.driving_distance_miles, a.batch_actual_mileage,
+  i.total_price,
+  w.delivered_to_total_wages_ratio, w.adjusted_bonus_ratio, w.total_amt_deactivated_wages_total,
+  w.cancellation_to_completion_ratio, w.tip_to_other_wage_ratio, w.has_return_bump,
+  s.shopper_id, s.successful_swipe_ratio, s.declined_swipe_ratio, s.delta_swipe_amount, s.amt_declined_ratio,
+  s.swipe_time_diff_minutes,
+  dr.reliability_score, dr.experienced_shopper, dr.driver_delivery_multiple, dr.has_vehicle, dr.has_active_card,
+  dr.percentile_rank
+FROM base
+LEFT JOIN {{batch_features}} AS bf ON base.batch_id = bf.batch_id
+LEFT JOIN {{wage_features}} AS w ON base.order_delivery_id = w.order_delivery_id
+LEFT JOIN {{order_item_totals}} AS i ON base.order_delivery_id = i.order_delivery_id
+LEFT JOIN {{anomaly_signal_features}} AS a ON base.order_delivery_id = a.order_delivery_id
+LEFT JOIN {{swipe_features}} AS s ON base.order_delivery_id = s.order_delivery_id
+LEFT JOIN {{driver_attributes}} AS dr ON s.shopper_id = dr.id

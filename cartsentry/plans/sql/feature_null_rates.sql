@@ -1,0 +1,162 @@
+WITH t AS (SELECT * FROM {{fraud_training_table_full}}),
+p AS (
+  SELECT 'order_delivery_id' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("order_delivery_id") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'order_delivery_id', 'ALL', count(*), count(*) - count("order_delivery_id") FROM t
+  UNION ALL SELECT 'batch_id' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_id") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_id', 'ALL', count(*), count(*) - count("batch_id") FROM t
+  UNION ALL SELECT 'delivery_created_date_time_utc' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_created_date_time_utc") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_created_date_time_utc', 'ALL', count(*), count(*) - count("delivery_created_date_time_utc") FROM t
+  UNION ALL SELECT 'planned_delivery_time' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("planned_delivery_time") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'planned_delivery_time', 'ALL', count(*), count(*) - count("planned_delivery_time") FROM t
+  UNION ALL SELECT 'actual_delivery_time' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("actual_delivery_time") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'actual_delivery_time', 'ALL', count(*), count(*) - count("actual_delivery_time") FROM t
+  UNION ALL SELECT 'delivery_time_deviation' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_time_deviation") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_time_deviation', 'ALL', count(*), count(*) - count("delivery_time_deviation") FROM t
+  UNION ALL SELECT 'delivery_time_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_time_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_time_ratio', 'ALL', count(*), count(*) - count("delivery_time_ratio") FROM t
+  UNION ALL SELECT 'order_to_delivery_start_time' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("order_to_delivery_start_time") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'order_to_delivery_start_time', 'ALL', count(*), count(*) - count("order_to_delivery_start_time") FROM t
+  UNION ALL SELECT 'delivery_window_duration' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_window_duration") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_window_duration', 'ALL', count(*), count(*) - count("delivery_window_duration") FROM t
+  UNION ALL SELECT 'total_order_delivery_time' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("total_order_delivery_time") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'total_order_delivery_time', 'ALL', count(*), count(*) - count("total_order_delivery_time") FROM t
+  UNION ALL SELECT 'delivery_canceled_time' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_canceled_time") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_canceled_time', 'ALL', count(*), count(*) - count("delivery_canceled_time") FROM t
+  UNION ALL SELECT 'distance_from_home' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("distance_from_home") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'distance_from_home', 'ALL', count(*), count(*) - count("distance_from_home") FROM t
+  UNION ALL SELECT 'average_spend_per_item' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("average_spend_per_item") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'average_spend_per_item', 'ALL', count(*), count(*) - count("average_spend_per_item") FROM t
+  UNION ALL SELECT 'overspend_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("overspend_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'overspend_ratio', 'ALL', count(*), count(*) - count("overspend_ratio") FROM t
+  UNION ALL SELECT 'cpg_delivery_promotion_discount_amt' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("cpg_delivery_promotion_discount_amt") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'cpg_delivery_promotion_discount_amt', 'ALL', count(*), count(*) - count("cpg_delivery_promotion_discount_amt") FROM t
+  UNION ALL SELECT 'delivery_promotion_discount_amt' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_promotion_discount_amt") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_promotion_discount_amt', 'ALL', count(*), count(*) - count("delivery_promotion_discount_amt") FROM t
+  UNION ALL SELECT 'deal_discount_amt' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("deal_discount_amt") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'deal_discount_amt', 'ALL', count(*), count(*) - count("deal_discount_amt") FROM t
+  UNION ALL SELECT 'total_discount_amt' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("total_discount_amt") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'total_discount_amt', 'ALL', count(*), count(*) - count("total_discount_amt") FROM t
+  UNION ALL SELECT 'discount_effectiveness_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("discount_effectiveness_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'discount_effectiveness_ratio', 'ALL', count(*), count(*) - count("discount_effectiveness_ratio") FROM t
+  UNION ALL SELECT 'final_to_total_charged_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("final_to_total_charged_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'final_to_total_charged_ratio', 'ALL', count(*), count(*) - count("final_to_total_charged_ratio") FROM t
+  UNION ALL SELECT 'admin_refund_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("admin_refund_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'admin_refund_ratio', 'ALL', count(*), count(*) - count("admin_refund_ratio") FROM t
+  UNION ALL SELECT 'charge_to_retailer_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("charge_to_retailer_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'charge_to_retailer_ratio', 'ALL', count(*), count(*) - count("charge_to_retailer_ratio") FROM t
+  UNION ALL SELECT 'tip_amt' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("tip_amt") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'tip_amt', 'ALL', count(*), count(*) - count("tip_amt") FROM t
+  UNION ALL SELECT 'tip_change_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("tip_change_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'tip_change_ratio', 'ALL', count(*), count(*) - count("tip_change_ratio") FROM t
+  UNION ALL SELECT 'tip_percentage' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("tip_percentage") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'tip_percentage', 'ALL', count(*), count(*) - count("tip_percentage") FROM t
+  UNION ALL SELECT 'num_items' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("num_items") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'num_items', 'ALL', count(*), count(*) - count("num_items") FROM t
+  UNION ALL SELECT 'num_refunded_items' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("num_refunded_items") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'num_refunded_items', 'ALL', count(*), count(*) - count("num_refunded_items") FROM t
+  UNION ALL SELECT 'num_delivered_items' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("num_delivered_items") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'num_delivered_items', 'ALL', count(*), count(*) - count("num_delivered_items") FROM t
+  UNION ALL SELECT 'refunded_item_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("refunded_item_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'refunded_item_ratio', 'ALL', count(*), count(*) - count("refunded_item_ratio") FROM t
+  UNION ALL SELECT 'refund_impact' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("refund_impact") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'refund_impact', 'ALL', count(*), count(*) - count("refund_impact") FROM t
+  UNION ALL SELECT 'delivery_type' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_type") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_type', 'ALL', count(*), count(*) - count("delivery_type") FROM t
+  UNION ALL SELECT 'delivery_state' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_state") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_state', 'ALL', count(*), count(*) - count("delivery_state") FROM t
+  UNION ALL SELECT 'is_unattended' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("is_unattended") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'is_unattended', 'ALL', count(*), count(*) - count("is_unattended") FROM t
+  UNION ALL SELECT 'fulfillment_method' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("fulfillment_method") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'fulfillment_method', 'ALL', count(*), count(*) - count("fulfillment_method") FROM t
+  UNION ALL SELECT 'region_id' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("region_id") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'region_id', 'ALL', count(*), count(*) - count("region_id") FROM t
+  UNION ALL SELECT 'label_created_at_datetime_pt' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("label_created_at_datetime_pt") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'label_created_at_datetime_pt', 'ALL', count(*), count(*) - count("label_created_at_datetime_pt") FROM t
+  UNION ALL SELECT 'fraud_vector' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("fraud_vector") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'fraud_vector', 'ALL', count(*), count(*) - count("fraud_vector") FROM t
+  UNION ALL SELECT 'batch_delivery_distance_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_delivery_distance_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_delivery_distance_ratio', 'ALL', count(*), count(*) - count("batch_delivery_distance_ratio") FROM t
+  UNION ALL SELECT 'batch_driving_distance_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_driving_distance_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_driving_distance_ratio', 'ALL', count(*), count(*) - count("batch_driving_distance_ratio") FROM t
+  UNION ALL SELECT 'batch_average_delivery_speed' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_average_delivery_speed") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_average_delivery_speed', 'ALL', count(*), count(*) - count("batch_average_delivery_speed") FROM t
+  UNION ALL SELECT 'batch_type' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_type") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_type', 'ALL', count(*), count(*) - count("batch_type") FROM t
+  UNION ALL SELECT 'picking_time_buffer' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("picking_time_buffer") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'picking_time_buffer', 'ALL', count(*), count(*) - count("picking_time_buffer") FROM t
+  UNION ALL SELECT 'batch_avg_picking_time_per_item' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_avg_picking_time_per_item") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_avg_picking_time_per_item', 'ALL', count(*), count(*) - count("batch_avg_picking_time_per_item") FROM t
+  UNION ALL SELECT 'batch_actual_delivery_time' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_actual_delivery_time") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_actual_delivery_time', 'ALL', count(*), count(*) - count("batch_actual_delivery_time") FROM t
+  UNION ALL SELECT 'batch_delay_starting_delivery' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_delay_starting_delivery") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_delay_starting_delivery', 'ALL', count(*), count(*) - count("batch_delay_starting_delivery") FROM t
+  UNION ALL SELECT 'batch_idle_time_before_delivery' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_idle_time_before_delivery") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_idle_time_before_delivery', 'ALL', count(*), count(*) - count("batch_idle_time_before_delivery") FROM t
+  UNION ALL SELECT 'batch_acknowledgement_time' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_acknowledgement_time") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_acknowledgement_time', 'ALL', count(*), count(*) - count("batch_acknowledgement_time") FROM t
+  UNION ALL SELECT 'batch_total_order_duration' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_total_order_duration") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_total_order_duration', 'ALL', count(*), count(*) - count("batch_total_order_duration") FROM t
+  UNION ALL SELECT 'batch_delivery_time_deviation' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_delivery_time_deviation") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_delivery_time_deviation', 'ALL', count(*), count(*) - count("batch_delivery_time_deviation") FROM t
+  UNION ALL SELECT 'batch_picking_to_delivery_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_picking_to_delivery_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_picking_to_delivery_ratio', 'ALL', count(*), count(*) - count("batch_picking_to_delivery_ratio") FROM t
+  UNION ALL SELECT 'batch_picking_time_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_picking_time_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_picking_time_ratio', 'ALL', count(*), count(*) - count("batch_picking_time_ratio") FROM t
+  UNION ALL SELECT 'is_warehouse_location_similar' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("is_warehouse_location_similar") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'is_warehouse_location_similar', 'ALL', count(*), count(*) - count("is_warehouse_location_similar") FROM t
+  UNION ALL SELECT 'delta_actual_vs_predicted_mileage' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delta_actual_vs_predicted_mileage") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delta_actual_vs_predicted_mileage', 'ALL', count(*), count(*) - count("delta_actual_vs_predicted_mileage") FROM t
+  UNION ALL SELECT 'picking_time_per_item_minutes' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("picking_time_per_item_minutes") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'picking_time_per_item_minutes', 'ALL', count(*), count(*) - count("picking_time_per_item_minutes") FROM t
+  UNION ALL SELECT 'tip_delta' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("tip_delta") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'tip_delta', 'ALL', count(*), count(*) - count("tip_delta") FROM t
+  UNION ALL SELECT 'delivery_time_minutes' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivery_time_minutes") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivery_time_minutes', 'ALL', count(*), count(*) - count("delivery_time_minutes") FROM t
+  UNION ALL SELECT 'found_item_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("found_item_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'found_item_ratio', 'ALL', count(*), count(*) - count("found_item_ratio") FROM t
+  UNION ALL SELECT 'replaced_item_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("replaced_item_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'replaced_item_ratio', 'ALL', count(*), count(*) - count("replaced_item_ratio") FROM t
+  UNION ALL SELECT 'driving_distance_miles' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("driving_distance_miles") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'driving_distance_miles', 'ALL', count(*), count(*) - count("driving_distance_miles") FROM t
+  UNION ALL SELECT 'batch_actual_mileage' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("batch_actual_mileage") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'batch_actual_mileage', 'ALL', count(*), count(*) - count("batch_actual_mileage") FROM t
+  UNION ALL SELECT 'total_price' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("total_price") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'total_price', 'ALL', count(*), count(*) - count("total_price") FROM t
+  UNION ALL SELECT 'delivered_to_total_wages_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delivered_to_total_wages_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delivered_to_total_wages_ratio', 'ALL', count(*), count(*) - count("delivered_to_total_wages_ratio") FROM t
+  UNION ALL SELECT 'adjusted_bonus_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("adjusted_bonus_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'adjusted_bonus_ratio', 'ALL', count(*), count(*) - count("adjusted_bonus_ratio") FROM t
+  UNION ALL SELECT 'total_amt_deactivated_wages_total' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("total_amt_deactivated_wages_total") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'total_amt_deactivated_wages_total', 'ALL', count(*), count(*) - count("total_amt_deactivated_wages_total") FROM t
+  UNION ALL SELECT 'cancellation_to_completion_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("cancellation_to_completion_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'cancellation_to_completion_ratio', 'ALL', count(*), count(*) - count("cancellation_to_completion_ratio") FROM t
+  UNION ALL SELECT 'tip_to_other_wage_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("tip_to_other_wage_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'tip_to_other_wage_ratio', 'ALL', count(*), count(*) - count("tip_to_other_wage_ratio") FROM t
+  UNION ALL SELECT 'has_return_bump' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("has_return_bump") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'has_return_bump', 'ALL', count(*), count(*) - count("has_return_bump") FROM t
+  UNION ALL SELECT 'shopper_id' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("shopper_id") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'shopper_id', 'ALL', count(*), count(*) - count("shopper_id") FROM t
+  UNION ALL SELECT 'successful_swipe_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("successful_swipe_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'successful_swipe_ratio', 'ALL', count(*), count(*) - count("successful_swipe_ratio") FROM t
+  UNION ALL SELECT 'declined_swipe_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("declined_swipe_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'declined_swipe_ratio', 'ALL', count(*), count(*) - count("declined_swipe_ratio") FROM t
+  UNION ALL SELECT 'delta_swipe_amount' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("delta_swipe_amount") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'delta_swipe_amount', 'ALL', count(*), count(*) - count("delta_swipe_amount") FROM t
+  UNION ALL SELECT 'amt_declined_ratio' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("amt_declined_ratio") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'amt_declined_ratio', 'ALL', count(*), count(*) - count("amt_declined_ratio") FROM t
+  UNION ALL SELECT 'swipe_time_diff_minutes' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("swipe_time_diff_minutes") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'swipe_time_diff_minutes', 'ALL', count(*), count(*) - count("swipe_time_diff_minutes") FROM t
+  UNION ALL SELECT 'reliability_score' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("reliability_score") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'reliability_score', 'ALL', count(*), count(*) - count("reliability_score") FROM t
+  UNION ALL SELECT 'experienced_shopper' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("experienced_shopper") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'experienced_shopper', 'ALL', count(*), count(*) - count("experienced_shopper") FROM t
+  UNION ALL SELECT 'driver_delivery_multiple' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("driver_delivery_multiple") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'driver_delivery_multiple', 'ALL', count(*), count(*) - count("driver_delivery_multiple") FROM t
+  UNION ALL SELECT 'has_vehicle' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("has_vehicle") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'has_vehicle', 'ALL', count(*), count(*) - count("has_vehicle") FROM t
+  UNION ALL SELECT 'has_active_card' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("has_active_card") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'has_active_card', 'ALL', count(*), count(*) - count("has_active_card") FROM t
+  UNION ALL SELECT 'percentile_rank' AS column_name, fraud_vector, count(*) AS rows, count(*) - count("percentile_rank") AS nulls FROM t GROUP BY fraud_vector
+  UNION ALL SELECT 'percentile_rank', 'ALL', count(*), count(*) - count("percentile_rank") FROM t
+)
+SELECT *, nulls / rows AS null_share FROM p

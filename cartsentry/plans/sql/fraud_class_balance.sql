@@ -1,0 +1,4 @@
+WITH t AS (SELECT * FROM {{fraud_training_table_full}})
+SELECT fraud_vector, count(*) AS rows, count(DISTINCT order_delivery_id) AS deliveries,
+  count(DISTINCT shopper_id) AS shoppers, count(*) / (SELECT count(*) FROM t) AS share
+FROM t GROUP BY fraud_vector

@@ -1,0 +1,2 @@
+WITH base AS (SELECT * FROM {{labelled_deliveries}})
+SELECT * FROM {{enrich_delivery_rows}}

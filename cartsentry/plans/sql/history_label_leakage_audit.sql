@@ -1,0 +1,17 @@
+WITH b AS (SELECT * FROM {{fraud_training_table_full}} WHERE order_delivery_id IS NOT NULL),
+pairs AS (
+  SELECT x.order_delivery_id, x.shopper_id, x.delivery_created_date_time_utc,
+    count(CASE WHEN y.delivery_created_date_time_utc BETWEEN x.delivery_created_date_time_utc - INTERVAL 18 MONTH
+                    AND x.delivery_created_date_time_utc - INTERVAL 1 MINUTE
+               AND y.fraud_vector != 'non-fraud' THEN 1 END) AS num_fraud_cases_18_months,
+    count(CASE WHEN y.delivery_created_date_time_utc BETWEEN x.delivery_created_date_time_utc - INTERVAL 18 MONTH
+                    AND x.delivery_created_date_time_utc - INTERVAL 1 MINUTE
+               AND y.fraud_vector != 'non-fraud'
+               AND timezone('UTC', timezone('America/Los_Angeles', y.label_created_at_datetime_pt))
+                   > x.delivery_created_date_time_utc THEN 1 END) AS num_late_labelled_fraud_cases
+  FROM b AS x
+  LEFT JOIN b AS y ON x.shopper_id = y.shopper_id
+    AND y.delivery_created_date_time_utc < x.delivery_created_date_time_utc
+  GROUP BY x.order_delivery_id, x.shopper_id, x.delivery_created_date_time_utc
+)
+SELECT *, num_late_labelled_fraud_cases / NULLIF(num_fraud_cases_18_months, 0) AS late_share FROM pairs

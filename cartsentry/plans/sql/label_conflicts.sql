@@ -1,0 +1,7 @@
+SELECT order_delivery_id, count(*) AS label_rows,
+  list_sort(list(DISTINCT fraud_class) FILTER (WHERE fraud_class IS NOT NULL)) AS classes,
+  bool_or(fraud_class IS NULL) AS has_null_class,
+  min(label_created_at_datetime_pt) AS first_label_at, max(label_created_at_datetime_pt) AS last_label_at
+FROM {{fraud_label_classes}} AS c
+GROUP BY order_delivery_id
+HAVING count(DISTINCT fraud_class) + max(CASE WHEN fraud_class IS NULL THEN 1 ELSE 0 END) >= 2

@@ -1,0 +1,11 @@
+WITH pairs AS (
+  SELECT l.fraud_class,
+    (epoch_us(timezone('UTC', timezone('America/Los_Angeles', l.label_created_at_datetime_pt)))
+      - epoch_us(d.delivery_created_date_time_utc)) / 86400000000.0 AS d
+  FROM {{fraud_label_classes}} AS l
+  JOIN (SELECT DISTINCT order_delivery_id, delivery_created_date_time_utc FROM deliveries) AS d
+    ON l.order_delivery_id = d.order_delivery_id
+)
+SELECT fraud_class, count(*) AS pairs, min(d) AS min_days, avg(d) AS mean_days, max(d) AS max_days,
+  count(CASE WHEN d > 30 THEN 1 END) / count(*) AS share_over_30_days
+FROM pairs GROUP BY fraud_class

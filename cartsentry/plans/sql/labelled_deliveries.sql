@@ -1,0 +1,3 @@
+SELECT DISTINCT f.*, l.label_created_at_datetime_pt, l.fraud_class AS fraud_vector
+FROM {{delivery_feature_rows}} AS f
+JOIN {{fraud_label_classes}} AS l ON f.order_delivery_id = l.order_delivery_id

@@ -1,0 +1,31 @@
+WITH t AS (SELECT *, CAST(date_trunc('month', delivery_created_date_time_utc) AS DATE) AS month
+           FROM {{fraud_training_table_full}})
+SELECT month, 'refunded_item_ratio' AS feature, count(refunded_item_ratio) AS n, avg(CAST(refunded_item_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'picking_time_per_item_minutes' AS feature, count(picking_time_per_item_minutes) AS n, avg(CAST(picking_time_per_item_minutes AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'overspend_ratio' AS feature, count(overspend_ratio) AS n, avg(CAST(overspend_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'refund_impact' AS feature, count(refund_impact) AS n, avg(CAST(refund_impact AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'batch_picking_to_delivery_ratio' AS feature, count(batch_picking_to_delivery_ratio) AS n, avg(CAST(batch_picking_to_delivery_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'tip_change_ratio' AS feature, count(tip_change_ratio) AS n, avg(CAST(tip_change_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'batch_avg_picking_time_per_item' AS feature, count(batch_avg_picking_time_per_item) AS n, avg(CAST(batch_avg_picking_time_per_item AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'delivery_time_deviation' AS feature, count(delivery_time_deviation) AS n, avg(CAST(delivery_time_deviation AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'delivery_time_ratio' AS feature, count(delivery_time_ratio) AS n, avg(CAST(delivery_time_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'successful_swipe_ratio' AS feature, count(successful_swipe_ratio) AS n, avg(CAST(successful_swipe_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'declined_swipe_ratio' AS feature, count(declined_swipe_ratio) AS n, avg(CAST(declined_swipe_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'found_item_ratio' AS feature, count(found_item_ratio) AS n, avg(CAST(found_item_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'replaced_item_ratio' AS feature, count(replaced_item_ratio) AS n, avg(CAST(replaced_item_ratio AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'driving_distance_miles' AS feature, count(driving_distance_miles) AS n, avg(CAST(driving_distance_miles AS DOUBLE)) AS mean FROM t GROUP BY month
+UNION ALL
+SELECT month, 'delta_actual_vs_predicted_mileage' AS feature, count(delta_actual_vs_predicted_mileage) AS n, avg(CAST(delta_actual_vs_predicted_mileage AS DOUBLE)) AS mean FROM t GROUP BY month

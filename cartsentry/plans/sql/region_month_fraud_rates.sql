@@ -1,0 +1,7 @@
+SELECT region_id, CAST(date_trunc('month', delivery_created_date_time_utc) AS DATE) AS month,
+  count(DISTINCT order_delivery_id) AS labelled_deliveries,
+  count(DISTINCT CASE WHEN fraud_vector != 'non-fraud' THEN order_delivery_id END) AS fraud_deliveries,
+  count(DISTINCT CASE WHEN fraud_vector != 'non-fraud' THEN order_delivery_id END)
+    / count(DISTINCT order_delivery_id) AS fraud_rate
+FROM {{labelled_deliveries}} AS l
+GROUP BY ALL

@@ -1,0 +1,82 @@
+SELECT order_delivery_id, shopper_id, delivery_created_date_time_utc,
+  num_orders_7_days,
+  avg_refund_ratio_7_days,
+  avg_picking_time_per_item_7_days,
+  avg_overspend_ratio_7_days,
+  avg_refund_impact_7_days,
+  avg_batch_picking_to_delivery_ratio_7_days,
+  avg_tip_change_ratio_7_days,
+  avg_batch_avg_picking_time_per_item_7_days,
+  avg_delivery_time_deviation_7_days,
+  avg_delivery_time_ratio_7_days,
+  avg_successful_swipe_ratio_7_days,
+  avg_declined_swipe_ratio_7_days,
+  avg_found_item_ratio_7_days,
+  avg_replaced_item_ratio_7_days,
+  avg_driving_distance_miles_7_days,
+  avg_delta_actual_vs_predicted_mileage_7_days,
+  num_orders_28_days,
+  avg_refund_ratio_28_days,
+  avg_picking_time_per_item_28_days,
+  avg_overspend_ratio_28_days,
+  avg_refund_impact_28_days,
+  avg_batch_picking_to_delivery_ratio_28_days,
+  avg_tip_change_ratio_28_days,
+  avg_batch_avg_picking_time_per_item_28_days,
+  avg_delivery_time_deviation_28_days,
+  avg_delivery_time_ratio_28_days,
+  avg_successful_swipe_ratio_28_days,
+  avg_declined_swipe_ratio_28_days,
+  avg_found_item_ratio_28_days,
+  avg_replaced_item_ratio_28_days,
+  avg_driving_distance_miles_28_days,
+  avg_delta_actual_vs_predicted_mileage_28_days,
+  num_orders_84_days,
+  avg_refund_ratio_84_days,
+  avg_picking_time_per_item_84_days,
+  avg_overspend_ratio_84_days,
+  avg_refund_impact_84_days,
+  avg_batch_picking_to_delivery_ratio_84_days,
+  avg_tip_change_ratio_84_days,
+  avg_batch_avg_picking_time_per_item_84_days,
+  avg_delivery_time_deviation_84_days,
+  avg_delivery_time_ratio_84_days,
+  avg_successful_swipe_ratio_84_days,
+  avg_declined_swipe_ratio_84_days,
+  avg_found_item_ratio_84_days,
+  avg_replaced_item_ratio_84_days,
+  avg_driving_distance_miles_84_days,
+  avg_delta_actual_vs_predicted_mileage_84_days,
+  num_orders_1_year,
+  avg_refund_ratio_1_year,
+  avg_picking_time_per_item_1_year,
+  avg_overspend_ratio_1_year,
+  avg_refund_impact_1_year,
+  avg_batch_picking_to_delivery_ratio_1_year,
+  avg_tip_change_ratio_1_year,
+  avg_batch_avg_picking_time_per_item_1_year,
+  avg_delivery_time_deviation_1_year,
+  avg_delivery_time_ratio_1_year,
+  avg_successful_swipe_ratio_1_year,
+  avg_declined_swipe_ratio_1_year,
+  avg_found_item_ratio_1_year,
+  avg_replaced_item_ratio_1_year,
+  avg_driving_distance_miles_1_year,
+  avg_delta_actual_vs_predicted_mileage_1_year,
+  num_orders_18_months,
+  avg_refund_ratio_18_months,
+  avg_picking_time_per_item_18_months,
+  avg_overspend_ratio_18_months,
+  avg_refund_impact_18_months,
+  avg_batch_picking_to_delivery_ratio_18_months,
+  avg_tip_change_ratio_18_months,
+  avg_batch_avg_picking_time_per_item_18_months,
+  avg_delivery_time_deviation_18_months,
+  avg_delivery_time_ratio_18_months,
+  avg_successful_swipe_ratio_18_months,
+  avg_declined_swipe_ratio_18_months,
+  avg_found_item_ratio_18_months,
+  avg_replaced_item_ratio_18_months,
+  avg_driving_distance_miles_18_months,
+  avg_delta_actual_vs_predicted_mileage_18_months
+FROM {{shopper_history_features}}

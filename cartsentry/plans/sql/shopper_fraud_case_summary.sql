@@ -1,0 +1,10 @@
+SELECT shopper_id,
+  count(DISTINCT order_delivery_id) AS deliveries,
+  count(DISTINCT CASE WHEN fraud_vector != 'non-fraud' THEN order_delivery_id END) AS fraud_deliveries,
+  min(delivery_created_date_time_utc) AS first_delivery_at,
+  max(delivery_created_date_time_utc) AS last_delivery_at,
+  min(CASE WHEN fraud_vector != 'non-fraud' THEN delivery_created_date_time_utc END) AS first_fraud_delivery_at,
+  COALESCE(list_sort(list(DISTINCT fraud_vector) FILTER (WHERE fraud_vector != 'non-fraud')), []::VARCHAR[]) AS classes
+FROM {{fraud_training_table_full}} AS t
+WHERE shopper_id IS NOT NULL
+GROUP BY shopper_id

@@ -1,0 +1,37 @@
+SELECT order_delivery_id, shopper_id, delivery_created_date_time_utc,
+  num_pre_checkout_unassign_cases_7_days,
+  num_time_and_distance_cases_7_days,
+  num_post_checkout_unassign_cases_7_days,
+  num_overspend_cases_7_days,
+  num_earnings_abuse_bumps_cases_7_days,
+  num_oos_cases_7_days,
+  num_fraud_cases_7_days,
+  num_pre_checkout_unassign_cases_28_days,
+  num_time_and_distance_cases_28_days,
+  num_post_checkout_unassign_cases_28_days,
+  num_overspend_cases_28_days,
+  num_earnings_abuse_bumps_cases_28_days,
+  num_oos_cases_28_days,
+  num_fraud_cases_28_days,
+  num_pre_checkout_unassign_cases_84_days,
+  num_time_and_distance_cases_84_days,
+  num_post_checkout_unassign_cases_84_days,
+  num_overspend_cases_84_days,
+  num_earnings_abuse_bumps_cases_84_days,
+  num_oos_cases_84_days,
+  num_fraud_cases_84_days,
+  num_pre_checkout_unassign_cases_1_year,
+  num_time_and_distance_cases_1_year,
+  num_post_checkout_unassign_cases_1_year,
+  num_overspend_cases_1_year,
+  num_earnings_abuse_bumps_cases_1_year,
+  num_oos_cases_1_year,
+  num_fraud_cases_1_year,
+  num_pre_checkout_unassign_cases_18_months,
+  num_time_and_distance_cases_18_months,
+  num_post_checkout_unassign_cases_18_months,
+  num_overspend_cases_18_months,
+  num_earnings_abuse_bumps_cases_18_months,
+  num_oos_cases_18_months,
+  num_fraud_cases_18_months
+FROM {{shopper_history_features}}

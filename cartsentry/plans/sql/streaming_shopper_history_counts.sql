@@ -1,0 +1,7 @@
+SELECT order_delivery_id, shopper_id, delivery_created_date_time_utc,
+  num_orders_7_days,
+  num_orders_28_days,
+  num_orders_84_days,
+  num_orders_1_year,
+  num_orders_18_months
+FROM {{shopper_history_features}}
