@@ -20,10 +20,11 @@ total is a difference of two prefix totals, C(<= t - gap) - C(< t - h):
 4. Marker value = before-day total + within-day running total; markers are regrouped per probe
    and subtracted.
 
-Each mean is carried as an exact decimal sum of ordinary values, a double sum of extreme
-values, a non-NULL count and counts of positive and negative non-finite values (NaN counts
-as both), so subtracting prefixes never loses small values that follow a huge one and a NaN
-only affects the windows that contain it.
+Each mean is carried as an exact decimal sum and a non-NULL count, so subtracting prefixes
+never loses small values that follow a huge one. When a cheap pre-scan finds NaN, infinite or
+huge (>= 1e20) values, three more parts are carried: a double sum of huge values and counts of
+positive and negative non-finite values (NaN counts as both), so a NaN only affects the
+windows that contain it and infinities keep their IEEE meaning.
 """
 
 from __future__ import annotations
@@ -63,14 +64,34 @@ HORIZONS = (
 )
 
 
-def _parts(counts, means):
-    """Per-row contributions: a weight per count, five parts per mean or sum."""
+def _irregular(value: Column) -> Column:
+    x = value.cast("double")
+    return x.isNotNull() & (F.isnan(x) | (F.abs(x) >= _LARGE))
+
+
+def has_irregular_values(history: DataFrame, values: Sequence[Column]) -> bool:
+    """True when any value is NaN, infinite or at least 1e20 in magnitude (one cheap scan)."""
+    if not values:
+        return False
+    cond = None
+    for v in values:
+        cond = _irregular(v) if cond is None else cond | _irregular(v)
+    return bool(history.where(cond).limit(1).count())
+
+
+def _parts(counts, means, exact_irregular: bool):
+    """Per-row contributions: a weight per count; per mean or sum an exact decimal sum and a
+    non-NULL count, plus three more parts when irregular values must be handled."""
     cols, names = [], []
     for i, (_, weight) in enumerate(counts):
         names.append(f"_c{i}")
         cols.append(F.coalesce(weight.cast("long"), F.lit(0).cast("long")).alias(f"_c{i}"))
     for j, (_, value) in enumerate(means):
         x = value.cast("double")
+        if not exact_irregular:
+            cols += [x.cast(_DEC).alias(f"_s{j}"), F.when(x.isNotNull(), 1).otherwise(0).cast("long").alias(f"_n{j}")]
+            names += [f"_s{j}", f"_n{j}"]
+            continue
         nan = F.isnan(x)
         finite = x.isNotNull() & ~nan & (F.abs(x) < float("inf"))
         regular = finite & (F.abs(x) < _LARGE)
@@ -104,7 +125,8 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
     bucket_us = bucket_days * MICROS_PER_DAY
     ts_type = history.schema[ts].dataType.simpleString()
     valued_parts = list(means) + list(sums)
-    contrib, names = _parts(counts, valued_parts)
+    exact_irregular = has_irregular_values(history, [v for _, v in valued_parts])
+    contrib, names = _parts(counts, valued_parts, exact_irregular)
     null_parts = [F.lit(None).cast(f.dataType) for f in history.select(*contrib).schema.fields]
 
     k, t = col(key), col(ts)
@@ -158,8 +180,15 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         for c, (name, _) in enumerate(counts):
             outputs.append(diff(f"_c{c}", i).cast("long").alias(f"{name}_{h.suffix}"))
         for j, (name, _) in enumerate(valued_parts):
-            n, p, m = diff(f"_n{j}", i), diff(f"_p{j}", i), diff(f"_m{j}", i)
-            total = diff(f"_s{j}", i).cast("double") + F.coalesce(diff(f"_b{j}", i), F.lit(0.0))
+            n = diff(f"_n{j}", i)
+            total = diff(f"_s{j}", i).cast("double")
+            if not exact_irregular:
+                value = total / n if j < len(means) else total
+                out = F.when(n == 0, F.lit(None).cast("double")).otherwise(value)
+                outputs.append(out.alias(f"{name}_{h.suffix}"))
+                continue
+            p, m = diff(f"_p{j}", i), diff(f"_m{j}", i)
+            total = total + F.coalesce(diff(f"_b{j}", i), F.lit(0.0))
             value = total / n if j < len(means) else total
             out = (F.when(n == 0, F.lit(None).cast("double"))
                    .when((p > 0) & (m > 0), F.lit(float("nan")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,10 +30,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` in the reliable checkpoint folder and returns a DataFrame reading it.
+    """Writes ``df`` once as Parquet under the shared checkpoint folder and reads it back.
 
     Used where one expensive intermediate feeds several branches of a plan: each branch reads
-    the stored rows instead of recomputing them, and a lost executor only re-reads files.
+    the stored rows instead of recomputing them, and a lost executor only re-reads files. (A
+    plain ``checkpoint()`` would compute the plan twice: once to count, once to save.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/cartsentry-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
