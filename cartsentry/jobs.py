@@ -287,3 +287,45 @@ def order_status_capped_sample(spark: SparkSession, root: str, capped_status: st
 
 def random_rank_per_status(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return ords.random_rank_per_status(Sources(spark, root).orders, seed)
+
+
+# Streaming ----------------------------------------------------------------------------------------
+
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    from cartsentry.session import checkpoint_dir
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/cartsentry-{kind}-{uuid.uuid4().hex}"
+
+
+def streaming_label_ingest(spark: SparkSession, root: str, output: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Streams label files ``{root}/fraud_labels*.parquet`` into admitted and quarantine tables.
+
+    Returns the admitted table after every available file has been processed. ``output`` keeps
+    the tables and checkpoints between runs; by default a fresh folder under the session's
+    checkpoint folder is used.
+    """
+    from cartsentry.streaming.labels import ingest_labels
+
+    out = output or _run_folder(spark, "labels")
+    return ingest_labels(spark, f"{root}/fraud_labels*.parquet", f"{out}/tables", f"{out}/checkpoints", max_files)
+
+
+def streaming_swipe_daily_totals(spark: SparkSession, root: str, output: str | None = None,
+                                 max_files: int | None = None) -> DataFrame:
+    """Streams payment files ``{root}/pos_swipes*.parquet`` into per-shopper daily totals."""
+    from cartsentry.streaming.swipes import stream_swipe_totals
+
+    out = output or _run_folder(spark, "swipes")
+    return stream_swipe_totals(spark, f"{root}/pos_swipes*.parquet", f"{out}/tables", f"{out}/checkpoints", max_files)
+
+
+def streaming_shopper_history_counts(spark: SparkSession, feature_rows: str, output: str | None = None,
+                                     max_files: int | None = None) -> DataFrame:
+    """Streams feature-table files (a folder of Parquet parts) into trailing order counts."""
+    from cartsentry.streaming.history import stream_history_counts
+
+    schema = spark.read.parquet(feature_rows).schema
+    out = output or _run_folder(spark, "history")
+    return stream_history_counts(spark, feature_rows, schema, f"{out}/tables", f"{out}/checkpoints", max_files)
