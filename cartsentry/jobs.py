@@ -329,3 +329,29 @@ def streaming_shopper_history_counts(spark: SparkSession, feature_rows: str, out
     schema = spark.read.parquet(feature_rows).schema
     out = output or _run_folder(spark, "history")
     return stream_history_counts(spark, feature_rows, schema, f"{out}/tables", f"{out}/checkpoints", max_files)
+
+
+# Stored tables ------------------------------------------------------------------------------------
+
+def fraud_feature_refresh(spark: SparkSession, root: str, output: str | None = None, as_of=None,
+                          negative_cap: int = 20000, seed: int = 42) -> DataFrame:
+    """Builds and stores the uncapped, capped and history tables; returns their row counts.
+
+    ``output`` is the store folder (by default a fresh folder under the checkpoint folder).
+    """
+    from cartsentry.plans.refresh import refresh_feature_tables
+    from cartsentry.sources import TableStore
+
+    src = Sources(spark, root)
+    store = TableStore(spark, output or _run_folder(spark, "store"))
+    return refresh_feature_tables(spark, src, store, _config(src, as_of, negative_cap, seed))
+
+
+def store_label_quarantine(spark: SparkSession, root: str, output: str | None = None,
+                           version: str = "current") -> DataFrame:
+    """Writes admitted and quarantined labels as separate tables; returns all rows with reasons."""
+    from cartsentry.plans.refresh import write_label_quarantine
+    from cartsentry.sources import TableStore
+
+    store = TableStore(spark, output or _run_folder(spark, "store"))
+    return write_label_quarantine(spark, Sources(spark, root), store, version)
