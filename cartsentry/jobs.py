@@ -355,3 +355,16 @@ def store_label_quarantine(spark: SparkSession, root: str, output: str | None =
 
     store = TableStore(spark, output or _run_folder(spark, "store"))
     return write_label_quarantine(spark, Sources(spark, root), store, version)
+
+
+# Graph ----------------------------------------------------------------------------------------------
+
+def shopper_handoff_components(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return reports.shopper_handoff_components(src.anomaly_features, src.pos_swipes)
+
+
+def fraud_ring_risk_propagation(spark: SparkSession, root: str, alpha: float = 0.5, rounds: int = 10) -> DataFrame:
+    src = Sources(spark, root)
+    return reports.fraud_ring_risk(src.anomaly_features, src.pos_swipes, src.fraud_labels, src.deliveries,
+                                   alpha, rounds)

@@ -237,3 +237,73 @@ def timestamp_sanity_report(frames: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("in_order", F.col("rows_checked") - F.col("backwards") - F.col("under_a_minute"))
+
+
+def handoff_edges(anomaly: DataFrame, pos_swipes: DataFrame) -> DataFrame:
+    """Links between shoppers named on the same delivery, as a star per delivery.
+
+    Each shopper of a delivery is linked to the delivery's smallest shopper id, which keeps
+    every component intact with one edge per (delivery, shopper) instead of all pairs.
+    """
+    pairs = (anomaly.select("order_delivery_id", "shopper_id")
+             .unionByName(pos_swipes.select("order_delivery_id", "shopper_id"))
+             .where(F.col("shopper_id").isNotNull() & F.col("order_delivery_id").isNotNull())
+             .distinct())
+    hubs = pairs.groupBy("order_delivery_id").agg(F.min("shopper_id").alias("hub"))
+    return (pairs.join(hubs, "order_delivery_id").where(F.col("shopper_id") != F.col("hub"))
+            .select(F.col("shopper_id").alias("src"), F.col("hub").alias("dst")).distinct())
+
+
+def shopper_handoff_components(anomaly: DataFrame, pos_swipes: DataFrame) -> DataFrame:
+    """Shoppers in hand-off groups of two or more, with the group's smallest id and size."""
+    from cartsentry.operators.graph import connected_components
+
+    comps = connected_components(handoff_edges(anomaly, pos_swipes))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return (comps.join(sizes, "component")
+            .select(F.col("node").alias("shopper_id"), F.col("component").alias("component_id"), "component_size"))
+
+
+def fraud_ring_risk(anomaly: DataFrame, pos_swipes: DataFrame, labels: DataFrame, deliveries: DataFrame,
+                    alpha: float = 0.5, rounds: int = 10) -> DataFrame:
+    """Propagates confirmed fraud over shared deliveries to score linked shoppers.
+
+    Evidence: a shopper's seed is the share of its admitted, labelled deliveries whose class is
+    fraud. The graph is bipartite (shopper - delivery) over deliveries named by two or more
+    shoppers, so no shopper pairs are ever materialized. Each round a delivery takes the mean
+    score of its shoppers and a shopper's score becomes ``alpha * seed + (1 - alpha) * mean of
+    its shared deliveries' scores``; rounds are lineage cuts. Output: one row per shopper on a
+    shared delivery, with its seed, propagated score and the number of its shared deliveries
+    that also name another shopper with fraud evidence.
+    """
+    from cartsentry.plans.labels import fraud_label_classes
+    from cartsentry.session import cut_lineage
+
+    pairs = (anomaly.select("order_delivery_id", "shopper_id")
+             .unionByName(pos_swipes.select("order_delivery_id", "shopper_id"))
+             .where(F.col("shopper_id").isNotNull() & F.col("order_delivery_id").isNotNull()).distinct())
+    shared = (pairs.groupBy("order_delivery_id").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+              .select("order_delivery_id"))
+    links = cut_lineage(pairs.join(shared, "order_delivery_id", "left_semi"))
+    known = deliveries.select("order_delivery_id").distinct()
+    admitted = fraud_label_classes(labels).join(known, "order_delivery_id", "left_semi")
+    per_delivery = admitted.groupBy("order_delivery_id").agg(
+        F.max(is_fraud_class("fraud_class").cast("int")).alias("_fraud"))
+    seeds = (pairs.join(per_delivery, "order_delivery_id")
+             .groupBy("shopper_id").agg(F.avg("_fraud").alias("seed_score")))
+    nodes = links.select("shopper_id").distinct().join(seeds, "shopper_id", "left").fillna(0.0, ["seed_score"])
+    nodes = cut_lineage(nodes)
+    score = nodes.select("shopper_id", F.col("seed_score").alias("score"))
+    for _ in range(rounds):
+        delivery_score = links.join(score, "shopper_id").groupBy("order_delivery_id").agg(F.avg("score").alias("_d"))
+        neighbour = links.join(delivery_score, "order_delivery_id").groupBy("shopper_id").agg(F.avg("_d").alias("_m"))
+        score = cut_lineage(nodes.join(neighbour, "shopper_id", "left").select(
+            "shopper_id", (alpha * F.col("seed_score") + (1 - alpha) * F.coalesce("_m", F.lit(0.0))).alias("score")))
+    # Deliveries shared with at least one other fraud-seeded shopper, counted without pairs.
+    flags = links.join(nodes.select("shopper_id", (F.col("seed_score") > 0).cast("int").alias("_f")), "shopper_id")
+    per_delivery_f = flags.groupBy("order_delivery_id").agg(F.sum("_f").alias("_df"))
+    flagged = (flags.join(per_delivery_f, "order_delivery_id")
+               .groupBy("shopper_id").agg(F.count_if(F.col("_df") - F.col("_f") > 0).alias("fraud_shared_deliveries")))
+    return (nodes.join(score, "shopper_id").join(flagged, "shopper_id", "left")
+            .select("shopper_id", "seed_score", F.col("score").alias("risk_score"),
+                    F.coalesce("fraud_shared_deliveries", F.lit(0)).alias("fraud_shared_deliveries")))
