@@ -35,31 +35,51 @@ DRIVER_FEATURES = ["reliability_score", "experienced_shopper", "driver_delivery_
 LABEL_FEATURES = ["label_created_at_datetime_pt", "fraud_vector"]
 
 
+NULL_KEY_SPREAD = 1 << 12
+
+
+def _left_join_non_null(base: DataFrame, side: DataFrame, base_key: str, side_key: str) -> DataFrame:
+    """Left join on a nullable key whose NULL rows are spread over many tasks.
+
+    Rows with a NULL key match nothing, but a plain join would hash them all to one task. The
+    join uses a second key: 0 on the side table and for keyed rows, and a hash-derived salt in
+    1..4096 for NULL-key rows, which therefore spread out and still match nothing.
+    """
+    salt = F.when(F.col(base_key).isNull(), 1 + F.pmod(F.xxhash64(*base.columns), F.lit(NULL_KEY_SPREAD))).otherwise(0)
+    left = base.withColumn("_jk", F.coalesce(F.col(base_key), F.lit(0).cast("long"))).withColumn("_js", salt)
+    # pmod(key, 1) is 0 for every key but, unlike a literal, is not folded away as a join key.
+    right = side.withColumn("_js2", F.pmod(F.col(side_key), F.lit(1)).cast("int"))
+    joined = left.join(right, (F.col("_jk") == F.col(side_key)) & (F.col("_js") == F.col("_js2")), "left")
+    return joined.drop("_jk", "_js", "_js2")
+
+
 def enrich(base: DataFrame, src: Sources) -> DataFrame:
     """Left-joins the side feature blocks to per-delivery rows and keeps distinct rows.
 
-    Join order groups the joins by key: the batch block on batch_id first, then the four
-    delivery-keyed blocks (one partitioning on order_delivery_id serves all four), then the
-    driver block on the swipe shopper. Side blocks keep only the columns the output needs.
+    The four blocks keyed by delivery id are joined first: each is hash-partitioned on the
+    delivery id before its own de-duplication, so de-duplication and join share one shuffle, and
+    a base that is already partitioned by delivery id (as the labelled rows are) is not
+    shuffled again. The batch block and the driver block follow, each partitioned on its own key;
+    rows with a NULL batch or shopper are spread out instead of meeting in one task.
     """
-    batch = batch_features(src.batches, src.picking_sets, src.deliveries).withColumnRenamed("batch_id", "_b_batch")
-    wages = wage_features(src.wages).withColumnRenamed("order_delivery_id", "_w_id")
-    items = order_item_totals(src.order_items).withColumnRenamed("order_delivery_id", "_i_id")
-    anomaly = (anomaly_signal_features(src.anomaly_features).drop("shopper_id")
-               .withColumnRenamed("order_delivery_id", "_a_id"))
-    swipes = (swipe_features(src.pos_swipes).drop("batch_id")
-              .withColumnRenamed("order_delivery_id", "_s_id"))
+    odid = "order_delivery_id"
+    wages = wage_features(src.wages).withColumnRenamed(odid, "_w_id")
+    items = order_item_totals(src.order_items).withColumnRenamed(odid, "_i_id")
+    anomaly = (anomaly_signal_features(src.anomaly_features.repartition(odid)).drop("shopper_id")
+               .withColumnRenamed(odid, "_a_id"))
+    swipes = swipe_features(src.pos_swipes.repartition(odid)).drop("batch_id").withColumnRenamed(odid, "_s_id")
+    batch = (batch_features(src.batches.repartition("batch_id"), src.picking_sets, src.deliveries)
+             .withColumnRenamed("batch_id", "_b_batch"))
     drivers = driver_attributes(src.drivers).withColumnRenamed("id", "_d_id")
 
-    odid = F.col("order_delivery_id")
-    out = (base.join(batch, F.col("batch_id") == F.col("_b_batch"), "left")
-           .join(wages, odid == F.col("_w_id"), "left")
-           .join(items, odid == F.col("_i_id"), "left")
-           .join(anomaly, odid == F.col("_a_id"), "left")
-           .join(swipes, odid == F.col("_s_id"), "left")
-           .join(drivers, F.col("shopper_id") == F.col("_d_id"), "left"))
-    base_cols = [c for c in base.columns]
-    return out.select(*base_cols, *BATCH_FEATURES, *ANOMALY_FEATURES, "total_price", *WAGE_FEATURES,
+    key = F.col(odid)
+    out = (base.join(wages, key == F.col("_w_id"), "left")
+           .join(items, key == F.col("_i_id"), "left")
+           .join(anomaly, key == F.col("_a_id"), "left")
+           .join(swipes, key == F.col("_s_id"), "left"))
+    out = _left_join_non_null(out, batch, "batch_id", "_b_batch")
+    out = _left_join_non_null(out, drivers, "shopper_id", "_d_id")
+    return out.select(*base.columns, *BATCH_FEATURES, *ANOMALY_FEATURES, "total_price", *WAGE_FEATURES,
                       *SWIPE_FEATURES, *DRIVER_FEATURES).distinct()
 
 
