@@ -368,3 +368,32 @@ def fraud_ring_risk_propagation(spark: SparkSession, root: str, alpha: float = 0
     src = Sources(spark, root)
     return reports.fraud_ring_risk(src.anomaly_features, src.pos_swipes, src.fraud_labels, src.deliveries,
                                    alpha, rounds)
+
+
+def training_table_incremental_merge(spark: SparkSession, root: str, store: str | None = None,
+                                     as_of=None) -> DataFrame:
+    """Merges the current sources into the stored uncapped feature table at ``{store}/full``."""
+    from cartsentry.plans.refresh import merge_feature_table
+    from cartsentry.sources import BucketedTable
+
+    src = Sources(spark, root)
+    folder = store or _run_folder(spark, "merge")
+    table = BucketedTable(spark, f"{folder}/full", "order_delivery_id")
+    return merge_feature_table(spark, src, table, _config(src, as_of))
+
+
+def history_table_incremental_merge(spark: SparkSession, root: str, store: str | None = None,
+                                    as_of=None) -> DataFrame:
+    """Brings ``{store}/history`` up to date with the stored ``{store}/full`` table.
+
+    When the store holds no feature table yet, it is first merged from the sources.
+    """
+    from cartsentry.plans.refresh import merge_history_table
+    from cartsentry.sources import BucketedTable
+
+    folder = store or _run_folder(spark, "merge")
+    full = BucketedTable(spark, f"{folder}/full", "order_delivery_id")
+    if full.read() is None:
+        training_table_incremental_merge(spark, root, folder, as_of)
+    hist_table = BucketedTable(spark, f"{folder}/history", "order_delivery_id")
+    return merge_history_table(spark, full, hist_table)

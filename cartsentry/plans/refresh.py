@@ -45,3 +45,28 @@ def write_label_quarantine(spark: SparkSession, src: Sources, store: TableStore,
     store.write(stored.where(F.col("reason") == "admitted").drop("reason"), "admitted_labels", version)
     store.write(stored.where(F.col("reason") != "admitted"), "quarantined_labels", version)
     return stored
+
+
+def merge_feature_table(spark: SparkSession, src: Sources, table, cfg: FeatureConfig) -> DataFrame:
+    """Brings a stored uncapped feature table (a :class:`BucketedTable` keyed by delivery id) up
+    to date with the current sources and ``as_of``.
+
+    The expected rows are planned as a rebuild; only buckets whose content fingerprint differs
+    from the stored one are rewritten, so new, changed and aged-out deliveries are replaced or
+    removed while untouched buckets are left as they are. The result equals a full rebuild
+    whatever merges came before.
+    """
+    src.validate()
+    rows = table.sync(training.fraud_training_table_full(src, cfg))
+    return spark.createDataFrame([(FULL, rows)], "table_name string, row_count bigint")
+
+
+def merge_history_table(spark: SparkSession, full_table, history_table) -> DataFrame:
+    """Brings a stored history table up to date with the stored uncapped feature table."""
+    from cartsentry.session import cut_lineage
+
+    full = full_table.read()
+    if full is None:
+        raise ValueError("the uncapped feature table has not been stored yet")
+    rows = history_table.sync(history.shopper_history_table(cut_lineage(full)))
+    return spark.createDataFrame([(HISTORY, rows)], "table_name string, row_count bigint")

@@ -2,9 +2,9 @@
 
 from cartsentry.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, SchemaError, check_sources, schema_report
 from cartsentry.sources.reader import Sources, read_table
-from cartsentry.sources.store import TableStore
+from cartsentry.sources.store import BucketedTable, TableStore
 
 __all__ = [
-    "SOURCE_SCHEMAS", "SOURCE_TABLES", "SchemaError", "Sources", "TableStore", "check_sources",
+    "BucketedTable", "SOURCE_SCHEMAS", "SOURCE_TABLES", "SchemaError", "Sources", "TableStore", "check_sources",
     "read_table", "schema_report",
 ]

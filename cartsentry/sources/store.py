@@ -57,3 +57,77 @@ class TableStore:
     def read(self, name: str) -> DataFrame | None:
         rec = self.current(name)
         return None if rec is None else self.spark.read.parquet(rec.path)
+
+
+BUCKET_COMMIT_SCHEMA = ("version string, bucket int, path string, row_count bigint, "
+                        "fingerprint decimal(38,0), committed_at bigint")
+
+
+class BucketedTable:
+    """A table kept as hash buckets of a key, each replaced only when its content changes.
+
+    Rows live in ``{root}/data/v={version}/_bucket={b}`` folders. A commit log names, per bucket,
+    the folder that holds its current rows, the row count and a content fingerprint (the sum of
+    64-bit row hashes, which does not depend on row order). :meth:`sync` makes the table equal to
+    a given DataFrame: it fingerprints the new rows per bucket, compares with the log, writes
+    only the buckets that differ in one job and appends their commit records in one file, so a
+    stopped sync leaves the previous table intact and a rerun completes it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 256):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    @property
+    def commit_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(BUCKET_COMMIT_SCHEMA).json(self.commit_path)
+        except AnalysisException:
+            return None
+
+    def current(self) -> dict[int, tuple]:
+        """Latest commit per bucket: {bucket: (path, row_count, fingerprint)}; at most ``buckets`` rows."""
+        log = self._log()
+        if log is None:
+            return {}
+        from pyspark.sql import Window
+
+        w = Window.partitionBy("bucket").orderBy(F.col("committed_at").desc(), F.col("version").desc())
+        latest = log.withColumn("_n", F.row_number().over(w)).where("_n = 1").collect()
+        return {r.bucket: (r.path, r.row_count, r.fingerprint) for r in latest}
+
+    def read(self) -> DataFrame | None:
+        paths = [p for p, n, _ in self.current().values() if p and n]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def row_count(self) -> int:
+        return sum(n for _, n, _ in self.current().values())
+
+    def sync(self, df: DataFrame) -> int:
+        """Makes the table hold exactly the rows of ``df``; returns its row count."""
+        tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+        new_fp = {r._bucket: (r.n, r.fp) for r in
+                  tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("fp")).collect()}
+        old = {b: (n, fp) for b, (_, n, fp) in self.current().items() if n}
+        changed = sorted(b for b in set(new_fp) | set(old) if new_fp.get(b) != old.get(b))
+        if changed:
+            version = f"{time.time_ns()}"
+            data = f"{self.root}/data/v={version}"
+            rewrite = [b for b in changed if b in new_fp]
+            if rewrite:
+                (tagged.where(F.col("_bucket").isin(rewrite))
+                 .write.mode("overwrite").partitionBy("_bucket").parquet(data))
+            now = time.time_ns() // 1000
+            records = [(version, b, f"{data}/_bucket={b}" if b in new_fp else None,
+                        new_fp.get(b, (0, None))[0], new_fp.get(b, (0, None))[1], now) for b in changed]
+            (self.spark.createDataFrame(records, BUCKET_COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").json(self.commit_path))
+        return sum(n for n, _ in new_fp.values())
