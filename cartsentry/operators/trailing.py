@@ -134,7 +134,8 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         k.alias("_k"), wallclock_micros(t).alias("_q"), F.lit(1).alias("_kind"),
         F.lit(None).cast(ts_type).alias("_pt"), F.lit(None).cast("int").alias("_slot"), *contrib)
 
-    points = probes.where(k.isNotNull() & t.isNotNull()).select(k.alias("_k"), t.alias("_pt")).distinct()
+    # Repeated probes emit identical markers, which read identical totals: no de-duplication needed.
+    points = probes.where(k.isNotNull() & t.isNotNull()).select(k.alias("_k"), t.alias("_pt"))
     pt = F.col("_pt")
     marker_specs = [F.struct(F.lit(-1).alias("slot"), (wallclock_micros(pt) - gap_us).alias("q"),
                              F.lit(2).alias("kind"))]
@@ -155,8 +156,9 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
                              *[F.sum(n).over(within).alias(n) for n in names])
                .where(F.col("_kind") != 1))
 
-    # Totals per (key, day) over history rows, plus the days that only markers touch, then the
-    # total of all earlier days per key: one row per active day, small even for a hot key.
+    # Totals per (key, day) over history rows (partially aggregated before the shuffle), plus
+    # the days that only markers touch, then the total of all earlier days per key: one row per
+    # active day, small even for a hot key.
     day_rows = real.withColumn("_bucket", bucket).groupBy("_k", "_bucket").agg(*[F.sum(n).alias(n) for n in names])
     marker_days = markers.select("_k", bucket.alias("_bucket")).distinct()
     days = marker_days.join(day_rows, ["_k", "_bucket"], "full")

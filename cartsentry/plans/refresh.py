@@ -29,11 +29,14 @@ def refresh_feature_tables(spark: SparkSession, src: Sources, store: TableStore,
     table built from the stored uncapped table. Returns (table_name, row_count) per table."""
     src.validate()
     version = run_version(cfg)
-    full_path = store.write(training.fraud_training_table_full(src, cfg), FULL, version)
-    store.write(training.fraud_training_table(src, cfg), CAPPED, version)
+    full_path = store.write(training.fraud_training_table_full(src, cfg), FULL, version,
+                            "Labelled deliveries with 79 features, all non-fraud labels kept")
+    store.write(training.fraud_training_table(src, cfg), CAPPED, version,
+                "Table for multi-class shopper fraud classification: all fraud labels, capped non-fraud sample")
     # History reads the committed uncapped table, never a recomputation or an older copy.
     stored_full = spark.read.parquet(full_path)
-    store.write(history.shopper_history_table(stored_full), HISTORY, version)
+    store.write(history.shopper_history_table(stored_full), HISTORY, version,
+                "Uncapped feature table with 115 trailing shopper-history features")
     rows = [(name, store.current(name).row_count) for name in (FULL, CAPPED, HISTORY)]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

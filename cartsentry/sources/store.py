@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "table_name string, version string, path string, row_count bigint, committed_at bigint"
+COMMIT_SCHEMA = ("table_name string, version string, path string, row_count bigint, committed_at bigint, "
+                 "description string")
 
 
 class TableStore:
@@ -30,12 +31,13 @@ class TableStore:
     def commit_path(self) -> str:
         return f"{self.root}/commits"
 
-    def write(self, df: DataFrame, name: str, version: str) -> str:
-        """Writes ``df`` as version ``version`` of table ``name`` and commits it."""
+    def write(self, df: DataFrame, name: str, version: str, description: str | None = None) -> str:
+        """Writes ``df`` as version ``version`` of table ``name`` and commits it, with an
+        optional human-readable description kept in the commit record."""
         path = self.version_path(name, version)
         df.write.mode("overwrite").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        record = [(name, version, path, rows, time.time_ns() // 1000)]
+        record = [(name, version, path, rows, time.time_ns() // 1000, description)]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commit_path)
         return path
 
