@@ -1,4 +1,4 @@
-"""Per-delivery features computed from the delivery export (model A, delivery block)."""
+"""Per-delivery features computed from the delivery export."""
 
 from __future__ import annotations
 

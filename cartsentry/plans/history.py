@@ -1,4 +1,4 @@
-"""Trailing shopper history over the labelled feature table (model B).
+"""Trailing shopper history over the labelled feature table.
 
 The input is the labelled feature table. A group is a distinct (order_delivery_id, shopper_id,
 delivery_created_date_time_utc) with its number of rows k. For each group and horizon the

@@ -1,4 +1,4 @@
-"""The labelled per-delivery feature table (model A) and its unlabelled scoring variant."""
+"""The labelled per-delivery feature table and its unlabelled scoring variant."""
 
 from __future__ import annotations
 

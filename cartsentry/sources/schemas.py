@@ -1,4 +1,4 @@
-"""Column contracts of the nine operational sources the fraud feature jobs read."""
+"""Column layouts of the nine operational sources the fraud feature jobs read."""
 
 from __future__ import annotations
 
