@@ -397,3 +397,8 @@ def history_table_incremental_merge(spark: SparkSession, root: str, store: str |
         training_table_incremental_merge(spark, root, folder, as_of)
     hist_table = BucketedTable(spark, f"{folder}/history", "order_delivery_id")
     return merge_history_table(spark, full, hist_table)
+
+
+def history_coverage_by_horizon(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per horizon, how many feature rows have any earlier order of their shopper."""
+    return hist.history_coverage_by_horizon(_full_table(spark, root, as_of))

@@ -191,3 +191,28 @@ def scoring_history(labelled: DataFrame, scoring: DataFrame,
     count_cols = [f"{n}_{h.suffix}" for h in horizons for n, _ in orders + classes]
     out = attach_trailing(probes, feats, KEY, TS, count_cols)
     return out.select(*GROUP, *_ordered(horizons, orders, means, classes))
+
+
+def history_coverage_by_horizon(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZONS) -> DataFrame:
+    """Per horizon: feature rows, rows whose shopper has any earlier order in the window, their
+    share, and the mean earlier order count. Shows how sparse each horizon's features are."""
+    counts = shopper_order_counts(table, horizons)
+    # Counts are per group and already multiplied by the group's rows; weight groups by rows.
+    groups = history_groups(history_rows(table)).select(*[F.col(c).alias(f"_g_{c}") for c in GROUP], "_k")
+    on = None
+    for c in GROUP:
+        term = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        on = term if on is None else on & term
+    weighted = counts.join(groups, on)
+    aggs = [F.sum("_k").alias("_rows")]
+    for h in horizons:
+        c = F.col(f"num_orders_{h.suffix}")
+        aggs += [F.sum(F.when(c > 0, F.col("_k")).otherwise(0)).alias(f"_with_{h.suffix}"),
+                 F.sum(c * F.col("_k")).alias(f"_orders_{h.suffix}")]
+    totals = weighted.agg(*aggs)
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(h.suffix).alias("horizon"), F.col("_rows").alias("rows"),
+                 F.col(f"_with_{h.suffix}").alias("rows_with_history"),
+                 (F.col(f"_with_{h.suffix}") / F.col("_rows")).alias("share_with_history"),
+                 (F.col(f"_orders_{h.suffix}") / F.col("_rows")).alias("mean_earlier_orders"))
+        for h in horizons])).alias("_h")).select("_h.*")

@@ -1,0 +1,17 @@
+-- Each feature row (with a delivery id) joined to its group's earlier-order counts.
+WITH b AS (SELECT * FROM {{fraud_training_table_full}} WHERE order_delivery_id IS NOT NULL),
+c AS (SELECT * FROM {{streaming_shopper_history_counts}}),
+r AS (SELECT c.* FROM b JOIN c ON b.order_delivery_id = c.order_delivery_id
+        AND b.shopper_id IS NOT DISTINCT FROM c.shopper_id
+        AND b.delivery_created_date_time_utc = c.delivery_created_date_time_utc)
+SELECT '7_days' AS horizon, count(*) AS rows, count(CASE WHEN num_orders_7_days > 0 THEN 1 END) AS rows_with_history,
+  count(CASE WHEN num_orders_7_days > 0 THEN 1 END) / count(*) AS share_with_history,
+  sum(num_orders_7_days) / count(*) AS mean_earlier_orders FROM r
+UNION ALL SELECT '28_days', count(*), count(CASE WHEN num_orders_28_days > 0 THEN 1 END),
+  count(CASE WHEN num_orders_28_days > 0 THEN 1 END) / count(*), sum(num_orders_28_days) / count(*) FROM r
+UNION ALL SELECT '84_days', count(*), count(CASE WHEN num_orders_84_days > 0 THEN 1 END),
+  count(CASE WHEN num_orders_84_days > 0 THEN 1 END) / count(*), sum(num_orders_84_days) / count(*) FROM r
+UNION ALL SELECT '1_year', count(*), count(CASE WHEN num_orders_1_year > 0 THEN 1 END),
+  count(CASE WHEN num_orders_1_year > 0 THEN 1 END) / count(*), sum(num_orders_1_year) / count(*) FROM r
+UNION ALL SELECT '18_months', count(*), count(CASE WHEN num_orders_18_months > 0 THEN 1 END),
+  count(CASE WHEN num_orders_18_months > 0 THEN 1 END) / count(*), sum(num_orders_18_months) / count(*) FROM r
