@@ -20,9 +20,9 @@ total is a difference of two prefix totals, C(<= t - gap) - C(< t - h):
 4. Marker value = before-day total + within-day running total; markers are regrouped per probe
    and subtracted.
 
-Each mean is carried as an exact decimal sum and a non-NULL count, so subtracting prefixes
-never loses small values that follow a huge one. When a cheap pre-scan finds NaN, infinite or
-huge (>= 1e20) values, three more parts are carried: a double sum of huge values and counts of
+Each mean is carried as an exact decimal sum (18 decimals) and a non-NULL count, so
+subtracting prefixes never loses small values that follow a huge one. When a cheap pre-scan
+finds NaN, infinite or large (>= 1e10) values, three more parts are carried: a double sum of huge values and counts of
 positive and negative non-finite values (NaN counts as both), so a NaN only affects the
 windows that contain it and infinities keep their IEEE meaning.
 """
@@ -37,8 +37,9 @@ from pyspark.sql import functions as F
 
 from cartsentry.functions import MICROS_PER_DAY, MICROS_PER_SECOND, col, wallclock_micros
 
-_DEC = "decimal(38,12)"
-_LARGE = 1e20  # values at or above this magnitude are summed in double rather than decimal
+_DEC = "decimal(38,18)"      # per-row values and window sums: 18 decimals, 20 integer digits
+_DEC_ADD = "decimal(37,18)"  # operands of additions, so that the result keeps all 18 decimals
+_LARGE = 1e10                # values at or above this magnitude are summed in double instead
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def _irregular(value: Column) -> Column:
 
 
 def has_irregular_values(history: DataFrame, values: Sequence[Column]) -> bool:
-    """True when any value is NaN, infinite or at least 1e20 in magnitude (one cheap scan)."""
+    """True when any value is NaN, infinite or at least 1e10 in magnitude (one cheap scan)."""
     if not values:
         return False
     cond = None
@@ -165,9 +166,12 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
     earlier = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = days.select("_k", "_bucket", *[F.sum(n).over(earlier).alias(f"_before{n}") for n in names])
 
+    def exact(c: Column, n: str) -> Column:
+        return c.cast(_DEC_ADD) if n.startswith("_s") else c
+
     valued = running.join(before, ["_k", "_bucket"], "inner").select(
         "_k", "_pt", "_slot",
-        *[(F.coalesce(F.col(f"_before{n}"), F.lit(0)) + F.coalesce(F.col(n), F.lit(0))).alias(n)
+        *[(exact(F.coalesce(F.col(f"_before{n}"), F.lit(0)), n) + exact(F.coalesce(F.col(n), F.lit(0)), n)).alias(n)
           for n in names])
 
     slots = [-1] + list(range(len(horizons)))
@@ -175,7 +179,7 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         *[F.max(F.when(F.col("_slot") == s, F.col(n))).alias(f"{n}@{s}") for s in slots for n in names])
 
     def diff(n: str, i: int) -> Column:
-        return F.col(f"{n}@-1") - F.col(f"{n}@{i}")
+        return exact(F.col(f"{n}@-1"), n) - exact(F.col(f"{n}@{i}"), n)
 
     outputs = []
     for i, h in enumerate(horizons):

@@ -137,3 +137,12 @@ def test_irregular_values_keep_double_meaning(spark):
     rows2 = [(1, 1, T(2024, 1, 1), 1e21), (2, 1, T(2024, 1, 2), 3.0), (3, 1, T(2024, 1, 3), 1.0)]
     got2 = run(spark, rows2, [Horizon("7_days", days=7)])
     assert got2[3].avg_7_days == (1e21 + 3.0) / 2
+
+
+def test_small_values_keep_relative_precision(spark):
+    rows = [(1, 1, T(2024, 1, 1), 1.2345678901234e-7), (2, 1, T(2024, 1, 2), 3.3333333333333e-5),
+            (3, 1, T(2024, 1, 3), 0.1), (4, 1, T(2024, 1, 4), 1.0)]
+    got = run(spark, rows, [Horizon("7_days", days=7)])
+    want = (1.2345678901234e-7 + 3.3333333333333e-5 + 0.1) / 3
+    assert abs(got[4].avg_7_days - want) <= 1e-14 * want
+    assert abs(got[2].avg_7_days - 1.2345678901234e-7) <= 1e-9 * 1.2345678901234e-7
