@@ -1,7 +1,8 @@
 """Trailing shopper order counts kept current as feature-table rows stream in.
 
 Rows may arrive late and in any time order. Each micro-batch (foreachBatch, idempotent per
-batch id) appends its rows to an input log, then recomputes only what the new rows can change:
+batch id) appends its rows to an input log partitioned by a hash of the shopper, then reads only
+the buckets of its shoppers and recomputes only what the new rows can change:
 the groups of the same shoppers created from the earliest new row up to 18 calendar months
 (plus a day) after the latest one. The recomputation is the batch trailing operator over the
 shoppers' logged rows in the reachable time range, so a hot shopper is still split by day.
@@ -10,7 +11,7 @@ Results go to an append-only change log; the current table is the newest row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsentry.operators.trailing import HORIZONS, attach_trailing, trailing_aggregates
@@ -25,9 +26,25 @@ def _day_bound(ts, months: int, days: int):
     return F.to_timestamp_ntz(F.date_format(F.date_add(F.add_months(F.to_date(ts), months), days), "yyyy-MM-dd"))
 
 
+LOG_BUCKETS = 64
+
+
+def shopper_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(LOG_BUCKETS))
+
+
 def recompute_batch(spark: SparkSession, new_rows: DataFrame, log_path: str, batch_id: int) -> DataFrame:
-    """Counts for every group the rows of ``new_rows`` can affect, from the logged input."""
-    rows = spark.read.parquet(log_path).where(F.col("batch") <= batch_id).drop("batch")
+    """Counts for every group the rows of ``new_rows`` can affect, from the logged input.
+
+    The log is partitioned by a hash of the shopper, so only the buckets of the batch's
+    shoppers are read (at most 64 bucket values are collected to build the filter).
+    """
+    buckets = [r[0] for r in new_rows.select(shopper_bucket().alias("b")).distinct().collect()]
+    wanted = F.col("shopper_bucket").isin([b for b in buckets if b is not None])
+    if None in buckets:
+        wanted = wanted | F.col("shopper_bucket").isNull()
+    rows = (spark.read.parquet(log_path).where(wanted & (F.col("batch") <= batch_id))
+            .drop("batch", "shopper_bucket"))
     spans = (new_rows.where(F.col(KEY).isNotNull() & F.col(TS).isNotNull())
              .groupBy(KEY).agg(F.min(TS).alias("_first"), F.max(TS).alias("_last")))
     touched = new_rows.select("order_delivery_id").distinct().withColumn("_touched", F.lit(True))
@@ -50,7 +67,8 @@ def start_history_counts(spark: SparkSession, source: str, schema, output: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("order_delivery_id").isNotNull())
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        (batch.withColumn("shopper_bucket", shopper_bucket())
+         .write.mode("overwrite").partitionBy("shopper_bucket").parquet(f"{log_path}/batch={batch_id}"))
         if batch.isEmpty():
             return
         result = recompute_batch(spark, batch, log_path, batch_id)
