@@ -49,3 +49,14 @@ def test_label_cap_counts_rows_before_other_filters(spark):
     assert len(sampled_fraud_labels(labels, 20, 42).collect()) == 15
     again = sampled_fraud_labels(labels.repartition(3), 3, 42).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, capped))
+
+
+def test_rank_is_close_to_uniform(spark):
+    # 400 independent draws of 3 out of 12 rows: each draw is a group whose id feeds the hash.
+    draws = spark.range(400).withColumnRenamed("id", "draw")
+    items = draws.select("draw", F.explode(F.sequence(F.lit(0), F.lit(11))).alias("item"))
+    ranked = random_rank(items, ["draw"], 42, ["draw", "item"], "r", buckets=4)
+    picked = {r.item: r.n for r in ranked.where("r <= 3").groupBy("item").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sum(picked.values()) == 1200
+    # Expected 100 picks per item; a 5-sigma band is about +-43.
+    assert all(57 <= picked.get(i, 0) <= 143 for i in range(12)), picked
