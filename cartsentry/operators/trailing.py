@@ -44,11 +44,13 @@ _LARGE = 1e10                # values at or above this magnitude are summed in d
 
 @dataclass(frozen=True)
 class Horizon:
-    """A trailing horizon: ``days`` fixed days or ``months`` calendar months."""
+    """A trailing horizon: ``days`` fixed days, ``months`` calendar months, or ``unbounded``
+    (everything up to the gap)."""
 
     suffix: str
     days: int = 0
     months: int = 0
+    unbounded: bool = False
 
     def lower_bound(self, ts: Column) -> Column:
         if self.months:
@@ -120,7 +122,7 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
     counts as 0 and means as NULL.
     """
     for h in horizons:
-        if not h.months and h.days * 86_400 < gap_seconds:
+        if not h.months and not h.unbounded and h.days * 86_400 < gap_seconds:
             raise ValueError(f"horizon {h.suffix} is shorter than the gap")
     gap_us = gap_seconds * MICROS_PER_SECOND
     bucket_us = bucket_days * MICROS_PER_DAY
@@ -140,8 +142,9 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
     pt = F.col("_pt")
     marker_specs = [F.struct(F.lit(-1).alias("slot"), (wallclock_micros(pt) - gap_us).alias("q"),
                              F.lit(2).alias("kind"))]
+    # Unbounded horizons need no lower marker: the total before the start of time is zero.
     marker_specs += [F.struct(F.lit(i).alias("slot"), wallclock_micros(h.lower_bound(pt)).alias("q"),
-                              F.lit(0).alias("kind")) for i, h in enumerate(horizons)]
+                              F.lit(0).alias("kind")) for i, h in enumerate(horizons) if not h.unbounded]
     markers = (points.select("_k", "_pt", F.explode(F.array(*marker_specs)).alias("_m"))
                .select("_k", F.col("_m.q").alias("_q"), F.col("_m.kind").alias("_kind"), "_pt",
                        F.col("_m.slot").alias("_slot"),
@@ -174,11 +177,13 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         *[(exact(F.coalesce(F.col(f"_before{n}"), F.lit(0)), n) + exact(F.coalesce(F.col(n), F.lit(0)), n)).alias(n)
           for n in names])
 
-    slots = [-1] + list(range(len(horizons)))
+    slots = [-1] + [i for i, h in enumerate(horizons) if not h.unbounded]
     per_probe = valued.groupBy("_k", "_pt").agg(
         *[F.max(F.when(F.col("_slot") == s, F.col(n))).alias(f"{n}@{s}") for s in slots for n in names])
 
     def diff(n: str, i: int) -> Column:
+        if horizons[i].unbounded:
+            return F.col(f"{n}@-1")
         return exact(F.col(f"{n}@-1"), n) - exact(F.col(f"{n}@{i}"), n)
 
     outputs = []

@@ -144,8 +144,8 @@ def history_label_leakage_audit(table: DataFrame, months: int = 18) -> DataFrame
     start = ordinary.select(KEY, (F.col(TS) + one_minute).alias("_at"), F.lit(1).alias("_w"))
     stop = ordinary.select(KEY, F.col("_label").alias("_at"), F.lit(-1).alias("_w"))
     events = start.unionByName(stop).withColumnRenamed("_at", TS)
-    # A horizon far beyond any span turns the trailing count into a running total up to t.
-    everything = Horizon("all", days=1_000_000)
+    # An unbounded horizon turns the trailing count into a running total up to t.
+    everything = Horizon("all", unbounded=True)
     late_ordinary = trailing_aggregates(events, groups, KEY, TS, [everything],
                                         counts=[("_late", F.col("_w"))], gap_seconds=0)
     late_ordinary = late_ordinary.withColumnRenamed("_late_all", "_late1")

@@ -146,3 +146,10 @@ def test_small_values_keep_relative_precision(spark):
     want = (1.2345678901234e-7 + 3.3333333333333e-5 + 0.1) / 3
     assert abs(got[4].avg_7_days - want) <= 1e-14 * want
     assert abs(got[2].avg_7_days - 1.2345678901234e-7) <= 1e-9 * 1.2345678901234e-7
+
+
+def test_unbounded_horizon_is_a_running_total(spark):
+    rows = [(i, 1, T(2020, 1, 1) + dt.timedelta(days=300 * i), float(i)) for i in range(6)]
+    got = run(spark, rows, [Horizon("all", unbounded=True)])
+    assert [got[i].n_all for i in range(6)] == [0, 1, 2, 3, 4, 5]
+    assert got[5].total_all == 10.0
