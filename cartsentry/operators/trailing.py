@@ -137,8 +137,8 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         k.alias("_k"), wallclock_micros(t).alias("_q"), F.lit(1).alias("_kind"),
         F.lit(None).cast(ts_type).alias("_pt"), F.lit(None).cast("int").alias("_slot"), *contrib)
 
-    # Repeated probes emit identical markers, which read identical totals: no de-duplication needed.
-    points = probes.where(k.isNotNull() & t.isNotNull()).select(k.alias("_k"), t.alias("_pt"))
+    # One set of markers per distinct (key, time): many probes at one instant cannot pile up.
+    points = probes.where(k.isNotNull() & t.isNotNull()).select(k.alias("_k"), t.alias("_pt")).distinct()
     pt = F.col("_pt")
     marker_specs = [F.struct(F.lit(-1).alias("slot"), (wallclock_micros(pt) - gap_us).alias("q"),
                              F.lit(2).alias("kind"))]
