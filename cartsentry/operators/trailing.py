@@ -114,7 +114,7 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
                         counts: Sequence[tuple[str, Column]] = (),
                         means: Sequence[tuple[str, Column]] = (),
                         sums: Sequence[tuple[str, Column]] = (),
-                        gap_seconds: int = 60, bucket_days: int = 1) -> DataFrame:
+                        gap_seconds: int = 60, bucket_days: float = 1) -> DataFrame:
     """One row per distinct non-NULL (key, ts) of ``probes`` with ``{name}_{suffix}`` columns.
 
     ``counts`` are (name, weight) pairs; ``means`` and ``sums`` are (name, value) pairs over
@@ -125,7 +125,9 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         if not h.months and not h.unbounded and h.days * 86_400 < gap_seconds:
             raise ValueError(f"horizon {h.suffix} is shorter than the gap")
     gap_us = gap_seconds * MICROS_PER_SECOND
-    bucket_us = bucket_days * MICROS_PER_DAY
+    # Rows of one key and bucket are sorted together; use a fraction of a day (say 1/24) when a
+    # single key can fill a whole day on its own.
+    bucket_us = max(1, int(bucket_days * MICROS_PER_DAY))
     ts_type = history.schema[ts].dataType.simpleString()
     valued_parts = list(means) + list(sums)
     exact_irregular = has_irregular_values(history, [v for _, v in valued_parts])

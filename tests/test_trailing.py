@@ -153,3 +153,15 @@ def test_unbounded_horizon_is_a_running_total(spark):
     got = run(spark, rows, [Horizon("all", unbounded=True)])
     assert [got[i].n_all for i in range(6)] == [0, 1, 2, 3, 4, 5]
     assert got[5].total_all == 10.0
+
+
+def test_hourly_buckets_give_the_same_answer(spark):
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice([1, 1, 2]), T(2024, 1, 1) + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 20)), float(i % 7))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    hs = [Horizon("7_days", days=7), Horizon("1_year", months=12)]
+    spec = dict(counts=[("n", F.lit(1))], means=[("avg", F.col("v"))])
+    a = trailing_aggregates(df, df, "k", "t", hs, bucket_days=1, **spec)
+    b = trailing_aggregates(df, df, "k", "t", hs, bucket_days=1 / 24, **spec)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
