@@ -1,8 +1,8 @@
 """Seeded random ranking and exact-size class caps.
 
 A plain ``row_number() OVER (PARTITION BY class ORDER BY rand())`` sends every row of a class
-to one task, and a class may hold most of the table. Here each row gets a seeded 64-bit hash;
-rows are spread over ``buckets`` hash buckets per class. Bucket sizes are counted with a
+to one task, and a class may hold most of the table. Here each distinct row gets a seeded
+64-bit hash; rows are spread over ``buckets`` hash buckets per class. Bucket sizes are counted with a
 partial aggregate, turned into per-bucket offsets by a window over the (small) count table, and
 only the rows of each bucket are sorted together. The rank is offset + position in bucket, a
 uniformly random permutation of 1..n per class that depends only on the seed and row values.
@@ -28,20 +28,28 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+EXPAND_CHUNK = 100_000
+
+
 def random_rank(df: DataFrame, by: Sequence[str], seed: int, order_cols: Sequence[str],
                 rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS,
                 max_rank: Column | None = None) -> DataFrame:
     """Adds ``rank_col``: a seeded random permutation 1..n within each ``by`` group.
 
     NULL group values form their own group. ``order_cols`` feed the hash and break ties, so the
-    ranking is the same whatever the partitioning, file order or cluster size. ``max_rank`` (an
+    ranking is the same whatever the partitioning, file order or cluster size. Exact copies of a
+    row are first collapsed into one row with a count (a partial aggregate), ranked as a block of
+    consecutive ranks, and expanded again in chunks of at most 100,000 rows spread over tasks,
+    so even a row repeated millions of times never sits in one task. ``max_rank`` (an
     expression over the ``by`` columns) lets callers that only need the first ranks skip whole
-    buckets before any row is sorted.
+    buckets before anything is sorted and emit only ranks up to it.
     """
     by = list(by)
-    keyed = (df.withColumn("_h", seeded_hash(seed, *order_cols))
+    cols = df.columns
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    keyed = (distinct.withColumn("_h", seeded_hash(seed, *order_cols))
              .withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets))))
-    counts = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = keyed.groupBy(*by, "_b").agg(F.sum("_c").alias("_n"))
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     if max_rank is not None:
@@ -51,9 +59,21 @@ def random_rank(df: DataFrame, by: Sequence[str], seed: int, order_cols: Sequenc
     for c in by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
     joined = keyed.join(offsets, cond, "inner")
-    within = Window.partitionBy(*by, "_b").orderBy("_h", *order_cols)
-    ranked = joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within))
-    return ranked.drop("_h", "_b", "_off", "_o_b", *[f"_o_{c}" for c in by])
+    within = (Window.partitionBy(*by, "_b").orderBy("_h", *order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    # First rank of each distinct row; its copies take the following ranks.
+    first = joined.withColumn("_first", F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)) + 1)
+    last = F.col("_first") + F.col("_c") - 1
+    if max_rank is not None:
+        last = F.least(last, max_rank.cast("long"))
+        first = first.where(F.col("_first") <= max_rank)
+    blocks = first.withColumn("_last", last)
+    chunks = (blocks.withColumn("_chunk", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.floor((F.col("_last") - F.col("_first")) / EXPAND_CHUNK).cast("long"))))
+              .repartition("_h", "_chunk"))
+    lo = F.col("_first") + F.col("_chunk") * EXPAND_CHUNK
+    hi = F.least(F.col("_last"), lo + EXPAND_CHUNK - 1)
+    return chunks.select(*cols, F.explode(F.sequence(lo, hi)).alias(rank_col))
 
 
 def capped_sample(df: DataFrame, class_col: str, caps: dict, seed: int,

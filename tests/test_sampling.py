@@ -60,3 +60,18 @@ def test_rank_is_close_to_uniform(spark):
     assert sum(picked.values()) == 1200
     # Expected 100 picks per item; a 5-sigma band is about +-43.
     assert all(57 <= picked.get(i, 0) <= 143 for i in range(12)), picked
+
+
+def test_heavy_copies_get_consecutive_ranks_and_survive_caps(spark):
+    # One row repeated 250,000 times next to 50 distinct rows, all in one class.
+    heavy = spark.range(250_000).select(F.lit(7).cast("bigint").alias("id"), F.lit("O").alias("status"),
+                                        F.lit(7.0).alias("v"))
+    df = heavy.unionByName(frame(spark, 0, 50).where("id != 7"))
+    ranked = random_rank(df, ["status"], 42, ["id", "status", "v"], "r")
+    stats = ranked.groupBy("status").agg(F.count("*").alias("n"), F.count_distinct("r").alias("d"),
+                                         F.min("r").alias("lo"), F.max("r").alias("hi")).first()
+    assert (stats.n, stats.d, stats.lo, stats.hi) == (250_049, 250_049, 1, 250_049)
+    heavy_ranks = ranked.where("id = 7").agg(F.min("r"), F.max("r")).first()
+    assert heavy_ranks[1] - heavy_ranks[0] == 250_000 - 1
+    capped = capped_sample(df, "status", {"O": 1000}, 42, ["id", "status", "v"])
+    assert capped.count() == 1000
