@@ -135,9 +135,13 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
     null_parts = [F.lit(None).cast(f.dataType) for f in history.select(*contrib).schema.fields]
 
     k, t = col(key), col(ts)
-    real = history.where(k.isNotNull() & t.isNotNull()).select(
-        k.alias("_k"), wallclock_micros(t).alias("_q"), F.lit(1).alias("_kind"),
-        F.lit(None).cast(ts_type).alias("_pt"), F.lit(None).cast("int").alias("_slot"), *contrib)
+    # Rows of one key at one instant are always all inside or all outside a window, so they are
+    # summed first (a partial aggregate): copies of one row can never pile up in one task.
+    real = (history.where(k.isNotNull() & t.isNotNull())
+            .select(k.alias("_k"), wallclock_micros(t).alias("_q"), *contrib)
+            .groupBy("_k", "_q").agg(*[F.sum(n).alias(n) for n in names])
+            .select("_k", "_q", F.lit(1).alias("_kind"), F.lit(None).cast(ts_type).alias("_pt"),
+                    F.lit(None).cast("int").alias("_slot"), *names))
 
     # One set of markers per distinct (key, time): many probes at one instant cannot pile up.
     points = probes.where(k.isNotNull() & t.isNotNull()).select(k.alias("_k"), t.alias("_pt")).distinct()

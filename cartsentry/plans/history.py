@@ -109,7 +109,9 @@ def shopper_history_table(table: DataFrame, horizons: tuple[Horizon, ...] = HORI
     feats = shopper_history_features(base, horizons).drop(KEY, TS)
     feat_cols = [c for c in feats.columns if c != "order_delivery_id"]
     feats = feats.withColumnRenamed("order_delivery_id", "_hid")
-    joined = base.join(feats, base["order_delivery_id"] == feats["_hid"], "left")
+    # The result is whole-row distinct, so repeated base rows are collapsed before the join.
+    rows = base.distinct()
+    joined = rows.join(feats, rows["order_delivery_id"] == feats["_hid"], "left")
     return joined.select(*base.columns, *feat_cols).distinct()
 
 
