@@ -165,3 +165,15 @@ def test_hourly_buckets_give_the_same_answer(spark):
     a = trailing_aggregates(df, df, "k", "t", hs, bucket_days=1, **spec)
     b = trailing_aggregates(df, df, "k", "t", hs, bucket_days=1 / 24, **spec)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_heavy_copies_of_one_row(spark):
+    # One history row repeated 200,000 times, plus a later probe of the same key.
+    copies = spark.range(200_000).select(F.lit(0).cast("bigint").alias("id"), F.lit(1).cast("bigint").alias("k"),
+                                         F.lit(T(2024, 1, 1)).cast("timestamp_ntz").alias("t"), F.lit(2.0).alias("v"))
+    later = spark.createDataFrame([(1, 1, T(2024, 1, 3), 4.0)], SCHEMA)
+    df = copies.unionByName(later)
+    feats = trailing_aggregates(df, later, "k", "t", [Horizon("7_days", days=7)],
+                                counts=[("n", F.lit(1))], means=[("avg", F.col("v"))])
+    r = feats.first()
+    assert (r.n_7_days, r.avg_7_days) == (200_000, 2.0)
