@@ -114,14 +114,13 @@ def labelled_deliveries(deliveries: DataFrame, label_rows: DataFrame, as_of, mon
     """
     from cartsentry.plans.labels import fraud_class, vector_admitted
 
-    # Both sides are de-duplicated before the join (the result is whole-row distinct anyway),
-    # so repeated label or delivery rows collapse map-side instead of meeting in one task.
     labels = (label_rows.where(vector_admitted())
               .select(F.col("order_delivery_id").alias("_label_delivery_id"),
                       "label_created_at_datetime_pt",
-                      fraud_class().alias("fraud_vector"))
-              .distinct())
+                      fraud_class().alias("fraud_vector")))
     recent = recent_whitelabel_deliveries(deliveries, as_of, months, whitelabel_id)
-    delivery_side = recent.select(*delivery_feature_columns()).distinct()
+    # Delivery columns are computed before the join; repeated rows on either side collapse in
+    # the final distinct, which aggregates map-side on the join's partitioning.
+    delivery_side = recent.select(*delivery_feature_columns())
     paired = delivery_side.join(labels, delivery_side["order_delivery_id"] == labels["_label_delivery_id"], "inner")
     return paired.drop("_label_delivery_id").distinct()
