@@ -23,7 +23,7 @@ from cartsentry.plans import quality, reports, side_tables, training
 from cartsentry.plans import deliveries as dlv
 from cartsentry.plans.config import FeatureConfig
 from cartsentry.session import cut_lineage
-from cartsentry.sources import SOURCE_TABLES, Sources, SchemaError, schema_report
+from cartsentry.sources import Sources, SchemaError, schema_report
 
 
 def resolve_as_of(src: Sources, as_of=None) -> dt.date:
