@@ -1,6 +1,5 @@
 """Stored tables: commits, bucketed merges that equal a rebuild, and the refresh job."""
 
-
 from pyspark.sql import functions as F
 
 from cartsentry import jobs
