@@ -60,12 +60,12 @@ def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
     return _powers(_MULTIPLIER, 2 * _CHUNK), _powers(pow(_MULTIPLIER, -1, 1 << 64), 2 * _CHUNK)
 
 
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yields (first row, word hashes, words per row) for runs of rows of about a megabyte.
+def split_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yields (first row, bytes, word starts, word ends, words per row) for rows of about a megabyte.
 
-    Words are lower-cased for A-Z and hashed to 64 bits; NULL counts as an empty text.
+    A-Z are lower-cased. NULL counts as an empty text.
     """
-    lower, gap, code = _byte_tables()
+    lower, gap, _ = _byte_tables()
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -75,25 +75,27 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _CHUNK, side="right")) - 1)
         lo, hi = int(offsets[row]), int(offsets[last])
         part = lower[data[lo:hi]]
-        n = len(part)
-        inside = np.zeros(n + 2, dtype=bool)
+        inside = np.zeros(len(part) + 2, dtype=bool)
         inside[1:-1] = ~gap[part]
-        cuts = offsets[row:last + 1] - lo
-        # A word also starts at the first byte of a row, and ends where its row ends.
         begins = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
-        first = cuts[:-1][cuts[:-1] < cuts[1:]]
-        begins[first] = inside[1:-1][first]
-        final = cuts[1:][cuts[:-1] < cuts[1:]] - 1
-        ends[final] = inside[1:-1][final]
-        s, e = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        # A word also starts at the first byte of a row, and ends where its row ends.
+        cuts = offsets[row:last + 1] - lo
+        filled = cuts[:-1] < cuts[1:]
+        begins[cuts[:-1][filled]] = inside[1:-1][cuts[:-1][filled]]
+        ends[cuts[1:][filled] - 1] = inside[1:-1][cuts[1:][filled] - 1]
+        starts = np.flatnonzero(begins)
+        yield row, part, starts, np.flatnonzero(ends) + 1, np.diff(np.searchsorted(starts, cuts))
+        row = last
+
+
+def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yields (first row, 64-bit word hashes, words per row) for rows of about a megabyte."""
+    code = _byte_tables()[2]
+    for row, part, starts, ends, per_row in split_words(texts):
+        n = len(part)
         power, inverse = _chunk_powers() if n <= 2 * _CHUNK else (
             _powers(_MULTIPLIER, n), _powers(pow(_MULTIPLIER, -1, 1 << 64), n))
         total = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(code[part] * power[:n], out=total[1:])
-        hashes = mix((total[e] - total[s]) * inverse[s] + (e - s).astype(np.uint64))
-        per_row = np.diff(np.searchsorted(s, cuts))
-        yield row, hashes, per_row
-        row = last
-
-
+        yield row, mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), per_row
