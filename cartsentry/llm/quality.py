@@ -78,7 +78,9 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     measured = _with_measures(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
     bits = reduce(lambda a, b: a.bitwiseOR(b),
                   [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())])
-    return measured.select(F.col("_id").alias(id_col), *MEASURES).withColumn("failed_bits", bits)
+    # The explode of one value keeps filters on the bits above it. Pushed below, they would be merged with
+    # the measures into one expression that is evaluated anew for every word.
+    return measured.select(F.col("_id").alias(id_col), *MEASURES, F.explode(F.array(bits)).alias("failed_bits"))
 
 
 def ablation(ledger: DataFrame, policy: str) -> DataFrame:
