@@ -7,7 +7,7 @@ counterfactual copy names another group in its place, and the fit penalises any
 the two scores. Stems of the group names take part in the model so that this penalty binds them.
 
 Results for unusual rows: a NULL or empty text gets the score of a text without telling stems;
-repeated rows get equal scores; without any labelled rows of both kinds every score is 0. Only the
+repeated rows get equal scores; without any labelled rows of both kinds every score is practically 0. Only the
 id and the text are read when scoring, whatever other columns there are.
 """
 
