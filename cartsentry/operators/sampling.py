@@ -38,18 +38,23 @@ def random_rank(df: DataFrame, by: Sequence[str], seed: int, order_cols: Sequenc
 
     NULL group values form their own group. ``order_cols`` feed the hash and break ties, so the
     ranking is the same whatever the partitioning, file order or cluster size. Exact copies of a
-    row are first collapsed into one row with a count (a partial aggregate), ranked as a block of
-    consecutive ranks, and expanded again in chunks of at most 100,000 rows spread over tasks,
-    so even a row repeated millions of times never sits in one task. ``max_rank`` (an
+    row are counted and numbered, and each is ranked by a hash of its own, as often drawn as any
+    other row. They are numbered in chunks of at most 100,000 spread over tasks, so even a row
+    repeated millions of times never sits in one task. ``max_rank`` (an
     expression over the ``by`` columns) lets callers that only need the first ranks skip whole
     buckets before anything is sorted and emit only ranks up to it.
     """
     by = list(by)
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    keyed = (distinct.withColumn("_h", seeded_hash(seed, *order_cols))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    chunks = (counted.withColumn("_chunk", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.floor((F.col("_c") - 1) / EXPAND_CHUNK).cast("long"))))
+              .repartition("_chunk", *cols))
+    lo = F.col("_chunk") * EXPAND_CHUNK + 1
+    copies = chunks.select(*cols, F.explode(F.sequence(lo, F.least(F.col("_c"), lo + EXPAND_CHUNK - 1))).alias("_copy"))
+    keyed = (copies.withColumn("_h", seeded_hash(seed, *order_cols, "_copy"))
              .withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets))))
-    counts = keyed.groupBy(*by, "_b").agg(F.sum("_c").alias("_n"))
+    counts = keyed.groupBy(*by, "_b").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     if max_rank is not None:
@@ -58,22 +63,11 @@ def random_rank(df: DataFrame, by: Sequence[str], seed: int, order_cols: Sequenc
     cond = F.col("_b") == F.col("_o_b")
     for c in by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    joined = keyed.join(offsets, cond, "inner")
-    within = (Window.partitionBy(*by, "_b").orderBy("_h", *order_cols)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    # First rank of each distinct row; its copies take the following ranks.
-    first = joined.withColumn("_first", F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)) + 1)
-    last = F.col("_first") + F.col("_c") - 1
+    within = Window.partitionBy(*by, "_b").orderBy("_h", *order_cols, "_copy")
+    ranked = keyed.join(offsets, cond).withColumn(rank_col, F.col("_off") + F.row_number().over(within))
     if max_rank is not None:
-        last = F.least(last, max_rank.cast("long"))
-        first = first.where(F.col("_first") <= max_rank)
-    blocks = first.withColumn("_last", last)
-    chunks = (blocks.withColumn("_chunk", F.explode(F.sequence(
-                  F.lit(0).cast("long"), F.floor((F.col("_last") - F.col("_first")) / EXPAND_CHUNK).cast("long"))))
-              .repartition("_h", "_chunk"))
-    lo = F.col("_first") + F.col("_chunk") * EXPAND_CHUNK
-    hi = F.least(F.col("_last"), lo + EXPAND_CHUNK - 1)
-    return chunks.select(*cols, F.explode(F.sequence(lo, hi)).alias(rank_col))
+        ranked = ranked.where(F.col(rank_col) <= max_rank)
+    return ranked.select(*cols, rank_col)
 
 
 def capped_sample(df: DataFrame, class_col: str, caps: dict, seed: int,

@@ -208,7 +208,7 @@ def history_coverage_by_horizon(table: DataFrame, horizons: tuple[Horizon, ...]
     for h in horizons:
         c = F.col(f"num_orders_{h.suffix}")
         aggs += [F.sum(F.when(c > 0, F.col("_k")).otherwise(0)).alias(f"_with_{h.suffix}"),
-                 F.sum(c * F.col("_k")).alias(f"_orders_{h.suffix}")]
+                 F.sum(c).alias(f"_orders_{h.suffix}")]
     totals = weighted.agg(*aggs)
     return totals.select(F.explode(F.array(*[
         F.struct(F.lit(h.suffix).alias("horizon"), F.col("_rows").alias("rows"),

@@ -2,8 +2,7 @@
 
 Tables are written through :class:`TableStore`: each one goes to a version folder named by the
 run parameters and becomes visible only when its commit record is appended. A stopped run
-leaves no committed partial table, and a rerun with the same parameters rewrites the same
-folders before committing them.
+leaves no committed partial table, and a rerun writes new folders before committing them.
 """
 
 from __future__ import annotations
@@ -69,7 +68,9 @@ def merge_history_table(spark: SparkSession, full_table, history_table) -> DataF
     from cartsentry.session import cut_lineage
 
     full = full_table.read()
-    if full is None:
-        raise ValueError("the uncapped feature table has not been stored yet")
-    rows = history_table.sync(history.shopper_history_table(cut_lineage(full)))
+    if full is None:  # no feature rows are left, so no history row may stay
+        stored = history_table.read()
+        rows = 0 if stored is None else history_table.sync(stored.limit(0))
+    else:
+        rows = history_table.sync(history.shopper_history_table(cut_lineage(full)))
     return spark.createDataFrame([(HISTORY, rows)], "table_name string, row_count bigint")

@@ -10,6 +10,7 @@ the same version overwrites that folder before committing it.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,9 @@ class TableStore:
     def write(self, df: DataFrame, name: str, version: str, description: str | None = None) -> str:
         """Writes ``df`` as version ``version`` of table ``name`` and commits it, with an
         optional human-readable description kept in the commit record."""
-        path = self.version_path(name, version)
-        df.write.mode("overwrite").parquet(path)
+        # A folder of its own for every attempt: what earlier commits name stays as it is.
+        path = f"{self.version_path(name, version)}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
         rows = self.spark.read.parquet(path).count()
         record = [(name, version, path, rows, time.time_ns() // 1000, description)]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commit_path)
@@ -115,7 +117,8 @@ class BucketedTable:
     def sync(self, df: DataFrame) -> int:
         """Makes the table hold exactly the rows of ``df``; returns its row count."""
         tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+        # The hash of values skips NULLs, so which columns are NULL is hashed as well.
+        row_hash = F.xxhash64(*[F.col(c).isNull() for c in df.columns], *[F.col(c) for c in df.columns]).cast("decimal(38,0)")
         new_fp = {r._bucket: (r.n, r.fp) for r in
                   tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("fp")).collect()}
         old = {b: (n, fp) for b, (_, n, fp) in self.current().items() if n}

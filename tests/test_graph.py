@@ -45,3 +45,10 @@ def test_risk_scores_stay_in_unit_interval(spark, data_dir):
     for r in out:
         assert 0.0 <= r.seed_score <= 1.0 and 0.0 <= r.risk_score <= 1.0
         assert r.risk_score >= 0.5 * r.seed_score - 1e-12
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = [(i * 37) % 101 + 1 for i in range(101)]
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = connected_components(chain).collect()
+    assert len(found) == 101 and {r["component"] for r in found} == {1}

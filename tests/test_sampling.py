@@ -48,7 +48,7 @@ def test_label_cap_counts_rows_before_other_filters(spark):
     assert len(capped) == 8 and sum(r.is_fraud == 1 for r in capped) == 5
     assert len(sampled_fraud_labels(labels, 20, 42).collect()) == 15
     again = sampled_fraud_labels(labels.repartition(3), 3, 42).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, capped))
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, capped), key=repr)
 
 
 def test_rank_is_close_to_uniform(spark):
@@ -62,7 +62,7 @@ def test_rank_is_close_to_uniform(spark):
     assert all(57 <= picked.get(i, 0) <= 143 for i in range(12)), picked
 
 
-def test_heavy_copies_get_consecutive_ranks_and_survive_caps(spark):
+def test_heavy_copies_are_ranked_and_survive_caps(spark):
     # One row repeated 250,000 times next to 50 distinct rows, all in one class.
     heavy = spark.range(250_000).select(F.lit(7).cast("bigint").alias("id"), F.lit("O").alias("status"),
                                         F.lit(7.0).alias("v"))
@@ -71,7 +71,15 @@ def test_heavy_copies_get_consecutive_ranks_and_survive_caps(spark):
     stats = ranked.groupBy("status").agg(F.count("*").alias("n"), F.count_distinct("r").alias("d"),
                                          F.min("r").alias("lo"), F.max("r").alias("hi")).first()
     assert (stats.n, stats.d, stats.lo, stats.hi) == (250_049, 250_049, 1, 250_049)
-    heavy_ranks = ranked.where("id = 7").agg(F.min("r"), F.max("r")).first()
-    assert heavy_ranks[1] - heavy_ranks[0] == 250_000 - 1
     capped = capped_sample(df, "status", {"O": 1000}, 42, ["id", "status", "v"])
     assert capped.count() == 1000
+
+
+def test_copies_are_drawn_as_often_as_other_rows(spark):
+    # 600 draws of 2 out of 10 rows, two of which are equal.
+    items = spark.range(600).select(F.col("id").alias("draw"), F.explode(F.array(*map(F.lit, [0, 0, *range(1, 9)]))).alias("item"))
+    picked = random_rank(items, ["draw"], 42, ["draw", "item"], "r", buckets=4).where("r <= 2")
+    copies = picked.where("item = 0").groupBy("draw").count()
+    # Either copy is in a fifth of the draws; both are in one of 45.
+    assert 180 <= picked.where("item = 0").count() <= 300
+    assert copies.where("count = 2").count() <= 35
