@@ -5,8 +5,7 @@ source table (``{root}/deliveries.parquet`` and so on) and returns a lazy DataFr
 store tables take an output folder as well.
 
 ``as_of`` (the run date of the 18-month recency window) may be given as a date or an ISO
-string. When omitted, it is the first midnight after the newest delivery in the source, so a
-rerun over the same data gives the same result; pass today's date for a daily production run.
+string and defaults to today. Pass the same date to repeat an earlier run.
 """
 
 from __future__ import annotations
@@ -19,24 +18,21 @@ from pyspark.sql import functions as F
 from cartsentry.plans import history as hist
 from cartsentry.plans import labels as lab
 from cartsentry.plans import orders as ords
-from cartsentry.plans import quality, reports, side_tables, training
+from cartsentry.plans import models, quality, reports, side_tables, training
 from cartsentry.plans import deliveries as dlv
 from cartsentry.plans.config import FeatureConfig
 from cartsentry.session import cut_lineage
 from cartsentry.sources import Sources, SchemaError, schema_report
 
 
-def resolve_as_of(src: Sources, as_of=None) -> dt.date:
-    if as_of is not None:
-        return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    newest = src.deliveries.agg(F.max("delivery_created_date_time_utc")).first()[0]
-    if newest is None:
+def resolve_as_of(as_of=None) -> dt.date:
+    if as_of is None:
         return dt.date.today()
-    return newest.date() + dt.timedelta(days=1)
+    return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
 
 
-def _config(src: Sources, as_of=None, negative_cap: int | None = 20000, seed: int = 42) -> FeatureConfig:
-    return FeatureConfig(as_of=resolve_as_of(src, as_of), negative_cap=negative_cap, seed=seed)
+def _config(as_of=None, negative_cap: int | None = 20000, seed: int = 42) -> FeatureConfig:
+    return FeatureConfig(as_of=resolve_as_of(as_of), negative_cap=negative_cap, seed=seed)
 
 
 # Labels -----------------------------------------------------------------------------------
@@ -65,7 +61,7 @@ def label_latency_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 def label_filter_funnel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src = Sources(spark, root)
-    return lab.label_filter_funnel(src.fraud_labels, src.deliveries, resolve_as_of(src, as_of))
+    return lab.label_filter_funnel(src.fraud_labels, src.deliveries, resolve_as_of(as_of))
 
 
 # Delivery features --------------------------------------------------------------------------
@@ -73,7 +69,7 @@ def label_filter_funnel(spark: SparkSession, root: str, as_of=None) -> DataFrame
 def recent_whitelabel_deliveries(spark: SparkSession, root: str, as_of=None, months: int = 18,
                                  whitelabel_id: int = 1) -> DataFrame:
     src = Sources(spark, root)
-    return dlv.recent_whitelabel_deliveries(src.deliveries, resolve_as_of(src, as_of), months, whitelabel_id)
+    return dlv.recent_whitelabel_deliveries(src.deliveries, resolve_as_of(as_of), months, whitelabel_id)
 
 
 def delivery_time_features(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +91,7 @@ def delivery_item_features(spark: SparkSession, root: str) -> DataFrame:
 def labelled_deliveries(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src = Sources(spark, root)
     return dlv.labelled_deliveries(src.deliveries, src.fraud_labels.where(lab.is_candidate()),
-                                   resolve_as_of(src, as_of))
+                                   resolve_as_of(as_of))
 
 
 # Side tables ------------------------------------------------------------------------------
@@ -129,18 +125,18 @@ def driver_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_training_table_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src = Sources(spark, root)
-    return training.fraud_training_table_full(src, _config(src, as_of))
+    return training.fraud_training_table_full(src, _config(as_of))
 
 
 def fraud_training_table(spark: SparkSession, root: str, as_of=None, negative_cap: int = 20000,
                          seed: int = 42) -> DataFrame:
     src = Sources(spark, root)
-    return training.fraud_training_table(src, _config(src, as_of, negative_cap, seed))
+    return training.fraud_training_table(src, _config(as_of, negative_cap, seed))
 
 
 def delivery_scoring_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src = Sources(spark, root)
-    return training.delivery_scoring_features(src, _config(src, as_of))
+    return training.delivery_scoring_features(src, _config(as_of))
 
 
 def _full_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -168,7 +164,7 @@ def history_label_leakage_audit(spark: SparkSession, root: str, as_of=None) -> D
 
 def delivery_scoring_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src = Sources(spark, root)
-    cfg = _config(src, as_of)
+    cfg = _config(as_of)
     labelled = cut_lineage(training.fraud_training_table_full(src, cfg))
     scoring = training.delivery_scoring_features(src, cfg)
     return hist.scoring_history(labelled, scoring)
@@ -208,6 +204,47 @@ def approx_feature_quantiles_by_class(spark: SparkSession, root: str, as_of=None
     return reports.approx_feature_quantiles_by_class(fraud_training_table_full(spark, root, as_of))
 
 
+# Models -----------------------------------------------------------------------------------------
+# ``output`` is the folder for the trained models, by default a fresh one under the checkpoint folder.
+
+def fraud_risk_scoring_model(spark: SparkSession, root: str, as_of=None, output: str | None = None,
+                             seed: int = 42) -> DataFrame:
+    return models.fraud_risk_scores(_full_table(spark, root, as_of), f"{output or _run_folder(spark, 'model')}/risk", seed)
+
+
+def fraud_class_classifier(spark: SparkSession, root: str, as_of=None, output: str | None = None,
+                           seed: int = 42) -> DataFrame:
+    return models.fraud_class_predictions(_full_table(spark, root, as_of), f"{output or _run_folder(spark, 'model')}/class", seed)
+
+
+def unlabelled_delivery_scoring(spark: SparkSession, root: str, as_of=None, output: str | None = None,
+                                seed: int = 42) -> DataFrame:
+    """Risk scores of recent deliveries without a training label, stored as ``{output}/scores``."""
+    folder = output or _run_folder(spark, "scoring")
+    scores = models.unlabelled_scores(_full_table(spark, root, as_of), delivery_scoring_features(spark, root, as_of),
+                                      f"{folder}/model", seed)
+    scores.write.parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")
+
+
+def monthly_fraud_model_backtest(spark: SparkSession, root: str, as_of=None, output: str | None = None,
+                                 seed: int = 42) -> DataFrame:
+    """Scores of six past months, each by a model of what was known before it; ``{output}/auc`` holds
+    the area under the ROC curve of each month."""
+    folder = output or _run_folder(spark, "backtest")
+    scored = cut_lineage(models.monthly_backtest(_full_table(spark, root, as_of), resolve_as_of(as_of), folder, seed))
+    models.auc_by_month(scored).write.parquet(f"{folder}/auc")
+    return scored
+
+
+def shopper_behaviour_clusters(spark: SparkSession, root: str, as_of=None, clusters: int = 8, seed: int = 42) -> DataFrame:
+    return models.shopper_clusters(fraud_training_table_full(spark, root, as_of), clusters, seed)
+
+
+def feature_fraud_separation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return models.fraud_separation(shopper_history_table(spark, root, as_of))
+
+
 # Reports over sources -------------------------------------------------------------------------
 
 def shopper_daily_swipe_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +381,7 @@ def fraud_feature_refresh(spark: SparkSession, root: str, output: str | None = N
 
     src = Sources(spark, root)
     store = TableStore(spark, output or _run_folder(spark, "store"))
-    return refresh_feature_tables(spark, src, store, _config(src, as_of, negative_cap, seed))
+    return refresh_feature_tables(spark, src, store, _config(as_of, negative_cap, seed))
 
 
 def store_label_quarantine(spark: SparkSession, root: str, output: str | None = None,
@@ -379,7 +416,7 @@ def training_table_incremental_merge(spark: SparkSession, root: str, store: str
     src = Sources(spark, root)
     folder = store or _run_folder(spark, "merge")
     table = BucketedTable(spark, f"{folder}/full", "order_delivery_id")
-    return merge_feature_table(spark, src, table, _config(src, as_of))
+    return merge_feature_table(spark, src, table, _config(as_of))
 
 
 def history_table_incremental_merge(spark: SparkSession, root: str, store: str | None = None,
