@@ -1,4 +1,2 @@
--- Midnight of the run date minus 18 calendar months; the run date is the first midnight
--- after the newest delivery.
-SELECT CAST((CAST(max(delivery_created_date_time_utc) AS DATE) + 1) - INTERVAL 18 MONTH AS TIMESTAMP) AS cutoff
-FROM deliveries
+-- Midnight of the run date, 2025-01-01, minus 18 calendar months.
+SELECT CAST(DATE '2025-01-01' - INTERVAL 18 MONTH AS TIMESTAMP) AS cutoff

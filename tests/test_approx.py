@@ -11,8 +11,8 @@ from cartsentry.plans.config import HISTORY_MEASURES
 
 def test_quantile_ranks_within_one_percent(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    table = jobs.fraud_training_table_full(spark, root).toPandas()
-    got = jobs.approx_feature_quantiles_by_class(spark, root).collect()
+    table = jobs.fraud_training_table_full(spark, root, as_of="2025-01-01").toPandas()
+    got = jobs.approx_feature_quantiles_by_class(spark, root, as_of="2025-01-01").collect()
     assert len(got) == table["fraud_vector"].nunique(dropna=False) * len(HISTORY_MEASURES)
     for r in got:
         rows = table[table["fraud_vector"].isna()] if r.fraud_vector is None else table[table["fraud_vector"] == r.fraud_vector]

@@ -49,11 +49,11 @@ def test_feature_merge_equals_rebuild_after_as_of_change(spark, data_dir, tmp_pa
 
 def test_refresh_writes_three_committed_tables(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
-    out = {r.table_name: r.row_count for r in jobs.fraud_feature_refresh(spark, root, str(tmp_path), negative_cap=50).collect()}
+    out = {r.table_name: r.row_count for r in jobs.fraud_feature_refresh(spark, root, str(tmp_path), as_of="2025-01-01", negative_cap=50).collect()}
     store = TableStore(spark, str(tmp_path))
-    assert out["fraud_training_table_full"] == jobs.fraud_training_table_full(spark, root).count()
+    assert out["fraud_training_table_full"] == jobs.fraud_training_table_full(spark, root, as_of="2025-01-01").count()
     assert out["fraud_training_table"] == store.read("fraud_training_table").count()
     assert out["shopper_history_table"] == store.read("shopper_history_table").count()
     # A rerun with the same parameters ends with the same tables.
-    again = {r.table_name: r.row_count for r in jobs.fraud_feature_refresh(spark, root, str(tmp_path), negative_cap=50).collect()}
+    again = {r.table_name: r.row_count for r in jobs.fraud_feature_refresh(spark, root, str(tmp_path), as_of="2025-01-01", negative_cap=50).collect()}
     assert again == out
