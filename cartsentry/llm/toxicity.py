@@ -1,12 +1,13 @@
 """A toxicity classifier that does not take a neutral mention of a group of people for an insult.
 
-Features are word stems: the first four bytes of each lower-cased word. Stems that toxic texts use
-more often than chance allows are found over all labelled training rows. A logistic model is fitted
-to at most ``SAMPLE`` of those rows. For every sampled text that names a group of people, a
-counterfactual copy names another group in its place, and the fit penalises any difference between
-the two scores. Stems of the group names take part in the model so that this penalty binds them.
-
-Results for unusual rows: a NULL or empty text gets the score of a text without telling stems;
+Features are whole words, lower-cased and without punctuation at their ends, as 64-bit hashes. Words
+that toxic texts use more often than chance allows are found over all labelled training rows. A
+logistic model is fitted to at most ``SAMPLE`` of those rows. For every sampled text that names a
+group of people, a counterfactual copy names another group in its place, and the fit penalises any
+difference between the two scores. The group names take part in the model so that this penalty binds
+them.
+
+Results for unusual rows: a NULL or empty text gets the score of a text without telling words;
 repeated rows get equal scores; without any labelled rows of both kinds every score is practically 0. Only the
 id and the text are read when scoring, whatever other columns there are.
 """
@@ -21,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsentry.llm.words import bound_arrow_batches, split_words
+from cartsentry.llm.words import bound_arrow_batches, hash_spans, split_words, without_marks
 from cartsentry.session import cut_lineage
 
 SAMPLE = 20_000
-STEMS = 5_000
+WORDS = 5_000
 THRESHOLD = 0.7
 
 #: Groups of people; within a line, each name is swapped for the next.
@@ -42,77 +43,74 @@ _SWAP = {a: b for line in GROUPS for a, b in zip(line, line[1:] + line[:1])}
 _NAMED = re.compile(r"\b(" + "|".join(_SWAP) + r")\b", re.IGNORECASE)
 
 
-def _stem(word: str) -> int:
-    return int.from_bytes(word.encode()[:4].ljust(4, b"\0"), "big")
-
-
-def _stems(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yields (first row, rows, row of each word, stem of each word)."""
+def _words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yields (first row, rows, row of each word, hash of each word)."""
     for first, part, starts, ends, per_row in split_words(texts):
-        stems = np.zeros(len(starts), dtype=np.int64)
-        padded = np.concatenate([part, np.zeros(4, np.uint8)]).astype(np.int64)
-        for i in range(4):
-            stems = stems * 256 + np.where(starts + i < ends, padded[starts + i], 0)
-        yield first, len(per_row), np.repeat(np.arange(len(per_row)), per_row), stems
+        hashes = hash_spans(part, *without_marks(part, starts, ends)).view(np.int64)
+        yield first, len(per_row), np.repeat(np.arange(len(per_row)), per_row), hashes
 
 
-def _stem_lists(texts: pa.Array) -> pa.Array:
-    """The distinct stems of each text as an Arrow list."""
+def _word_lists(texts: pa.Array) -> pa.Array:
+    """The distinct words of each text, as hashes, in an Arrow list."""
     parts = []
-    for _, rows, owner, stems in _stems(texts):
-        pairs = np.unique(owner << 32 | stems)
-        ends = np.searchsorted(pairs, np.arange(rows + 1) << 32).astype(np.int32)
-        parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(pairs & 0xFFFFFFFF)))
+    for _, rows, owner, words in _words(texts):
+        order = np.lexsort((words, owner))
+        owner, words = owner[order], words[order]
+        new = np.ones(len(words), dtype=bool)
+        new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+        ends = np.searchsorted(owner[new], np.arange(rows + 1)).astype(np.int32)
+        parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(words[new])))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
 
-def _labelled_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         swapped = [_NAMED.sub(lambda m: _SWAP[m[0].lower()], t) if t and _NAMED.search(t) else None
                    for t in batch.column(1).to_pylist()]
-        other = _stem_lists(pa.array(swapped, pa.string()))
+        other = _word_lists(pa.array(swapped, pa.string()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), _stem_lists(batch.column(1)), other], names=["id", "toxic", "stems", "swapped"])
+            [batch.column(0), batch.column(2), _word_lists(batch.column(1)), other], names=["id", "toxic", "words", "swapped"])
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE, seed: int = 0) -> tuple[np.ndarray, np.ndarray, float]:
-    """Learns (stems in order, their weights, intercept) from rows of ``id``, ``text`` and ``toxic`` (0 or 1)."""
+    """Learns (words in order, their weights, intercept) from rows of ``id``, ``text`` and ``toxic`` (0 or 1)."""
     bound_arrow_batches(labelled.sparkSession)
     id_type = labelled.schema["id"].dataType.simpleString()
     rows = cut_lineage(labelled.where("toxic IN (0, 1)").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
-                       .mapInArrow(_labelled_stems, f"id {id_type}, toxic int, stems array<bigint>, swapped array<bigint>"))
+                       .mapInArrow(_labelled_words, f"id {id_type}, toxic int, words array<bigint>, swapped array<bigint>"))
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < total:
         return np.zeros(0, np.int64), np.zeros(0), -np.inf
     rate = toxic / total
-    used = rows.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(
+    used = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("k"))
     excess = (F.col("k") - rate * F.col("n")) / F.sqrt(F.col("n") * rate * (1 - rate))
-    telling = used.where("k >= 3").where(excess > 4).orderBy(excess.desc(), "stem").limit(STEMS).select("stem").collect()
-    stems = np.unique(np.array([r[0] for r in telling] + [_stem(w) for w in _SWAP], dtype=np.int64))
+    telling = used.where("k >= 3").where(excess > 4).orderBy(excess.desc(), "word").limit(WORDS).select("word").collect()
+    names = [w for *_, found in _words(pa.array(list(_SWAP))) for w in found]
+    words = np.unique(np.array([r[0] for r in telling] + names, dtype=np.int64))
 
-    known = F.array(*[F.lit(int(s)) for s in stems])
-    picked = rows.select("toxic", F.array_intersect("stems", known).alias("stems"),
+    known = F.array(*[F.lit(int(s)) for s in words])
+    picked = rows.select("toxic", F.array_intersect("words", known).alias("words"),
                          F.array_intersect("swapped", known).alias("swapped"),
                          F.xxhash64("id", F.lit(seed)).alias("turn"))
     chosen = [r for kind in (0, 1) for r in
               picked.where(F.col("toxic") == kind).orderBy("turn").limit(sample // 2).collect()]
-    return stems, *_regress(stems, chosen)
+    return words, *_regress(words, chosen)
 
 
-def _regress(stems: np.ndarray, rows: list, steps: int = 500, ridge: float = 1e-4, fair: float = 1.0) -> tuple[np.ndarray, float]:
+def _regress(words: np.ndarray, rows: list, steps: int = 500, ridge: float = 1e-4, fair: float = 1.0) -> tuple[np.ndarray, float]:
     """Logistic regression with equal total weight for both labels and a penalty on counterfactual changes."""
     def matrix(lists: list) -> tuple[np.ndarray, np.ndarray]:
         owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        return owner, np.searchsorted(stems, np.array([s for x in lists for s in x], dtype=np.int64))
+        return owner, np.searchsorted(words, np.array([s for x in lists for s in x], dtype=np.int64))
 
     label = np.array([r["toxic"] for r in rows], dtype=np.float64)
     share = np.where(label == 1, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
-    own, feature = matrix([r["stems"] for r in rows])
+    own, feature = matrix([r["words"] for r in rows])
     pairs = [r for r in rows if r["swapped"]]
-    a_own, a_feature = matrix([r["stems"] for r in pairs])
+    a_own, a_feature = matrix([r["words"] for r in pairs])
     b_own, b_feature = matrix([r["swapped"] for r in pairs])
-    weight, bias, n = np.zeros(len(stems)), 0.0, len(stems)
+    weight, bias, n = np.zeros(len(words)), 0.0, len(words)
     scale, bias_scale = np.full(n, 1e-8), 1e-8
     for _ in range(steps):
         score = np.bincount(own, weight[feature], len(rows)) + bias
@@ -133,17 +131,17 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float],
                    text_col: str = "text") -> DataFrame:
     """One row per input row: the id and ``score``, from 0 to 1."""
     bound_arrow_batches(docs.sparkSession)
-    stems, weight, bias = model
+    words, weight, bias = model
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, rows, owner, found in _stems(batch.column(1)):
+            for first, rows, owner, found in _words(batch.column(1)):
                 total = np.full(rows, bias)
-                if len(stems):
-                    at = np.minimum(np.searchsorted(stems, found), len(stems) - 1)
-                    hit = stems[at] == found
-                    pairs = np.unique(owner[hit] * len(stems) + at[hit])
-                    total += np.bincount(pairs // len(stems), weight[pairs % len(stems)], rows)
+                if len(words):
+                    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+                    hit = words[at] == found
+                    pairs = np.unique(owner[hit] * len(words) + at[hit])
+                    total += np.bincount(pairs // len(words), weight[pairs % len(words)], rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, rows), pa.array(1 / (1 + np.exp(-np.clip(total, -700, 700))))],
                     names=["id", "score"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,6 +43,12 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lower, gap, mix(np.arange(1, 257, dtype=np.uint64))
 
 
+@lru_cache(maxsize=1)
+def _mark_table() -> np.ndarray:
+    """Whether a byte is ASCII punctuation."""
+    return np.isin(np.arange(256), np.frombuffer(string.punctuation.encode(), np.uint8))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit values so that every input bit affects every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -89,13 +96,31 @@ def split_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         row = last
 
 
+def hash_spans(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``part[start:end]``; equal bytes have equal hashes wherever they stand."""
+    n = len(part)
+    power, inverse = _chunk_powers() if n <= 2 * _CHUNK else (
+        _powers(_MULTIPLIER, n), _powers(pow(_MULTIPLIER, -1, 1 << 64), n))
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_byte_tables()[2][part] * power[:n], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yields (first row, 64-bit word hashes, words per row) for rows of about a megabyte."""
-    code = _byte_tables()[2]
     for row, part, starts, ends, per_row in split_words(texts):
-        n = len(part)
-        power, inverse = _chunk_powers() if n <= 2 * _CHUNK else (
-            _powers(_MULTIPLIER, n), _powers(pow(_MULTIPLIER, -1, 1 << 64), n))
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(code[part] * power[:n], out=total[1:])
-        yield row, mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), per_row
+        yield row, hash_spans(part, starts, ends), per_row
+
+
+def without_marks(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words without punctuation at their ends; a word of nothing else stays whole."""
+    mark = _mark_table()[part]
+    two = (part[:-1] == 0xC2) & np.isin(part[1:], (0xA1, 0xAB, 0xB7, 0xBB, 0xBF))  # ¡ « · » ¿
+    three = (part[:-2] == 0xE2) & (part[1:-1] == 0x80)  # U+2000 to U+203F: dashes, quotes, dots
+    for width, found in ((2, two), (3, three)):
+        for i in range(width if len(found) else 0):
+            mark[i:i + len(found)] |= found
+    inner = np.append(np.flatnonzero(~mark), len(part))
+    before = np.concatenate([[0], np.cumsum(~mark)])
+    blank = before[starts] == before[ends]
+    return np.where(blank, starts, inner[before[starts]]), np.where(blank, ends, inner[before[ends] - 1] + 1)

@@ -141,3 +141,13 @@ def test_toxicity_learns_insults_and_ignores_group_names(spark):
     assert abs(score[1] - score[2]) < 0.1 and score[3] == score[4]
     unlabelled = fit(spark.createDataFrame([], "id long, text string, toxic int"))
     assert all(r["score"] < 1e-9 for r in score_toxicity(docs, unlabelled).collect())
+
+
+def test_toxicity_tells_words_with_equal_beginnings_apart(spark):
+    # Made-up labelled sentences; "blorkish" stands for an insult, "blorkwood" for a harmless word.
+    rows = [(i, f"{prose(20, i % 13 + 1)} {'blorkish' if i % 4 == 0 else 'pleasant'}", int(i % 4 == 0)) for i in range(400)]
+    model = fit(spark.createDataFrame(rows, "id long, text string, toxic int"))
+    asked = ["a blorkwood table", "so «Blorkish»!", "(blorkish)…", "...", "pleasant"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string")
+    score = [r["score"] for r in sorted(score_toxicity(docs, model).collect())]
+    assert min(score[1:3]) >= 0.7 and max(score[0], *score[3:]) < 0.5
