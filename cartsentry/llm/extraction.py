@@ -46,6 +46,8 @@ _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner banners breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion "
     "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that a class name of an aside can have besides those: ``related-posts``, but not ``has-sidebar``.
+_PLAIN_NAMES = frozenset("area block box item items links list posts section site".split())
 _DEPTH = 60
 _GROUPS = 64
 
@@ -76,9 +78,9 @@ class Element:
 
 
 def _label(tag: str, more: str) -> str:
-    """The tag with the words of its class, id and role; numbers in them differ by page and are left out."""
-    names = {w for m in _NAMES.finditer(more) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
-    return " ".join([tag, *sorted(names)]) if names else tag
+    """The tag with its classes, id and role; numbers in them differ by page and are left out."""
+    names = {"-".join(re.findall(r"[a-z]+", name)) for m in _NAMES.finditer(more) for name in (m[1] or m[2] or m[3] or "").lower().split()}
+    return " ".join([tag, *sorted(names - {""})])
 
 
 def read_page(page: str | None) -> tuple[Element, list[tuple[Element, str]]]:
@@ -173,9 +175,21 @@ def align(ours: list[Element], theirs: list[Element]) -> list[Element]:
     return out
 
 
+def _names_aside(name: str) -> bool:
+    words = set(name.split("-"))
+    return not _ASIDE_NAMES.isdisjoint(words) and words <= _ASIDE_NAMES | _PLAIN_NAMES
+
+
+def _holds_main(element: Element) -> bool:
+    return element.tag in _MAIN or any(map(_holds_main, element.parts))
+
+
 def _aside(element: Element, inside_main: bool) -> bool:
+    """Whether an element is no content. Names don't tell that of a whole page or of what has an article in it."""
     tag, *names = element.label.split(" ")
-    if tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names) or (tag == "header" and not inside_main):
+    if tag in _ASIDE or (tag == "header" and not inside_main):
+        return True
+    if tag not in ("html", "body") and any(map(_names_aside, names)) and not _holds_main(element):
         return True
     chars, linked = _totals(element)
     return not inside_main and tag in ("ul", "ol", "div", "table", "section") and 0 < chars < 2 * linked

@@ -81,6 +81,17 @@ def test_wrappers_find_the_article(spark):
     assert got[6] == got[7] == "" and got[8] == "plain text"
 
 
+def test_names_of_layouts_do_not_hide_the_article(spark):
+    # Made-up pages; each host has its own layout.
+    pages = ["<body class='has-sidebar'><article><p>Text</article><div class=sidebar>no</div>",
+             "<body class='social'><div class='content with-sidebar'><p>Text</div><div class='related-posts'>no</div>",
+             "<body><div id=banner><main class='comments'><p>Text</main></div><div class='ad-banner'>no</div>",
+             "<body><div class='navbar-fixed'><p>Text</div><div id='comments'><p>no</div>"]
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    got = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict.fromkeys(range(4), "Text")
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 24))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
