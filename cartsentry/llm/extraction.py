@@ -20,6 +20,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -48,7 +49,6 @@ _ASIDE_NAMES = frozenset(
     "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Words that a class name of an aside can have besides those: ``related-posts``, but not ``has-sidebar``.
 _PLAIN_NAMES = frozenset("area block box item items links list posts section site".split())
-_DEPTH = 60
 _GROUPS = 64
 
 
@@ -67,14 +67,32 @@ class Element:
         self.parts: list[Element] = []
         self.content = False
 
-    def dump(self) -> list:
-        return [self.label, self.chars, self.linked, int(self.optional), int(self.repeated), [p.dump() for p in self.parts]]
+    def dump(self) -> str:
+        """The tree as JSON: one flat list in page order, as pages can nest deeper than JSON readers go."""
+        return json.dumps([[e.label, e.chars, e.linked, int(e.optional), int(e.repeated), len(e.parts)] for e in self.walk()],
+                          separators=(",", ":"))
 
     @classmethod
-    def load(cls, data: list) -> Element:
-        made = cls(data[0], data[1], data[2], bool(data[3]), bool(data[4]))
-        made.parts = [cls.load(p) for p in data[5]]
-        return made
+    def load(cls, data: str) -> Element:
+        top = cls("")
+        open_elements = [(top, 1)]
+        for label, chars, linked, optional, repeated, n_parts in json.loads(data):
+            parent, missing = open_elements.pop()
+            if missing > 1:
+                open_elements.append((parent, missing - 1))
+            made = cls(label, chars, linked, bool(optional), bool(repeated))
+            parent.parts.append(made)
+            if n_parts:
+                open_elements.append((made, n_parts))
+        return top.parts[0]
+
+    def walk(self) -> Iterator[Element]:
+        """This element and all below it, in page order."""
+        ahead = [self]
+        while ahead:
+            element = ahead.pop()
+            yield element
+            ahead.extend(reversed(element.parts))
 
 
 def _label(tag: str, more: str) -> str:
@@ -87,6 +105,7 @@ def read_page(page: str | None) -> tuple[Element, list[tuple[Element, str]]]:
     """The page's tree and its blocks of text in page order, each with the element it is in."""
     root = Element("page")
     stack, blocks, run, links = [root], [], [], 0
+    still_open: Counter[str] = Counter()
 
     def close_block() -> None:
         if not run:
@@ -115,43 +134,56 @@ def read_page(page: str | None) -> tuple[Element, list[tuple[Element, str]]]:
         if tag in _VOID:
             continue
         if token["end"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
-            if at:
-                del stack[at:]
+            while still_open[tag]:
+                closed = stack.pop().tag
+                still_open[closed] -= 1
+                if closed == tag:
+                    break
             continue
         if stack[-1].tag == "p" or tag in _CLOSED_BY.get(stack[-1].tag, ()):
-            stack.pop()
+            still_open[stack.pop().tag] -= 1
         element = Element(_label(tag, token["more"]) if token["more"] else tag)
-        if len(stack) < _DEPTH:
-            stack[-1].parts.append(element)
-            stack.append(element)
+        stack[-1].parts.append(element)
+        stack.append(element)
+        still_open[tag] += 1
     close_block()
     return root, blocks
 
 
+#: Pairs of elements, the second of which is still to be merged into the first. They are worked off in
+#: order, so that an element is complete down to its parts' labels before it is merged into another.
+Merges = deque[tuple[Element, Element]]
+
+
+def _settle(merges: Merges) -> None:
+    while merges:
+        into, other = merges.popleft()
+        into.chars += other.chars
+        into.linked += other.linked
+        into.optional |= other.optional
+        into.repeated |= other.repeated
+        into.parts = align(into.parts, other.parts, merges)
+
+
 def _absorb(into: Element, other: Element) -> None:
-    into.chars += other.chars
-    into.linked += other.linked
-    into.optional |= other.optional
-    into.repeated |= other.repeated
-    into.parts = align(into.parts, other.parts)
+    _settle(deque([(into, other)]))
 
 
-def _fold(parts: Iterable[Element]) -> list[Element]:
+def _fold(parts: Iterable[Element], merges: Merges) -> list[Element]:
     """Neighbours with equal labels as one repeated element."""
     out: list[Element] = []
     for part in parts:
         if out and out[-1].label == part.label:
-            _absorb(out[-1], part)
+            merges.append((out[-1], part))
             out[-1].repeated = True
         else:
             out.append(part)
     return out
 
 
-def align(ours: list[Element], theirs: list[Element]) -> list[Element]:
+def align(ours: list[Element], theirs: list[Element], merges: Merges) -> list[Element]:
     """One sequence that covers both; what only one side has becomes optional."""
-    ours, theirs, out, i = _fold(ours), _fold(theirs), [], 0
+    ours, theirs, out, i = _fold(ours, merges), _fold(theirs, merges), [], 0
     for part in theirs:
         match = next((k for k in range(i, len(ours)) if ours[k].label == part.label), None)
         if match is None:
@@ -160,13 +192,13 @@ def align(ours: list[Element], theirs: list[Element]) -> list[Element]:
                 part.optional = True
                 out.append(part)
             else:  # it comes back after something else: the element repeats
-                _absorb(earlier, part)
+                merges.append((earlier, part))
                 earlier.repeated = True
             continue
         for skipped in ours[i:match]:
             skipped.optional = True
             out.append(skipped)
-        _absorb(ours[match], part)
+        merges.append((ours[match], part))
         out.append(ours[match])
         i = match + 1
     for skipped in ours[i:]:
@@ -180,63 +212,60 @@ def _names_aside(name: str) -> bool:
     return not _ASIDE_NAMES.isdisjoint(words) and words <= _ASIDE_NAMES | _PLAIN_NAMES
 
 
-def _holds_main(element: Element) -> bool:
-    return element.tag in _MAIN or any(map(_holds_main, element.parts))
-
+def _aside(element: Element, inside_main: bool, holds_main: bool, chars: int, linked: int) -> bool:
+    """Whether an element is no content. Names don't tell that of a whole page or of what has an article in it.
 
-def _aside(element: Element, inside_main: bool) -> bool:
-    """Whether an element is no content. Names don't tell that of a whole page or of what has an article in it."""
+    ``chars`` and ``linked`` count all text in the element.
+    """
     tag, *names = element.label.split(" ")
     if tag in _ASIDE or (tag == "header" and not inside_main):
         return True
-    if tag not in ("html", "body") and any(map(_names_aside, names)) and not _holds_main(element):
+    if tag not in ("html", "body") and any(map(_names_aside, names)) and not holds_main:
         return True
-    chars, linked = _totals(element)
     return not inside_main and tag in ("ul", "ol", "div", "table", "section") and 0 < chars < 2 * linked
 
 
-def _totals(element: Element) -> tuple[int, int]:
-    below = [_totals(p) for p in element.parts]
-    return element.chars + sum(c for c, _ in below), element.linked + sum(n for _, n in below)
-
-
-def mark_content(element: Element, inside_main: bool = False) -> None:
+def mark_content(wrapper: Element) -> None:
     """Marks the elements of a wrapper whose text is content."""
-    inside_main |= element.tag in _MAIN
-    element.content = True
-    for part in element.parts:
-        if not _aside(part, inside_main):
-            mark_content(part, inside_main)
+    totals: dict[int, tuple[bool, int, int]] = {}
+    for element in reversed(list(wrapper.walk())):
+        below = [totals[id(p)] for p in element.parts]
+        totals[id(element)] = (element.tag in _MAIN or any(m for m, _, _ in below),
+                               element.chars + sum(c for _, c, _ in below), element.linked + sum(n for _, _, n in below))
+    ahead = [(wrapper, False)]
+    while ahead:
+        element, inside_main = ahead.pop()
+        inside_main |= element.tag in _MAIN
+        element.content = True
+        ahead.extend((p, inside_main) for p in element.parts if not _aside(p, inside_main, *totals[id(p)]))
 
 
 def page_text(page: str | None, wrapper: Element) -> str:
     """The text of the page under elements that its wrapper marks as content; in articles only, if it has any."""
     root, blocks = read_page(page)
     kept, main = set(), set()
-
-    def follow(element: Element, model: Element, inside: bool) -> None:
+    ahead = [(root, wrapper, False)]
+    while ahead:
+        element, model, inside = ahead.pop()
         inside |= element.tag in _MAIN
         kept.add(id(element))
         if inside:
             main.add(id(element))
         by_label = {m.label: m for m in model.parts}
-        for part in element.parts:
-            if part.label in by_label and by_label[part.label].content:
-                follow(part, by_label[part.label], inside)
-
-    follow(root, wrapper, False)
+        ahead.extend((part, by_label[part.label], inside) for part in element.parts
+                     if part.label in by_label and by_label[part.label].content)
     return " ".join(text for element, text in blocks if id(element) in (main or kept))
 
 
 def _merge(wrappers: Iterable[str]) -> str:
     merged = None
     for data in wrappers:
-        tree = Element.load(json.loads(data))
+        tree = Element.load(data)
         if merged is None:
             merged = tree
         else:
             _absorb(merged, tree)
-    return json.dumps(merged.dump(), separators=(",", ":"))
+    return merged.dump()
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,13 +274,15 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
             root, _ = read_page(page.as_py())
-            root.parts = _fold(root.parts)
+            merges: Merges = deque()
+            root.parts = _fold(root.parts, merges)
+            _settle(merges)
             if host in found:
                 _absorb(found[host], root)
             else:
                 found[host] = root
     yield pa.RecordBatch.from_arrays(
-        [pa.array(list(found), pa.string()), pa.array([json.dumps(w.dump(), separators=(",", ":")) for w in found.values()], pa.string())],
+        [pa.array(list(found), pa.string()), pa.array([w.dump() for w in found.values()], pa.string())],
         names=["host", "wrapper"])
 
 
@@ -273,7 +304,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if data not in loaded:
                 if len(loaded) > 1000:
                     loaded.clear()
-                loaded[data] = Element.load(json.loads(data))
+                loaded[data] = Element.load(data)
                 mark_content(loaded[data])
             texts.append(page_text(page.as_py(), loaded[data]))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])

@@ -92,6 +92,14 @@ def test_names_of_layouts_do_not_hide_the_article(spark):
     assert {r["page_id"]: r["text"] for r in got} == dict.fromkeys(range(4), "Text")
 
 
+def test_deep_nesting_keeps_the_article_and_leaves_out_adverts(spark):
+    # Made-up pages; the second nests deeper than Python can recurse.
+    page = "<body><div><article><p>One</p>{}<div class=ad>no</div><p>two</p>{}<p>three</p></article></div><footer>end</footer>"
+    rows = [(i, f"http://{n}.example/", page.format("<div>" * n, "</div>" * n)) for i, n in enumerate((70, 20_000, 70))]
+    got = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict.fromkeys(range(3), "One two three")
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 24))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
