@@ -1,11 +1,11 @@
 """A toxicity classifier that does not take a neutral mention of a group of people for an insult.
 
 Features are whole words, lower-cased and without punctuation at their ends, as 64-bit hashes. Words
-that toxic texts use more often than chance allows are found over all labelled training rows. A
-logistic model is fitted to at most ``SAMPLE`` of those rows. For every sampled text that names a
-group of people, a counterfactual copy names another group in its place, and the fit penalises any
-difference between the two scores. The group names take part in the model so that this penalty binds
-them.
+that toxic texts use clearly more often than others do, and more often than chance allows, are found
+over all labelled training rows; every such word takes part, however rare it is. A logistic model is
+fitted to at most ``SAMPLE`` of those rows. For every sampled text that names a group of people, a
+counterfactual copy names another group in its place, and the fit penalises any difference between
+the two scores. The group names take part in the model so that this penalty binds them.
 
 Results for unusual rows: a NULL or empty text gets the score of a text without telling words;
 repeated rows get equal scores; without any labelled rows of both kinds every score is practically 0. Only the
@@ -26,7 +26,6 @@ from cartsentry.llm.words import bound_arrow_batches, hash_spans, split_words, w
 from cartsentry.session import cut_lineage
 
 SAMPLE = 20_000
-WORDS = 5_000
 THRESHOLD = 0.7
 
 #: Groups of people; within a line, each name is swapped for the next.
@@ -72,6 +71,20 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             [batch.column(0), batch.column(2), _word_lists(batch.column(1)), other], names=["id", "toxic", "words", "swapped"])
 
 
+def _find(words: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each found word in ``words``, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+    return at, words[at] == found
+
+
+def _only(lists: pa.ListArray, words: np.ndarray) -> pa.Array:
+    """The lists without what is not in ``words``."""
+    values = lists.flatten().to_numpy()
+    before = np.concatenate([[0], np.cumsum(_find(words, values)[1])])
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    return pa.ListArray.from_arrays(pa.array(before[ends].astype(np.int32)), pa.array(values[np.diff(before) > 0]))
+
+
 def fit(labelled: DataFrame, sample: int = SAMPLE, seed: int = 0) -> tuple[np.ndarray, np.ndarray, float]:
     """Learns (words in order, their weights, intercept) from rows of ``id``, ``text`` and ``toxic`` (0 or 1)."""
     bound_arrow_batches(labelled.sparkSession)
@@ -85,14 +98,20 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, seed: int = 0) -> tuple[np.nd
     used = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("k"))
     excess = (F.col("k") - rate * F.col("n")) / F.sqrt(F.col("n") * rate * (1 - rate))
-    telling = used.where("k >= 3").where(excess > 4).orderBy(excess.desc(), "word").limit(WORDS).select("word").collect()
-    names = [w for *_, found in _words(pa.array(list(_SWAP))) for w in found]
-    words = np.unique(np.array([r[0] for r in telling] + names, dtype=np.int64))
-
-    known = F.array(*[F.lit(int(s)) for s in words])
-    picked = rows.select("toxic", F.array_intersect("words", known).alias("words"),
-                         F.array_intersect("swapped", known).alias("swapped"),
-                         F.xxhash64("id", F.lit(seed)).alias("turn"))
+    # Toxic texts at twice their usual odds: unlike the excess, this does not grow with the table.
+    strong = F.col("k") * (1 - rate) >= 2 * rate * (F.col("n") - F.col("k"))
+    telling = used.where("k >= 3").where((excess > 4) & strong).select("word").toArrow().column(0).to_numpy()
+    names = np.concatenate([found for *_, found in _words(pa.array(list(_SWAP)))])
+    words = np.unique(np.concatenate([telling, names]))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), _only(batch.column(2), words), _only(batch.column(3), words)],
+                names=["turn", "toxic", "words", "swapped"])
+
+    picked = rows.select(F.xxhash64("id", F.lit(seed)).alias("turn"), "toxic", "words", "swapped").mapInArrow(
+        known, "turn bigint, toxic int, words array<bigint>, swapped array<bigint>")
     chosen = [r for kind in (0, 1) for r in
               picked.where(F.col("toxic") == kind).orderBy("turn").limit(sample // 2).collect()]
     return words, *_regress(words, chosen)
@@ -138,8 +157,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float],
             for first, rows, owner, found in _words(batch.column(1)):
                 total = np.full(rows, bias)
                 if len(words):
-                    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-                    hit = words[at] == found
+                    at, hit = _find(words, found)
                     pairs = np.unique(owner[hit] * len(words) + at[hit])
                     total += np.bincount(pairs // len(words), weight[pairs % len(words)], rows)
                 yield pa.RecordBatch.from_arrays(

@@ -151,3 +151,13 @@ def test_toxicity_tells_words_with_equal_beginnings_apart(spark):
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string")
     score = [r["score"] for r in sorted(score_toxicity(docs, model).collect())]
     assert min(score[1:3]) >= 0.7 and max(score[0], *score[3:]) < 0.5
+
+
+def test_toxicity_keeps_rare_insults_beside_many_frequent_words(spark):
+    # Made-up labelled sentences; "blorkish" stands for a rare insult, the numbered words for frequent ones.
+    frequent = " ".join(f"word{i}" for i in range(6000))
+    rows = [(i, "blorkish" if i < 10 else frequent if i < 50 else "pleasant", int(i < 50)) for i in range(200)]
+    model = fit(spark.createDataFrame(rows, "id long, text string, toxic int"))
+    docs = spark.createDataFrame([(0, "blorkish"), (1, "pleasant")], "doc_id int, text string")
+    score = [r["score"] for r in sorted(score_toxicity(docs, model).collect())]
+    assert score[0] >= 0.7 and score[1] < 0.5
