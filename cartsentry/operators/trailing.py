@@ -6,40 +6,40 @@ subtract days; calendar horizons subtract months, keeping the time of day and cl
 month's last day. Counts are sums of per-row weights (0 when H is empty); means are over the
 non-NULL values in H (NULL when there are none).
 
-How it runs. A self-join is quadratic per key and a window partitioned by key puts a hot key
-in one task, so neither survives a key holding a large share of the rows. Instead each window
-total is a difference of two prefix totals, C(<= t - gap) - C(< t - h):
+How it runs. A self-join is quadratic per key, so every window total is the difference of two
+running totals instead:
 
 1. Every probe emits markers: one upper marker at ``t - gap`` and one lower marker per
-   horizon at ``t - h``. History rows and markers are unioned.
-2. Rows are bucketed by (key, day). A running-total window per (key, day) gives each marker the
-   total of its day up to its position (lower markers sort before rows at the same instant,
-   upper markers after them, which makes both ends inclusive).
-3. Totals per (key, day) - one row per active day, so a hot key contributes a few thousand
-   rows at most - are turned into "total before this day" by a window over days.
-4. Marker value = before-day total + within-day running total; markers are regrouped per probe
-   and subtracted.
-
-Each mean is carried as an exact decimal sum (18 decimals) and a non-NULL count, so
-subtracting prefixes never loses small values that follow a huge one. When a cheap pre-scan
-finds NaN, infinite or large (>= 1e10) values, three more parts are carried: a double sum of huge values and counts of
-positive and negative non-finite values (NaN counts as both), so a NaN only affects the
-windows that contain it and infinities keep their IEEE meaning.
+   horizon at ``t - h``. History rows and markers are unioned and sorted by time within a key, lower
+   markers before rows of the same instant and upper markers after them.
+2. A running total gives each marker the total of the rows before it. The markers of a probe are
+   gathered and subtracted.
+
+One shuffle by key serves all of this. Keys with more than ``busy_rows`` rows and probes do not fit
+one task: their time axis is cut at quantiles of their own rows, so that each piece holds about as many rows,
+even if they all fall on one day. Totals of the pieces before a marker's own are added to it.
+
+Why the differences are exact. A double is a whole number of units of some power of two. A first scan
+finds the range of each measure, and each value is split into as many whole-number digits (to a
+base of many bits) as this range needs. Digits are summed as 64-bit integers with room for all rows, so
+nothing is ever rounded away, and a window's digits depend on its own rows only, whatever lies outside.
+NaN and infinite values are counted beside them (NaN as both infinities), so they only affect the windows
+that contain them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from math import frexp
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartsentry.functions import MICROS_PER_DAY, MICROS_PER_SECOND, col, wallclock_micros
+from cartsentry.functions import MICROS_PER_SECOND, col, wallclock_micros
 
-_DEC = "decimal(38,18)"      # per-row values and window sums: 18 decimals, 20 integer digits
-_DEC_ADD = "decimal(37,18)"  # operands of additions, so that the result keeps all 18 decimals
-_LARGE = 1e10                # values at or above this magnitude are summed in double instead
+BUSY_ROWS = 200_000
+_MAX_PIECES = 4096
 
 
 @dataclass(frozen=True)
@@ -67,46 +67,113 @@ HORIZONS = (
 )
 
 
-def _irregular(value: Column) -> Column:
-    x = value.cast("double")
-    return x.isNotNull() & (F.isnan(x) | (F.abs(x) >= _LARGE))
-
-
-def has_irregular_values(history: DataFrame, values: Sequence[Column]) -> bool:
-    """True when any value is NaN, infinite or at least 1e10 in magnitude (one cheap scan)."""
-    if not values:
-        return False
-    cond = None
-    for v in values:
-        cond = _irregular(v) if cond is None else cond | _irregular(v)
-    return bool(history.where(cond).limit(1).count())
-
-
-def _parts(counts, means, exact_irregular: bool):
-    """Per-row contributions: a weight per count; per mean or sum an exact decimal sum and a
-    non-NULL count, plus three more parts when irregular values must be handled."""
-    cols, names = [], []
-    for i, (_, weight) in enumerate(counts):
-        names.append(f"_c{i}")
-        cols.append(F.coalesce(weight.cast("long"), F.lit(0).cast("long")).alias(f"_c{i}"))
-    for j, (_, value) in enumerate(means):
-        x = value.cast("double")
-        if not exact_irregular:
-            cols += [x.cast(_DEC).alias(f"_s{j}"), F.when(x.isNotNull(), 1).otherwise(0).cast("long").alias(f"_n{j}")]
-            names += [f"_s{j}", f"_n{j}"]
-            continue
-        nan = F.isnan(x)
-        finite = x.isNotNull() & ~nan & (F.abs(x) < float("inf"))
-        regular = finite & (F.abs(x) < _LARGE)
-        cols += [
-            F.when(regular, x.cast(_DEC)).alias(f"_s{j}"),
-            F.when(finite & ~regular, x).alias(f"_b{j}"),
-            F.when(x.isNotNull(), 1).otherwise(0).cast("long").alias(f"_n{j}"),
-            F.when(nan | (x == float("inf")), 1).otherwise(0).cast("long").alias(f"_p{j}"),
-            F.when(nan | (x == float("-inf")), 1).otherwise(0).cast("long").alias(f"_m{j}"),
-        ]
-        names += [f"_s{j}", f"_b{j}", f"_n{j}", f"_p{j}", f"_m{j}"]
-    return cols, names
+def _times_power(x: Column, power: int) -> Column:
+    """``x * 2**power`` in steps that are doubles themselves."""
+    while abs(power) > 1000:
+        step = 1000 if power > 0 else -1000
+        x, power = x * F.lit(2.0 ** step), power - step
+    return x * F.lit(2.0 ** power)
+
+
+@dataclass
+class _Measure:
+    """How the values of one measure are split: the power of two of each digit, highest first."""
+
+    name: str
+    value: Column
+    mean: bool
+    powers: list[int] = field(default_factory=list)
+    irregular: bool = False
+
+    def fit(self, largest: float | None, smallest: float | None, irregular: bool, bits: int) -> None:
+        self.irregular = irregular
+        if largest:
+            top, bottom = frexp(largest)[1], max(frexp(smallest)[1] - 53, -1074)
+            self.powers = list(range(top - bits, bottom - bits, -bits))
+
+    def parts(self, prefix: str) -> dict[str, Column]:
+        """Whole numbers per row whose sums over a window give its total and number of values."""
+        x = self.value.cast("double")
+        endless = F.isnan(x) | (F.abs(x) == float("inf"))
+        finite = F.when(endless, 0.0).otherwise(x) if self.irregular else x
+        out = {f"{prefix}n": F.when(x.isNotNull(), 1).otherwise(0).cast("long")}
+        above = None
+        for i, power in enumerate(self.powers):
+            # The value in whole units of this digit, less what the digits above hold. All steps are exact.
+            units = F.rint(_times_power(finite, -power))
+            if above is None:
+                digit = units
+            else:
+                digit = units - F.rint(_times_power(finite, -above)) * F.lit(2.0 ** (above - power))
+                if above + 53 < 1024:  # a larger value has no bits this low
+                    digit = F.when(F.abs(finite) < F.lit(2.0 ** (above + 53)), digit).otherwise(F.when(finite.isNotNull(), 0.0))
+            out[f"{prefix}d{i}"] = digit.cast("long")
+            above = power
+        if self.irregular:
+            out[f"{prefix}up"] = (F.isnan(x) | (x == float("inf"))).cast("long")
+            out[f"{prefix}down"] = (F.isnan(x) | (x == float("-inf"))).cast("long")
+        return out
+
+    def result(self, prefix: str, total) -> Column:
+        """The sum or mean over a window, from the window's totals of the parts."""
+        n, value = total(f"{prefix}n"), F.lit(0.0)
+        for i in reversed(range(len(self.powers))):
+            value = value + _times_power(total(f"{prefix}d{i}").cast("double"), self.powers[i])
+        value = value / n if self.mean else value
+        if self.irregular:
+            up, down = total(f"{prefix}up") > 0, total(f"{prefix}down") > 0
+            value = (F.when(up & down, float("nan")).when(up, float("inf")).when(down, float("-inf")).otherwise(value))
+        return F.when(n > 0, value)
+
+
+def _survey(history: DataFrame, probes: DataFrame, key: Column, measures: Sequence[_Measure], markers: int) -> int:
+    """Fits the measures to the range of their values; returns the rows and markers of the busiest key."""
+    finite = {}
+    for j, m in enumerate(measures):
+        size = F.abs(m.value.cast("double"))
+        finite[f"x{j}"] = F.when(size < float("inf"), size)
+        finite[f"odd{j}"] = ~(size < float("inf"))
+    rows = history.select(key.alias("k"), F.lit(1).alias("n"), F.lit(1).alias("rows"), *[c.alias(n) for n, c in finite.items()])
+    rows = rows.unionByName(probes.select(key.alias("k"), F.lit(markers).alias("n"), F.lit(0).alias("rows")), allowMissingColumns=True)
+
+    def extremes(large: str, small: str) -> list[Column]:
+        return [c for j in range(len(measures)) for c in (
+            F.max(f"{large}{j}").alias(f"hi{j}"), F.min(F.when(F.col(f"{small}{j}") > 0, F.col(f"{small}{j}"))).alias(f"lo{j}"),
+            F.max(f"odd{j}").alias(f"odd{j}"))]
+
+    per_key = rows.groupBy("k").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"), *extremes("x", "x"))
+    found = per_key.agg(F.max(F.when(F.col("k").isNotNull(), F.col("n"))).alias("n"), F.sum("rows").alias("rows"),
+                        *extremes("hi", "lo")).first()
+    bits = min(52, 62 - int(found["rows"] or 0).bit_length())
+    for j, m in enumerate(measures):
+        m.fit(found[f"hi{j}"], found[f"lo{j}"], bool(found[f"odd{j}"]), bits)
+    return found["n"] or 0
+
+
+def _pieces(real: DataFrame, points: DataFrame, most: int, busy_rows: int, markers: int) -> DataFrame:
+    """Per busy key (``_k``), the instants ``_cuts`` that divide its rows and probes evenly.
+
+    A key has cuts in proportion to its rows, so the cuts of all keys are at most four per ``busy_rows`` rows
+    in total: a table small enough to broadcast.
+    """
+    count = 2
+    while count < _MAX_PIECES and count * busy_rows < 2 * most:
+        count *= 2
+    rows = real.select("_k", "_q", F.lit(1).alias("n")).unionByName(
+        points.select("_k", wallclock_micros("_pt").alias("_q"), F.lit(markers).alias("n")))
+    cuts = F.percentile_approx("_q", [i / count for i in range(1, count)], max(10_000, 10 * count))
+    keys = rows.groupBy("_k").agg(F.sum("n").alias("n"), cuts.alias("cuts")).where(F.col("n") > busy_rows)
+    # Every step-th cut, where the key has 2 to 4 pieces per ``busy_rows`` rows.
+    step = F.greatest(F.lit(1), F.floor(F.lit(count) * busy_rows / (2 * F.col("n")))).cast("int")
+    return keys.select("_k", F.filter("cuts", lambda _, i: (i + 1) % step == 0).alias("_cuts"))
+
+
+def _piece(q: Column, cuts: Column) -> Column:
+    """How many of the sorted ``cuts`` are at or before ``q``; 0 without cuts. A binary search."""
+    steps = [1 << i for i in reversed(range(_MAX_PIECES.bit_length() - 1))]
+    found = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda i, s: F.when(
+        (i + s <= F.size(cuts)) & (F.try_element_at(cuts, i + s) <= q), i + s).otherwise(i))
+    return F.when(cuts.isNull(), 0).otherwise(found)
 
 
 def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str,
@@ -114,106 +181,73 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
                         counts: Sequence[tuple[str, Column]] = (),
                         means: Sequence[tuple[str, Column]] = (),
                         sums: Sequence[tuple[str, Column]] = (),
-                        gap_seconds: int = 60, bucket_days: float = 1) -> DataFrame:
+                        gap_seconds: int = 60, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per distinct non-NULL (key, ts) of ``probes`` with ``{name}_{suffix}`` columns.
 
     ``counts`` are (name, weight) pairs; ``means`` and ``sums`` are (name, value) pairs over
-    the non-NULL values (NULL when there are none). All are evaluated on ``history`` rows. Probes with a NULL key or time are absent: callers left-join and read
-    counts as 0 and means as NULL.
+    the non-NULL values (NULL when there are none). All are evaluated on ``history`` rows. Probes with a NULL key
+    or time are absent: callers left-join and read counts as 0 and means as NULL.
     """
     for h in horizons:
         if not h.months and not h.unbounded and h.days * 86_400 < gap_seconds:
             raise ValueError(f"horizon {h.suffix} is shorter than the gap")
-    gap_us = gap_seconds * MICROS_PER_SECOND
-    # Rows of one key and bucket are sorted together; use a fraction of a day (say 1/24) when a
-    # single key can fill a whole day on its own.
-    bucket_us = max(1, int(bucket_days * MICROS_PER_DAY))
-    ts_type = history.schema[ts].dataType.simpleString()
-    valued_parts = list(means) + list(sums)
-    exact_irregular = has_irregular_values(history, [v for _, v in valued_parts])
-    contrib, names = _parts(counts, valued_parts, exact_irregular)
-    null_parts = [F.lit(None).cast(f.dataType) for f in history.select(*contrib).schema.fields]
-
+    bounded = [h for h in horizons if not h.unbounded]
+    measures = [_Measure(name, value, True) for name, value in means] + [_Measure(name, value, False) for name, value in sums]
     k, t = col(key), col(ts)
-    # Rows of one key at one instant are always all inside or all outside a window, so they are
-    # summed first (a partial aggregate): copies of one row can never pile up in one task.
-    real = (history.where(k.isNotNull() & t.isNotNull())
-            .select(k.alias("_k"), wallclock_micros(t).alias("_q"), *contrib)
-            .groupBy("_k", "_q").agg(*[F.sum(n).alias(n) for n in names])
-            .select("_k", "_q", F.lit(1).alias("_kind"), F.lit(None).cast(ts_type).alias("_pt"),
-                    F.lit(None).cast("int").alias("_slot"), *names))
-
-    # One set of markers per distinct (key, time): many probes at one instant cannot pile up.
-    points = probes.where(k.isNotNull() & t.isNotNull()).select(k.alias("_k"), t.alias("_pt")).distinct()
+    history, probes = [df.where(k.isNotNull() & t.isNotNull()) for df in (history, probes)]
+    most = _survey(history, probes, k, measures, 1 + len(bounded))
+
+    parts = {f"c{i}": F.coalesce(weight.cast("long"), F.lit(0).cast("long")) for i, (_, weight) in enumerate(counts)}
+    for j, m in enumerate(measures):
+        parts |= m.parts(f"m{j}")
+    real = history.select(k.alias("_k"), wallclock_micros(t).alias("_q"), *[c.alias(n) for n, c in parts.items()])
+    points = probes.select(k.alias("_k"), t.alias("_pt")).distinct()
+
     pt = F.col("_pt")
-    marker_specs = [F.struct(F.lit(-1).alias("slot"), (wallclock_micros(pt) - gap_us).alias("q"),
-                             F.lit(2).alias("kind"))]
+    specs = [(0, wallclock_micros(pt) - gap_seconds * MICROS_PER_SECOND, 2)]
     # Unbounded horizons need no lower marker: the total before the start of time is zero.
-    marker_specs += [F.struct(F.lit(i).alias("slot"), wallclock_micros(h.lower_bound(pt)).alias("q"),
-                              F.lit(0).alias("kind")) for i, h in enumerate(horizons) if not h.unbounded]
-    markers = (points.select("_k", "_pt", F.explode(F.array(*marker_specs)).alias("_m"))
-               .select("_k", F.col("_m.q").alias("_q"), F.col("_m.kind").alias("_kind"), "_pt",
-                       F.col("_m.slot").alias("_slot"),
-                       *[c.alias(n) for c, n in zip(null_parts, names)]))
-
-    bucket = F.floor(F.col("_q") / F.lit(bucket_us)).cast("long")
-    events = real.unionByName(markers).withColumn("_bucket", bucket)
-
-    # Running totals inside each (key, day): lower markers < rows < upper markers on ties.
-    within = (Window.partitionBy("_k", "_bucket").orderBy("_q", "_kind")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = (events.select("_k", "_bucket", "_kind", "_pt", "_slot",
-                             *[F.sum(n).over(within).alias(n) for n in names])
-               .where(F.col("_kind") != 1))
-
-    # Totals per (key, day) over history rows (partially aggregated before the shuffle), plus
-    # the days that only markers touch, then the total of all earlier days per key: one row per
-    # active day, small even for a hot key.
-    day_rows = real.withColumn("_bucket", bucket).groupBy("_k", "_bucket").agg(*[F.sum(n).alias(n) for n in names])
-    marker_days = markers.select("_k", bucket.alias("_bucket")).distinct()
-    days = marker_days.join(day_rows, ["_k", "_bucket"], "full")
-    earlier = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select("_k", "_bucket", *[F.sum(n).over(earlier).alias(f"_before{n}") for n in names])
-
-    def exact(c: Column, n: str) -> Column:
-        return c.cast(_DEC_ADD) if n.startswith("_s") else c
-
-    valued = running.join(before, ["_k", "_bucket"], "inner").select(
-        "_k", "_pt", "_slot",
-        *[(exact(F.coalesce(F.col(f"_before{n}"), F.lit(0)), n) + exact(F.coalesce(F.col(n), F.lit(0)), n)).alias(n)
-          for n in names])
-
-    slots = [-1] + [i for i, h in enumerate(horizons) if not h.unbounded]
-    per_probe = valued.groupBy("_k", "_pt").agg(
-        *[F.max(F.when(F.col("_slot") == s, F.col(n))).alias(f"{n}@{s}") for s in slots for n in names])
-
-    def diff(n: str, i: int) -> Column:
-        if horizons[i].unbounded:
-            return F.col(f"{n}@-1")
-        return exact(F.col(f"{n}@-1"), n) - exact(F.col(f"{n}@{i}"), n)
-
+    specs += [(i, wallclock_micros(h.lower_bound(pt)), 0) for i, h in enumerate(bounded, 1)]
+    markers = points.select("_k", "_pt", F.inline(F.array(*[
+        F.struct(F.lit(slot).alias("_slot"), q.alias("_q"), F.lit(kind).alias("_kind")) for slot, q, kind in specs])))
+
+    within, split = ["_k"], most > busy_rows
+    if split:
+        # Rows of one instant are inside or outside a window together: summed first, copies cannot pile up.
+        real = real.groupBy("_k", "_q").agg(*[F.sum(n).alias(n) for n in parts])
+        cuts = F.broadcast(_pieces(real, points, most, busy_rows, 1 + len(bounded)))
+        real, markers = [df.join(cuts, "_k", "left").withColumn("_piece", _piece(F.col("_q"), F.col("_cuts"))).drop("_cuts")
+                         for df in (real, markers)]
+        within.append("_piece")
+
+    events = real.select(*within, "_q", F.lit(1).alias("_kind"), F.struct(*parts).alias("_p")).unionByName(
+        markers, allowMissingColumns=True)
+    order = Window.partitionBy(*within).orderBy("_q", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0).cast("long")
+    running = events.select(*within, "_pt", "_slot", "_kind", *[
+        F.coalesce(F.sum(f"_p.{n}").over(order), zero).alias(n) for n in parts]).where("_kind != 1")
+    if split:
+        totals = real.where("_piece IS NOT NULL").groupBy("_k", "_piece").agg(*[F.sum(n).alias(n) for n in parts])
+        pieces = cuts.select("_k", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_piece"))
+        before = Window.partitionBy("_k").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = pieces.join(totals, within, "left").select(
+            *within, *[F.coalesce(F.sum(n).over(before), zero).alias(f"_{n}") for n in parts])
+        running = running.join(earlier, within, "left").select(
+            "_k", "_pt", "_slot", *[(F.col(n) + F.coalesce(f"_{n}", zero)).alias(n) for n in parts])
+
+    # Each probe has exactly one marker per slot.
+    gathered = running.groupBy("_k", "_pt").agg(
+        F.array_sort(F.collect_list(F.struct("_slot", F.struct(*parts).alias("p")))).alias("_m"))
     outputs = []
-    for i, h in enumerate(horizons):
-        for c, (name, _) in enumerate(counts):
-            outputs.append(diff(f"_c{c}", i).cast("long").alias(f"{name}_{h.suffix}"))
-        for j, (name, _) in enumerate(valued_parts):
-            n = diff(f"_n{j}", i)
-            total = diff(f"_s{j}", i).cast("double")
-            if not exact_irregular:
-                value = total / n if j < len(means) else total
-                out = F.when(n == 0, F.lit(None).cast("double")).otherwise(value)
-                outputs.append(out.alias(f"{name}_{h.suffix}"))
-                continue
-            p, m = diff(f"_p{j}", i), diff(f"_m{j}", i)
-            total = total + F.coalesce(diff(f"_b{j}", i), F.lit(0.0))
-            value = total / n if j < len(means) else total
-            out = (F.when(n == 0, F.lit(None).cast("double"))
-                   .when((p > 0) & (m > 0), F.lit(float("nan")))
-                   .when(p > 0, F.lit(float("inf")))
-                   .when(m > 0, F.lit(float("-inf")))
-                   .otherwise(value))
-            outputs.append(out.alias(f"{name}_{h.suffix}"))
-    return per_probe.select(F.col("_k").alias(key), F.col("_pt").alias(ts), *outputs)
+    for h in horizons:
+        upper = F.col("_m")[0]["p"]
+        lower = None if h.unbounded else F.col("_m")[1 + bounded.index(h)]["p"]
+
+        def total(n: str, upper=upper, lower=lower) -> Column:
+            return upper[n] if lower is None else upper[n] - lower[n]
+
+        outputs += [total(f"c{i}").alias(f"{name}_{h.suffix}") for i, (name, _) in enumerate(counts)]
+        outputs += [m.result(f"m{j}", total).alias(f"{m.name}_{h.suffix}") for j, m in enumerate(measures)]
+    return gathered.select(F.col("_k").alias(key), F.col("_pt").alias(ts), *outputs)
 
 
 def attach_trailing(rows: DataFrame, features: DataFrame, key: str, ts: str,

@@ -100,17 +100,18 @@ def shopper_order_counts(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZ
 
 
 def shopper_history_table(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZONS) -> DataFrame:
-    """The feature table's rows plus 23 history columns per horizon, whole-row distinct.
+    """The feature table's distinct rows plus 23 history columns per horizon.
 
     History is computed per (delivery, shopper, time) but attached by delivery id alone, so a
-    delivery paid by two shoppers carries both shoppers' history on each of its rows.
+    delivery paid by two shoppers carries both shoppers' history on each of its rows. Both sides are
+    made distinct in the partitioning that the join needs anyway; as the result has all columns of both, it
+    is distinct as well.
     """
+    odid = "order_delivery_id"
     base = history_rows(table)
-    feats = shopper_history_features(base, horizons).drop(KEY, TS)
-    feat_cols = [c for c in feats.columns if c != "order_delivery_id"]
-    feats = feats.withColumnRenamed("order_delivery_id", "_hid")
-    joined = base.join(feats, base["order_delivery_id"] == feats["_hid"], "left")
-    return joined.select(*base.columns, *feat_cols).distinct()
+    feats = shopper_history_features(base, horizons).drop(KEY, TS).repartition(odid).distinct()
+    return base.repartition(odid).distinct().join(feats, odid, "left").select(
+        *base.columns, *[c for c in feats.columns if c != odid])
 
 
 def history_label_leakage_audit(table: DataFrame, months: int = 18) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from math import fsum
 
 from pyspark.sql import functions as F
 
@@ -155,16 +156,39 @@ def test_unbounded_horizon_is_a_running_total(spark):
     assert got[5].total_all == 10.0
 
 
-def test_hourly_buckets_give_the_same_answer(spark):
+def test_busy_keys_give_the_same_answer(spark):
+    # Key 1 has most rows, many of them within one hour; keys 2 and 3 stay whole.
     rnd = random.Random(11)
-    rows = [(i, rnd.choice([1, 1, 2]), T(2024, 1, 1) + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 20)), float(i % 7))
-            for i in range(300)]
+    rows = [(i, rnd.choice([1, 1, 1, 1, 2, 3]), T(2024, 1, 1) + dt.timedelta(
+        minutes=rnd.choice([rnd.randint(0, 60), rnd.randint(0, 60 * 24 * 500)])), rnd.choice([None, 0.1, -3.7, 1e30, 1e-20]))
+        for i in range(600)]
     df = spark.createDataFrame(rows, SCHEMA)
-    hs = [Horizon("7_days", days=7), Horizon("1_year", months=12)]
-    spec = dict(counts=[("n", F.lit(1))], means=[("avg", F.col("v"))])
-    a = trailing_aggregates(df, df, "k", "t", hs, bucket_days=1, **spec)
-    b = trailing_aggregates(df, df, "k", "t", hs, bucket_days=1 / 24, **spec)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    spec = dict(counts=[("n", F.lit(1))], means=[("avg", F.col("v"))], sums=[("total", F.col("v"))])
+    hs = [*HORIZONS, Horizon("all", unbounded=True)]
+    whole = trailing_aggregates(df, df, "k", "t", hs, **spec)
+    for busy_rows in (20, 600):
+        split = trailing_aggregates(df, df, "k", "t", hs, busy_rows=busy_rows, **spec)
+        assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+def test_means_of_very_large_and_small_values(spark):
+    # What lies outside a window never changes its mean, whatever its size.
+    rnd = random.Random(13)
+    rows = [(i, rnd.choice([1, 2]), T(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 300)),
+             rnd.choice([-1, 1]) * rnd.random() * 10.0 ** rnd.randint(-20, 30)) for i in range(400)]
+    rows += [(1000, 3, T(2024, 1, 1), 1e30), (1001, 3, T(2024, 2, 1), 1e11), (1002, 3, T(2024, 2, 2), 0.0),
+             (1003, 4, T(2024, 1, 1), 5e-324), (1004, 4, T(2024, 1, 2), 1.7e308), (1005, 4, T(2024, 1, 9), 1.0)]
+    got = run(spark, rows, list(HORIZONS))
+    assert got[1002].avg_7_days == 1e11 and got[1004].avg_7_days == 5e-324 and got[1005].avg_7_days == 1.7e308
+    for rid, k, t, _ in rows:
+        for h in HORIZONS[:3]:
+            lo, up = t - dt.timedelta(days=h.days), t - dt.timedelta(minutes=1)
+            values = [v for _, other, at, v in rows if other == k and lo <= at <= up]
+            mean = got[rid][f"avg_{h.suffix}"]
+            assert (mean is None) == (not values)
+            if values:
+                want = fsum(values) / len(values)
+                assert abs(mean - want) <= 1e-15 * max(map(abs, values)), (rid, h.suffix)
 
 
 def test_heavy_copies_of_one_row(spark):
