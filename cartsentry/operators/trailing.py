@@ -29,7 +29,7 @@ that contain them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from math import frexp
 
@@ -67,21 +67,25 @@ HORIZONS = (
 )
 
 
-def _times_power(x: Column, power: int) -> Column:
-    """``x * 2**power`` in steps that are doubles themselves."""
+def _times_power(x: str, power: int) -> str:
+    """SQL for ``x * 2**power``, in steps that are doubles themselves."""
     while abs(power) > 1000:
         step = 1000 if power > 0 else -1000
-        x, power = x * F.lit(2.0 ** step), power - step
-    return x * F.lit(2.0 ** power)
+        x, power = f"{x} * {2.0 ** step!r}D", power - step
+    return f"{x} * {2.0 ** power!r}D"
 
 
 @dataclass
 class _Measure:
-    """How the values of one measure are split: the power of two of each digit, highest first."""
+    """How the values of one measure are split: the power of two of each digit, highest first.
+
+    Expressions are SQL text: a wide table has thousands of them, and text reaches the JVM in one call.
+    """
 
     name: str
     value: Column
     mean: bool
+    column: str
     powers: list[int] = field(default_factory=list)
     irregular: bool = False
 
@@ -91,63 +95,55 @@ class _Measure:
             top, bottom = frexp(largest)[1], max(frexp(smallest)[1] - 53, -1074)
             self.powers = list(range(top - bits, bottom - bits, -bits))
 
-    def parts(self, prefix: str) -> dict[str, Column]:
+    def parts(self) -> dict[str, str]:
         """Whole numbers per row whose sums over a window give its total and number of values."""
-        x = self.value.cast("double")
-        endless = F.isnan(x) | (F.abs(x) == float("inf"))
-        finite = F.when(endless, 0.0).otherwise(x) if self.irregular else x
-        out = {f"{prefix}n": F.when(x.isNotNull(), 1).otherwise(0).cast("long")}
+        x = self.column
+        out = {f"{x}_n": f"CAST({x} IS NOT NULL AS BIGINT)"}
+        finite = f"IF(abs({x}) < double('inf'), {x}, IF({x} IS NULL, NULL, 0D))" if self.irregular else x
         above = None
         for i, power in enumerate(self.powers):
             # The value in whole units of this digit, less what the digits above hold. All steps are exact.
-            units = F.rint(_times_power(finite, -power))
-            if above is None:
-                digit = units
-            else:
-                digit = units - F.rint(_times_power(finite, -above)) * F.lit(2.0 ** (above - power))
+            digit = f"rint({_times_power(finite, -power)})"
+            if above is not None:
+                digit += f" - rint({_times_power(finite, -above)}) * {2.0 ** (above - power)!r}D"
                 if above + 53 < 1024:  # a larger value has no bits this low
-                    digit = F.when(F.abs(finite) < F.lit(2.0 ** (above + 53)), digit).otherwise(F.when(finite.isNotNull(), 0.0))
-            out[f"{prefix}d{i}"] = digit.cast("long")
+                    digit = f"IF(abs({finite}) >= {2.0 ** (above + 53)!r}D, 0D, {digit})"
+            out[f"{x}_d{i}"] = f"CAST({digit} AS BIGINT)"
             above = power
         if self.irregular:
-            out[f"{prefix}up"] = (F.isnan(x) | (x == float("inf"))).cast("long")
-            out[f"{prefix}down"] = (F.isnan(x) | (x == float("-inf"))).cast("long")
+            out[f"{x}_up"] = f"CAST(isnan({x}) OR {x} = double('inf') AS BIGINT)"
+            out[f"{x}_down"] = f"CAST(isnan({x}) OR {x} = double('-inf') AS BIGINT)"
         return out
 
-    def result(self, prefix: str, total) -> Column:
-        """The sum or mean over a window, from the window's totals of the parts."""
-        n, value = total(f"{prefix}n"), F.lit(0.0)
-        for i in reversed(range(len(self.powers))):
-            value = value + _times_power(total(f"{prefix}d{i}").cast("double"), self.powers[i])
-        value = value / n if self.mean else value
+    def result(self, total: Callable[[str], str]) -> str:
+        """The sum or mean over a window, from SQL for the window's totals of the parts."""
+        x, n = self.column, total(f"{self.column}_n")
+        digits = [_times_power(f"CAST({total(f'{x}_d{i}')} AS DOUBLE)", p) for i, p in enumerate(self.powers)]
+        value = "(" + " + ".join(["0D", *reversed(digits)]) + ")" + (f" / {n}" if self.mean else "")
         if self.irregular:
-            up, down = total(f"{prefix}up") > 0, total(f"{prefix}down") > 0
-            value = (F.when(up & down, float("nan")).when(up, float("inf")).when(down, float("-inf")).otherwise(value))
-        return F.when(n > 0, value)
+            up, down = f"{total(f'{x}_up')} > 0", f"{total(f'{x}_down')} > 0"
+            value = (f"CASE WHEN {up} AND {down} THEN double('nan') WHEN {up} THEN double('inf') "
+                     f"WHEN {down} THEN double('-inf') ELSE {value} END")
+        return f"IF({n} > 0, {value}, NULL)"
 
 
-def _survey(history: DataFrame, probes: DataFrame, key: Column, measures: Sequence[_Measure], markers: int) -> int:
+def _survey(rows: DataFrame, probes: DataFrame, measures: Sequence[_Measure], markers: int) -> int:
     """Fits the measures to the range of their values; returns the rows and markers of the busiest key."""
-    finite = {}
-    for j, m in enumerate(measures):
-        size = F.abs(m.value.cast("double"))
-        finite[f"x{j}"] = F.when(size < float("inf"), size)
-        finite[f"odd{j}"] = ~(size < float("inf"))
-    rows = history.select(key.alias("k"), F.lit(1).alias("n"), F.lit(1).alias("rows"), *[c.alias(n) for n, c in finite.items()])
-    rows = rows.unionByName(probes.select(key.alias("k"), F.lit(markers).alias("n"), F.lit(0).alias("rows")), allowMissingColumns=True)
-
-    def extremes(large: str, small: str) -> list[Column]:
-        return [c for j in range(len(measures)) for c in (
-            F.max(f"{large}{j}").alias(f"hi{j}"), F.min(F.when(F.col(f"{small}{j}") > 0, F.col(f"{small}{j}"))).alias(f"lo{j}"),
-            F.max(f"odd{j}").alias(f"odd{j}"))]
-
-    per_key = rows.groupBy("k").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"), *extremes("x", "x"))
-    found = per_key.agg(F.max(F.when(F.col("k").isNotNull(), F.col("n"))).alias("n"), F.sum("rows").alias("rows"),
-                        *extremes("hi", "lo")).first()
-    bits = min(52, 62 - int(found["rows"] or 0).bit_length())
-    for j, m in enumerate(measures):
-        m.fit(found[f"hi{j}"], found[f"lo{j}"], bool(found[f"odd{j}"]), bits)
-    return found["n"] or 0
+    def extremes(largest: str, smallest: str, odd: str) -> list[Column]:
+        return [F.expr(e.format(m.column)) for m in measures for e in (
+            f"max({largest}) AS {{0}}_hi", f"min({smallest}) AS {{0}}_lo", f"max({odd}) AS {{0}}_odd")]
+
+    finite = "abs({0}) < double('inf')"
+    per_key = rows.groupBy("_k").agg(F.count("*").alias("rows"), *extremes(
+        f"IF({finite}, abs({{0}}), NULL)", f"IF({finite} AND {{0}} != 0, abs({{0}}), NULL)", f"NOT {finite}"))
+    asked = probes.groupBy("_k").agg((F.count("*") * markers).alias("asked"))
+    found = per_key.join(asked, "_k", "full").agg(
+        F.expr("max(coalesce(rows, 0) + coalesce(asked, 0)) AS most"), F.expr("coalesce(sum(rows), 0) AS rows"),
+        *extremes("{0}_hi", "{0}_lo", "{0}_odd")).first()
+    bits = min(52, 62 - found["rows"].bit_length())
+    for m in measures:
+        m.fit(found[f"{m.column}_hi"], found[f"{m.column}_lo"], bool(found[f"{m.column}_odd"]), bits)
+    return found["most"] or 0
 
 
 def _pieces(real: DataFrame, points: DataFrame, most: int, busy_rows: int, markers: int) -> DataFrame:
@@ -192,16 +188,21 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         if not h.months and not h.unbounded and h.days * 86_400 < gap_seconds:
             raise ValueError(f"horizon {h.suffix} is shorter than the gap")
     bounded = [h for h in horizons if not h.unbounded]
-    measures = [_Measure(name, value, True) for name, value in means] + [_Measure(name, value, False) for name, value in sums]
+    valued = [(*m, True) for m in means] + [(*m, False) for m in sums]
+    measures = [_Measure(name, value, mean, f"x{j}") for j, (name, value, mean) in enumerate(valued)]
     k, t = col(key), col(ts)
-    history, probes = [df.where(k.isNotNull() & t.isNotNull()) for df in (history, probes)]
-    most = _survey(history, probes, k, measures, 1 + len(bounded))
-
-    parts = {f"c{i}": F.coalesce(weight.cast("long"), F.lit(0).cast("long")) for i, (_, weight) in enumerate(counts)}
-    for j, m in enumerate(measures):
-        parts |= m.parts(f"m{j}")
-    real = history.select(k.alias("_k"), wallclock_micros(t).alias("_q"), *[c.alias(n) for n, c in parts.items()])
-    points = probes.select(k.alias("_k"), t.alias("_pt")).distinct()
+    present = k.isNotNull() & t.isNotNull()
+    rows = history.where(present).select(
+        k.alias("_k"), wallclock_micros(t).alias("_q"), *[m.value.cast("double").alias(m.column) for m in measures],
+        *[F.coalesce(weight.cast("long"), F.lit(0).cast("long")).alias(f"c{i}") for i, (_, weight) in enumerate(counts)])
+    points = probes.where(present).select(k.alias("_k"), t.alias("_pt")).distinct()
+    most = _survey(rows, points, measures, 1 + len(bounded))
+
+    sql = {f"c{i}": f"c{i}" for i in range(len(counts))}
+    for m in measures:
+        sql |= m.parts()
+    parts = list(sql)
+    real = rows.selectExpr("_k", "_q", *[f"{e} AS {n}" for n, e in sql.items()])
 
     pt = F.col("_pt")
     specs = [(0, wallclock_micros(pt) - gap_seconds * MICROS_PER_SECOND, 2)]
@@ -219,35 +220,31 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
                          for df in (real, markers)]
         within.append("_piece")
 
-    events = real.select(*within, "_q", F.lit(1).alias("_kind"), F.struct(*parts).alias("_p")).unionByName(
-        markers, allowMissingColumns=True)
-    order = Window.partitionBy(*within).orderBy("_q", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    zero = F.lit(0).cast("long")
-    running = events.select(*within, "_pt", "_slot", "_kind", *[
-        F.coalesce(F.sum(f"_p.{n}").over(order), zero).alias(n) for n in parts]).where("_kind != 1")
+    struct = f"struct({', '.join(parts)})"
+    events = real.selectExpr(*within, "_q", "1 AS _kind", f"{struct} AS _p").unionByName(markers, allowMissingColumns=True)
+    order = (f"OVER (PARTITION BY {', '.join(within)} ORDER BY _q, _kind ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+    running = events.selectExpr(*within, "_pt", "_slot", "_kind", *[
+        f"coalesce(sum(_p.{n}) {order}, 0L) AS {n}" for n in parts]).where("_kind != 1")
     if split:
-        totals = real.where("_piece IS NOT NULL").groupBy("_k", "_piece").agg(*[F.sum(n).alias(n) for n in parts])
+        totals = real.groupBy(*within).agg(*[F.sum(n).alias(n) for n in parts])
         pieces = cuts.select("_k", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_piece"))
-        before = Window.partitionBy("_k").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = pieces.join(totals, within, "left").select(
-            *within, *[F.coalesce(F.sum(n).over(before), zero).alias(f"_{n}") for n in parts])
-        running = running.join(earlier, within, "left").select(
-            "_k", "_pt", "_slot", *[(F.col(n) + F.coalesce(f"_{n}", zero)).alias(n) for n in parts])
+        before = "OVER (PARTITION BY _k ORDER BY _piece ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = pieces.join(totals, within, "left").selectExpr(*within, *[f"sum({n}) {before} AS _{n}" for n in parts])
+        running = running.join(earlier, within, "left").selectExpr(
+            "_k", "_pt", "_slot", *[f"{n} + coalesce(_{n}, 0L) AS {n}" for n in parts])
 
     # Each probe has exactly one marker per slot.
-    gathered = running.groupBy("_k", "_pt").agg(
-        F.array_sort(F.collect_list(F.struct("_slot", F.struct(*parts).alias("p")))).alias("_m"))
+    gathered = running.groupBy("_k", "_pt").agg(F.expr(f"array_sort(collect_list(struct(_slot, {struct} AS p))) AS _m"))
     outputs = []
     for h in horizons:
-        upper = F.col("_m")[0]["p"]
-        lower = None if h.unbounded else F.col("_m")[1 + bounded.index(h)]["p"]
+        lower = None if h.unbounded else f"_m[{1 + bounded.index(h)}].p"
 
-        def total(n: str, upper=upper, lower=lower) -> Column:
-            return upper[n] if lower is None else upper[n] - lower[n]
+        def total(n: str, lower=lower) -> str:
+            return f"_m[0].p.{n}" if lower is None else f"(_m[0].p.{n} - {lower}.{n})"
 
-        outputs += [total(f"c{i}").alias(f"{name}_{h.suffix}") for i, (name, _) in enumerate(counts)]
-        outputs += [m.result(f"m{j}", total).alias(f"{m.name}_{h.suffix}") for j, m in enumerate(measures)]
-    return gathered.select(F.col("_k").alias(key), F.col("_pt").alias(ts), *outputs)
+        outputs += [f"{total(f'c{i}')} AS `{name}_{h.suffix}`" for i, (name, _) in enumerate(counts)]
+        outputs += [f"{m.result(total)} AS `{m.name}_{h.suffix}`" for m in measures]
+    return gathered.selectExpr(f"_k AS `{key}`", f"_pt AS `{ts}`", *outputs)
 
 
 def attach_trailing(rows: DataFrame, features: DataFrame, key: str, ts: str,
@@ -258,8 +255,7 @@ def attach_trailing(rows: DataFrame, features: DataFrame, key: str, ts: str,
     """
     feats = features.withColumnRenamed(key, "_fk").withColumnRenamed(ts, "_ft")
     joined = rows.join(feats, (F.col(key) == F.col("_fk")) & (F.col(ts) == F.col("_ft")), "left")
-    out = joined.drop("_fk", "_ft")
-    for c in count_columns:
-        v = F.coalesce(F.col(c), F.lit(0).cast("long"))
-        out = out.withColumn(c, v * multiplier if multiplier is not None else v)
-    return out
+    counts = {c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in count_columns}
+    if multiplier is not None:
+        counts = {c: v * multiplier for c, v in counts.items()}
+    return joined.withColumns(counts).drop("_fk", "_ft")
