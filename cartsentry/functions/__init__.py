@@ -74,3 +74,12 @@ def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A 64-bit hash of the seed and the row values: a random sort key that does not depend on
     partitioning, file order or cluster size (unlike ``rand``)."""
     return F.xxhash64(F.lit(int(seed)), *[col(c) for c in cols])
+
+
+def fingerprint(columns: list[str]) -> Column:
+    """An aggregate over whole rows that changes when any row does, whatever their order.
+
+    The hash of values skips NULLs, so which columns are NULL is hashed as well.
+    """
+    row = F.xxhash64(*[F.col(c).isNull() for c in columns], *[F.col(c) for c in columns])
+    return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(20,0)")))

@@ -19,10 +19,10 @@ One shuffle by key serves all of this. Keys with more than ``busy_rows`` rows an
 one task: their time axis is cut at quantiles of their own rows, so that each piece holds about as many rows,
 even if they all fall on one day. Totals of the pieces before a marker's own are added to it.
 
-Why the differences are exact. A double is a whole number of units of some power of two. A first scan
-finds the range of each measure, and each value is split into as many whole-number digits (to a
-base of many bits) as this range needs. Digits are summed as 64-bit integers with room for all rows, so
-nothing is ever rounded away, and a window's digits depend on its own rows only, whatever lies outside.
+Why the differences are exact. A double is a whole number of units of some power of two. Each value is
+split into digits of 32 bits, as many as the range of its measure needs, which a first scan finds.
+Digits are summed as 64-bit integers with room for four billion rows of a key, so nothing is rounded
+away, and a window's digits depend on its own rows only, whatever other rows there are.
 NaN and infinite values are counted beside them (NaN as both infinities), so they only affect the windows
 that contain them.
 """
@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from cartsentry.functions import MICROS_PER_SECOND, col, wallclock_micros
 
 BUSY_ROWS = 200_000
+_BITS = 32
 _MAX_PIECES = 4096
 
 
@@ -89,11 +90,12 @@ class _Measure:
     powers: list[int] = field(default_factory=list)
     irregular: bool = False
 
-    def fit(self, largest: float | None, smallest: float | None, irregular: bool, bits: int) -> None:
+    def fit(self, largest: float | None, smallest: float | None, irregular: bool) -> None:
+        """Digits stand at the same powers for any range, so that results don't depend on what else is there."""
         self.irregular = irregular
         if largest:
-            top, bottom = frexp(largest)[1], max(frexp(smallest)[1] - 53, -1074)
-            self.powers = list(range(top - bits, bottom - bits, -bits))
+            top, bottom = -(-(frexp(largest)[1] + 1) // _BITS), max(frexp(smallest)[1] - 53, -1074) // _BITS
+            self.powers = [_BITS * i for i in reversed(range(bottom, min(top, 1024 // _BITS)))]
 
     def parts(self) -> dict[str, str]:
         """Whole numbers per row whose sums over a window give its total and number of values."""
@@ -105,7 +107,7 @@ class _Measure:
             # The value in whole units of this digit, less what the digits above hold. All steps are exact.
             digit = f"rint({_times_power(finite, -power)})"
             if above is not None:
-                digit += f" - rint({_times_power(finite, -above)}) * {2.0 ** (above - power)!r}D"
+                digit += f" - rint({_times_power(finite, -above)}) * {2.0 ** _BITS!r}D"
                 if above + 53 < 1024:  # a larger value has no bits this low
                     digit = f"IF(abs({finite}) >= {2.0 ** (above + 53)!r}D, 0D, {digit})"
             out[f"{x}_d{i}"] = f"CAST({digit} AS BIGINT)"
@@ -138,11 +140,9 @@ def _survey(rows: DataFrame, probes: DataFrame, measures: Sequence[_Measure], ma
         f"IF({finite}, abs({{0}}), NULL)", f"IF({finite} AND {{0}} != 0, abs({{0}}), NULL)", f"NOT {finite}"))
     asked = probes.groupBy("_k").agg((F.count("*") * markers).alias("asked"))
     found = per_key.join(asked, "_k", "full").agg(
-        F.expr("max(coalesce(rows, 0) + coalesce(asked, 0)) AS most"), F.expr("coalesce(sum(rows), 0) AS rows"),
-        *extremes("{0}_hi", "{0}_lo", "{0}_odd")).first()
-    bits = min(52, 62 - found["rows"].bit_length())
+        F.expr("max(coalesce(rows, 0) + coalesce(asked, 0)) AS most"), *extremes("{0}_hi", "{0}_lo", "{0}_odd")).first()
     for m in measures:
-        m.fit(found[f"{m.column}_hi"], found[f"{m.column}_lo"], bool(found[f"{m.column}_odd"]), bits)
+        m.fit(found[f"{m.column}_hi"], found[f"{m.column}_lo"], bool(found[f"{m.column}_odd"]))
     return found["most"] or 0
 
 

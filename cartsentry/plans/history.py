@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsentry.functions import pacific_to_utc
+from cartsentry.functions import fingerprint, pacific_to_utc
 from cartsentry.operators.trailing import HORIZONS, Horizon, attach_trailing, trailing_aggregates
 from cartsentry.plans.config import HISTORY_FRAUD_CLASSES, HISTORY_MEANS, NON_FRAUD
+from cartsentry.session import cut_lineage
 
 KEY = "shopper_id"
 TS = "delivery_created_date_time_utc"
@@ -50,8 +51,12 @@ def mean_spec() -> list[tuple[str, Column]]:
     return [(stem, F.col(c)) for stem, c in HISTORY_MEANS]
 
 
-def _history(base: DataFrame, counts, means, horizons) -> tuple[DataFrame, list[str]]:
+def _history(base: DataFrame, counts, means, horizons, only: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """``only`` limits the groups to some delivery ids; their shoppers' whole history still counts."""
     groups = history_groups(base)
+    if only is not None:
+        groups = cut_lineage(groups.join(only, "order_delivery_id", "left_semi"))
+        base = base.join(groups.select(KEY).distinct(), KEY, "left_semi")
     feats = trailing_aggregates(base, groups, KEY, TS, horizons, counts=counts, means=means)
     count_cols = [f"{n}_{h.suffix}" for h in horizons for n, _ in counts]
     out = attach_trailing(groups, feats, KEY, TS, count_cols, multiplier=F.col("_k"))
@@ -67,11 +72,12 @@ def _ordered(horizons, counts_first, means, counts_last) -> list[str]:
     return cols
 
 
-def shopper_history_features(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZONS) -> DataFrame:
+def shopper_history_features(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZONS,
+                             only: DataFrame | None = None) -> DataFrame:
     """Per group: 23 history columns per horizon (order count, 15 means, 7 fraud counts)."""
     base = history_rows(table)
     orders, classes, means = order_count_spec(), class_count_spec(), mean_spec()
-    out, _ = _history(base, orders + classes, means, horizons)
+    out, _ = _history(base, orders + classes, means, horizons, only)
     return out.select(*GROUP, *_ordered(horizons, orders, means, classes))
 
 
@@ -99,21 +105,45 @@ def shopper_order_counts(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZ
     return out.select(*GROUP, *_ordered(horizons, orders, [], []))
 
 
-def shopper_history_table(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZONS) -> DataFrame:
+def shopper_history_table(table: DataFrame, horizons: tuple[Horizon, ...] = HORIZONS,
+                          only: DataFrame | None = None) -> DataFrame:
     """The feature table's distinct rows plus 23 history columns per horizon.
 
     History is computed per (delivery, shopper, time) but attached by delivery id alone, so a
     delivery paid by two shoppers carries both shoppers' history on each of its rows. Both sides are
     made distinct in the partitioning that the join needs anyway; as the result has all columns of both, it
-    is distinct as well.
+    is distinct as well. ``only`` limits the result to the deliveries whose ids it holds.
     """
     odid = "order_delivery_id"
     base = history_rows(table)
-    feats = shopper_history_features(base, horizons).drop(KEY, TS).repartition(odid).distinct()
-    return base.repartition(odid).distinct().join(feats, odid, "left").select(
+    feats = shopper_history_features(base, horizons, only).drop(KEY, TS).repartition(odid).distinct()
+    rows = base if only is None else base.join(only, odid, "left_semi")
+    return rows.repartition(odid).distinct().join(feats, odid, "left").select(
         *base.columns, *[c for c in feats.columns if c != odid])
 
 
+def history_index(table: DataFrame) -> DataFrame:
+    """Per group, a fingerprint of its feature rows: what a stored history table was built from."""
+    rows = history_rows(table)
+    return rows.groupBy(*GROUP).agg(fingerprint(rows.columns).alias("fingerprint"))
+
+
+def outdated_deliveries(index: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Ids of the deliveries whose history rows differ from those built when the index was ``before``.
+
+    A changed, new or removed group changes its own delivery and every later one of its shopper within the
+    longest horizon. The latter are found like any history: by counting changed groups in that window.
+    """
+    if before is None:
+        return index.select("order_delivery_id").distinct()
+    state = index.withColumn("_w", F.lit(1)).unionByName(before.withColumn("_w", F.lit(-1)))
+    changed = cut_lineage(state.groupBy(*GROUP, "fingerprint").agg(F.sum("_w").alias("_w")).where("_w != 0").select(*GROUP))
+    longest = Horizon("window", months=max(h.months for h in HORIZONS))
+    later = trailing_aggregates(changed, index, KEY, TS, [longest], counts=[("changed", F.lit(1))]).where("changed_window > 0")
+    reached = index.join(later, [KEY, TS], "left_semi")
+    return changed.select("order_delivery_id").unionByName(reached.select("order_delivery_id")).distinct()
+
+
 def history_label_leakage_audit(table: DataFrame, months: int = 18) -> DataFrame:
     """Per group: fraud cases in the 18-month history and those labelled after the delivery.
 

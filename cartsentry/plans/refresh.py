@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cartsentry.plans import history, training
 from cartsentry.plans.config import FeatureConfig
 from cartsentry.plans.labels import label_quarantine
-from cartsentry.sources import Sources, TableStore
+from cartsentry.session import cut_lineage
+from cartsentry.sources import BucketedTable, Sources, TableStore
 
 FULL, CAPPED, HISTORY = "fraud_training_table_full", "fraud_training_table", "shopper_history_table"
 
@@ -49,28 +50,35 @@ def write_label_quarantine(spark: SparkSession, src: Sources, store: TableStore,
     return stored
 
 
-def merge_feature_table(spark: SparkSession, src: Sources, table, cfg: FeatureConfig) -> DataFrame:
-    """Brings a stored uncapped feature table (a :class:`BucketedTable` keyed by delivery id) up
-    to date with the current sources and ``as_of``.
+def _merged(spark: SparkSession, name: str, rows: int) -> DataFrame:
+    return spark.createDataFrame([(name, rows)], "table_name string, row_count bigint")
 
-    The expected rows are planned as a rebuild; only buckets whose content fingerprint differs
-    from the stored one are rewritten, so new, changed and aged-out deliveries are replaced or
-    removed while untouched buckets are left as they are. The result equals a full rebuild
-    whatever merges came before.
+
+def merge_feature_table(spark: SparkSession, src: Sources, table: BucketedTable, cfg: FeatureConfig) -> DataFrame:
+    """Brings a stored uncapped feature table, keyed by delivery id, up to date with the sources and ``as_of``.
+
+    Fingerprints of the labelled deliveries and of each side block, per key, are compared with those of the
+    last merge. Only deliveries that a difference leads to are built anew, whether they changed, are new, or no
+    longer qualify. The result equals a full rebuild whatever merges came before.
     """
     src.validate()
-    rows = table.sync(training.fraud_training_table_full(src, cfg))
-    return spark.createDataFrame([(FULL, rows)], "table_name string, row_count bigint")
+    base = training.labelled_base(src, cfg.uncapped())
+    blocks = training.side_blocks(src, base)
+    path = table.stage_index(training.feature_index(base, blocks))
+    ids = cut_lineage(training.outdated_deliveries(spark.read.parquet(path), table.index(), base, blocks["swipes"][0]))
+    changed = base.join(ids, training.ODID, "left_semi").select(*base.columns)
+    return _merged(spark, FULL, table.replace(ids, training.enrich(changed, training.side_blocks(src, changed)), path))
 
 
-def merge_history_table(spark: SparkSession, full_table, history_table) -> DataFrame:
-    """Brings a stored history table up to date with the stored uncapped feature table."""
-    from cartsentry.session import cut_lineage
+def merge_history_table(spark: SparkSession, full_table: BucketedTable, history_table: BucketedTable) -> DataFrame:
+    """Brings a stored history table up to date with the stored uncapped feature table.
 
+    Only changed deliveries, and those of the same shopper up to 18 months later, are computed anew.
+    """
     full = full_table.read()
     if full is None:  # no feature rows are left, so no history row may stay
-        stored = history_table.read()
-        rows = 0 if stored is None else history_table.sync(stored.limit(0))
-    else:
-        rows = history_table.sync(history.shopper_history_table(cut_lineage(full)))
-    return spark.createDataFrame([(HISTORY, rows)], "table_name string, row_count bigint")
+        history_table.clear()
+        return _merged(spark, HISTORY, 0)
+    path = history_table.stage_index(history.history_index(full))
+    ids = cut_lineage(history.outdated_deliveries(spark.read.parquet(path), history_table.index()))
+    return _merged(spark, HISTORY, history_table.replace(ids, history.shopper_history_table(full, only=ids), path))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartsentry.functions import fingerprint
 from cartsentry.plans.config import FeatureConfig
 from cartsentry.plans.deliveries import delivery_feature_columns, labelled_deliveries, recent_whitelabel_deliveries
 from cartsentry.plans.labels import sampled_fraud_labels
 from cartsentry.plans.side_tables import (anomaly_signal_features, batch_features, driver_attributes,
                                           order_item_totals, swipe_features, wage_features)
+from cartsentry.session import cut_lineage
 from cartsentry.sources import Sources
 
 BATCH_FEATURES = [
@@ -53,46 +57,91 @@ def _left_join_non_null(base: DataFrame, side: DataFrame, base_key: str, side_ke
     return joined.drop("_jk", "_js", "_js2")
 
 
-def enrich(base: DataFrame, src: Sources) -> DataFrame:
-    """Left-joins the side feature blocks to per-delivery rows and keeps distinct rows.
+ODID = "order_delivery_id"
+
+
+def side_blocks(src: Sources, base: DataFrame | None = None) -> dict[str, tuple[DataFrame, str]]:
+    """The side feature blocks by name, each with distinct rows, and the column that joins them.
+
+    With ``base`` (stored delivery rows), side rows of other deliveries and batches are dropped before
+    anything is aggregated. Spark broadcasts the ids if they are few, so that only rows of use are shuffled.
+    """
+    def near(side: DataFrame, key: str, of: str = ODID) -> DataFrame:
+        if base is None:
+            return side
+        keys = base.where(F.col(of).isNotNull()).select(F.col(of).alias("_key")).distinct()
+        return side.join(keys, F.col(key) == F.col("_key"), "left_semi")
+
+    anomaly = anomaly_signal_features(near(src.anomaly_features, ODID).repartition(ODID))
+    swipes = swipe_features(near(src.pos_swipes, ODID).repartition(ODID))
+    batch = batch_features(near(src.batches, "batch_id", "batch_id").repartition("batch_id"),
+                           near(src.picking_sets, "id", "batch_id"), near(src.deliveries, "batch_id", "batch_id"))
+    return {
+        "wages": (wage_features(near(src.wages, ODID)), ODID),
+        "items": (order_item_totals(near(src.order_items, ODID)), ODID),
+        "anomaly": (anomaly.select(ODID, *ANOMALY_FEATURES).distinct(), ODID),
+        "swipes": (swipes.select(ODID, *SWIPE_FEATURES).distinct(), ODID),
+        "batch": (batch.select("batch_id", *BATCH_FEATURES), "batch_id"),
+        "drivers": (driver_attributes(src.drivers), "id"),
+    }
+
+
+def enrich(base: DataFrame, blocks: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Left-joins the side feature blocks to distinct per-delivery rows.
 
     The four blocks keyed by delivery id are joined first: each is hash-partitioned on the
     delivery id before its own de-duplication, so de-duplication and join share one shuffle, and
-    a base that is already partitioned by delivery id (as the labelled rows are) is not
-    shuffled again. The batch block and the driver block follow, each partitioned on its own key;
-    rows with a NULL batch or shopper are spread out instead of meeting in one task.
+    a base that is already partitioned by delivery id is not shuffled again. The batch block and the
+    driver block follow, each partitioned on its own key; rows with a NULL batch or shopper are spread
+    out instead of meeting in one task. All sides are distinct and the result has all their columns, so it is
+    distinct without comparing whole rows.
     """
-    odid = "order_delivery_id"
-    wages = wage_features(src.wages).withColumnRenamed(odid, "_w_id")
-    items = order_item_totals(src.order_items).withColumnRenamed(odid, "_i_id")
-    anomaly = (anomaly_signal_features(src.anomaly_features.repartition(odid)).drop("shopper_id")
-               .withColumnRenamed(odid, "_a_id"))
-    swipes = swipe_features(src.pos_swipes.repartition(odid)).drop("batch_id").withColumnRenamed(odid, "_s_id")
-    batch = (batch_features(src.batches.repartition("batch_id"), src.picking_sets, src.deliveries)
-             .withColumnRenamed("batch_id", "_b_batch"))
-    drivers = driver_attributes(src.drivers).withColumnRenamed("id", "_d_id")
-
-    key = F.col(odid)
-    out = (base.join(wages, key == F.col("_w_id"), "left")
-           .join(items, key == F.col("_i_id"), "left")
-           .join(anomaly, key == F.col("_a_id"), "left")
-           .join(swipes, key == F.col("_s_id"), "left"))
-    out = _left_join_non_null(out, batch, "batch_id", "_b_batch")
-    out = _left_join_non_null(out, drivers, "shopper_id", "_d_id")
+    out = base
+    for name in ("wages", "items", "anomaly", "swipes"):
+        out = out.join(blocks[name][0].withColumnRenamed(ODID, "_id"), F.col(ODID) == F.col("_id"), "left").drop("_id")
+    out = _left_join_non_null(out, blocks["batch"][0].withColumnRenamed("batch_id", "_b_batch"), "batch_id", "_b_batch")
+    out = _left_join_non_null(out, blocks["drivers"][0].withColumnRenamed("id", "_d_id"), "shopper_id", "_d_id")
     return out.select(*base.columns, *BATCH_FEATURES, *ANOMALY_FEATURES, "total_price", *WAGE_FEATURES,
-                      *SWIPE_FEATURES, *DRIVER_FEATURES).distinct()
+                      *SWIPE_FEATURES, *DRIVER_FEATURES)
 
 
-def build_feature_table(src: Sources, cfg: FeatureConfig) -> DataFrame:
-    """The 79-column labelled feature table.
+def feature_index(base: DataFrame, blocks: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per block and key, a fingerprint of the rows that a stored feature table was built from."""
+    parts = [rows.groupBy(F.lit(name).alias("block"), F.col(key).alias("key")).agg(fingerprint(rows.columns).alias("fingerprint"))
+             for name, (rows, key) in {"deliveries": (base, ODID), **blocks}.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def outdated_deliveries(index: DataFrame, before: DataFrame | None, base: DataFrame, swipes: DataFrame) -> DataFrame:
+    """Ids of the deliveries whose feature rows differ from those built when the index was ``before``.
+
+    Changed batches and shoppers lead to their deliveries through ``base`` and ``swipes``.
+    """
+    if before is None:
+        return base.select(ODID).distinct()
+    state = index.withColumn("_w", F.lit(1)).unionByName(before.withColumn("_w", F.lit(-1)))
+    changed = cut_lineage(state.groupBy("block", "key", "fingerprint").agg(F.sum("_w").alias("_w"))
+                          .where("_w != 0").select("block", "key").distinct())
+    batches, shoppers = [changed.where(F.col("block") == b).select("key") for b in ("batch", "drivers")]
+    own = changed.where(~F.col("block").isin("batch", "drivers")).select(F.col("key").alias(ODID))
+    return (own.unionByName(base.join(batches, F.col("batch_id") == F.col("key"), "left_semi").select(ODID))
+            .unionByName(swipes.join(shoppers, F.col("shopper_id") == F.col("key"), "left_semi").select(ODID)).distinct())
+
+
+def labelled_base(src: Sources, cfg: FeatureConfig) -> DataFrame:
+    """Labelled deliveries without side features, stored because the side tables are reduced to them.
 
     Labels are sampled first (every fraud label, at most ``cfg.negative_cap`` non-fraud label
-    rows, or all of them when the cap is None); the recency, tenant and vector filters apply
-    after the sample, then the side blocks are attached.
+    rows, or all of them when the cap is None); the recency, tenant and vector filters apply after the sample.
     """
     labels = sampled_fraud_labels(src.fraud_labels, cfg.negative_cap, cfg.seed, cfg.data_source)
-    base = labelled_deliveries(src.deliveries, labels, cfg.as_of, cfg.months, cfg.whitelabel_id)
-    return enrich(base, src)
+    return cut_lineage(labelled_deliveries(src.deliveries, labels, cfg.as_of, cfg.months, cfg.whitelabel_id))
+
+
+def build_feature_table(src: Sources, cfg: FeatureConfig) -> DataFrame:
+    """The 79-column labelled feature table."""
+    base = labelled_base(src, cfg)
+    return enrich(base, side_blocks(src, base))
 
 
 def fraud_training_table_full(src: Sources, cfg: FeatureConfig) -> DataFrame:
@@ -106,5 +155,5 @@ def fraud_training_table(src: Sources, cfg: FeatureConfig) -> DataFrame:
 def delivery_scoring_features(src: Sources, cfg: FeatureConfig) -> DataFrame:
     """The 77 non-label features for every recent tenant delivery, labelled or not."""
     recent = recent_whitelabel_deliveries(src.deliveries, cfg.as_of, cfg.months, cfg.whitelabel_id)
-    base = recent.select(*delivery_feature_columns())
-    return enrich(base, src)
+    # Nearly every side row belongs to one of these deliveries, so the side tables are not reduced first.
+    return enrich(recent.select(*delivery_feature_columns()).repartition(ODID).distinct(), side_blocks(src))

@@ -63,19 +63,17 @@ class TableStore:
         return None if rec is None else self.spark.read.parquet(rec.path)
 
 
-BUCKET_COMMIT_SCHEMA = ("version string, bucket int, path string, row_count bigint, "
-                        "fingerprint decimal(38,0), committed_at bigint")
+BUCKET_COMMIT_SCHEMA = "version string, bucket int, path string, row_count bigint, committed_at bigint"
+_INDEX = -1
 
 
 class BucketedTable:
-    """A table kept as hash buckets of a key, each replaced only when its content changes.
-
-    Rows live in ``{root}/data/v={version}/_bucket={b}`` folders. A commit log names, per bucket,
-    the folder that holds its current rows, the row count and a content fingerprint (the sum of
-    64-bit row hashes, which does not depend on row order). :meth:`sync` makes the table equal to
-    a given DataFrame: it fingerprints the new rows per bucket, compares with the log, writes
-    only the buckets that differ in one job and appends their commit records in one file, so a
-    stopped sync leaves the previous table intact and a rerun completes it.
+    """A table kept as hash buckets of a key, in which the rows of given keys can be replaced.
+
+    Rows live in ``{root}/data/v={version}/_bucket={b}`` folders. Beside them lies an index that says
+    what the rows were built from. One appended commit record per changed bucket and one for the index name the
+    folders that are current; all of them are in one file, so that a stopped run leaves the previous table and
+    index intact and a rerun starts from both.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 256):
@@ -88,51 +86,65 @@ class BucketedTable:
     def commit_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _log(self) -> DataFrame | None:
+    def _latest(self) -> dict[int, tuple[str | None, int]]:
         try:
-            return self.spark.read.schema(BUCKET_COMMIT_SCHEMA).json(self.commit_path)
+            log = self.spark.read.schema(BUCKET_COMMIT_SCHEMA).json(self.commit_path)
         except AnalysisException:
-            return None
-
-    def current(self) -> dict[int, tuple]:
-        """Latest commit per bucket: {bucket: (path, row_count, fingerprint)}; at most ``buckets`` rows."""
-        log = self._log()
-        if log is None:
             return {}
-        from pyspark.sql import Window
+        last = log.groupBy("bucket").agg(F.max_by(F.struct("path", "row_count"), F.struct("committed_at", "version")).alias("r"))
+        return {r.bucket: (r.r.path, r.r.row_count) for r in last.collect()}
 
-        w = Window.partitionBy("bucket").orderBy(F.col("committed_at").desc(), F.col("version").desc())
-        latest = log.withColumn("_n", F.row_number().over(w)).where("_n = 1").collect()
-        return {r.bucket: (r.path, r.row_count, r.fingerprint) for r in latest}
+    def current(self) -> dict[int, tuple[str | None, int]]:
+        """The folder and row count of each bucket; at most ``buckets`` entries."""
+        return {b: r for b, r in self._latest().items() if b != _INDEX}
 
     def read(self) -> DataFrame | None:
-        paths = [p for p, n, _ in self.current().values() if p and n]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        paths = [path for path, n in self.current().values() if n]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def row_count(self) -> int:
-        return sum(n for _, n, _ in self.current().values())
-
-    def sync(self, df: DataFrame) -> int:
-        """Makes the table hold exactly the rows of ``df``; returns its row count."""
-        tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
-        # The hash of values skips NULLs, so which columns are NULL is hashed as well.
-        row_hash = F.xxhash64(*[F.col(c).isNull() for c in df.columns], *[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-        new_fp = {r._bucket: (r.n, r.fp) for r in
-                  tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("fp")).collect()}
-        old = {b: (n, fp) for b, (_, n, fp) in self.current().items() if n}
-        changed = sorted(b for b in set(new_fp) | set(old) if new_fp.get(b) != old.get(b))
-        if changed:
-            version = f"{time.time_ns()}"
-            data = f"{self.root}/data/v={version}"
-            rewrite = [b for b in changed if b in new_fp]
-            if rewrite:
-                (tagged.where(F.col("_bucket").isin(rewrite))
-                 .write.mode("overwrite").partitionBy("_bucket").parquet(data))
-            now = time.time_ns() // 1000
-            records = [(version, b, f"{data}/_bucket={b}" if b in new_fp else None,
-                        new_fp.get(b, (0, None))[0], new_fp.get(b, (0, None))[1], now) for b in changed]
+        return sum(n for _, n in self.current().values())
+
+    def index(self) -> DataFrame | None:
+        """The index that belongs to the current rows."""
+        path, _ = self._latest().get(_INDEX, (None, 0))
+        return self.spark.read.parquet(path) if path else None
+
+    def stage_index(self, index: DataFrame) -> str:
+        """Stores an index; it takes effect when :meth:`replace` names its path."""
+        path = f"{self.root}/index/{uuid.uuid4().hex}"
+        index.write.parquet(path)
+        return path
+
+    def replace(self, keys: DataFrame, rows: DataFrame, index_path: str) -> int:
+        """Puts ``rows`` in place of all rows with the given distinct keys; returns the table's row count.
+
+        ``rows`` are computed once. Only buckets that hold one of the keys are written.
+        """
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        touched = [r[0] for r in keys.select(bucket).distinct().collect()]
+        version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        data = f"{self.root}/data/v={version}"
+        counts = {}
+        if touched:
+            stored = [path for b, (path, n) in self.current().items() if n and b in touched]
+            if stored:
+                rows = rows.unionByName(self.spark.read.parquet(*stored).join(keys, self.key, "left_anti"))
+            tagged = rows.withColumn("_bucket", bucket)
+            # One file per bucket, or several for a large one.
+            tagged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(data)
+            counts = dict(self.spark.read.schema(tagged.schema).parquet(data).groupBy("_bucket").count().collect())
+        self._commit(version, {b: (f"{data}/_bucket={b}" if b in counts else None, counts.get(b, 0)) for b in touched}
+                     | {_INDEX: (index_path, 0)})
+        return self.row_count()
+
+    def clear(self) -> None:
+        """Leaves no rows and no index."""
+        self._commit(f"{time.time_ns()}", {b: (None, 0) for b in self._latest()})
+
+    def _commit(self, version: str, buckets: dict[int, tuple[str | None, int]]) -> None:
+        now = time.time_ns() // 1000
+        records = [(version, b, path, n, now) for b, (path, n) in buckets.items()]
+        if records:
             (self.spark.createDataFrame(records, BUCKET_COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").json(self.commit_path))
-        return sum(n for n, _ in new_fp.values())
