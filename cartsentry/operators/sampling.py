@@ -70,18 +70,32 @@ def random_rank(df: DataFrame, by: Sequence[str], seed: int, order_cols: Sequenc
     return ranked.select(*cols, rank_col)
 
 
+#: Up to this many drawn rows, their hashes are sent to every task.
+BROADCAST_ROWS = 1_000_000
+
+
 def capped_sample(df: DataFrame, class_col: str, caps: dict, seed: int,
                   order_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keeps classes not in ``caps`` whole and exactly ``min(n, cap)`` random rows of each capped
-    class, without replacement. The unit is the row: exact repeats are separate candidates."""
+    class, without replacement. The unit is the row: exact repeats are separate candidates.
+
+    The draw is made on 64-bit hashes of the rows, of which only the lowest are ranked. The drawn hashes, at
+    most as many as the caps, then filter the rows where they are read: whole rows are shuffled only
+    if they were drawn. Rows that share a hash are told apart at the end, so sizes are exact.
+    """
     keys = list(caps)
     cls = F.col(class_col)
-    cap_expr = None
-    for k, v in caps.items():
-        cap_expr = (F.when(cls == F.lit(k), F.lit(int(v))) if cap_expr is None
-                    else cap_expr.when(cls == F.lit(k), F.lit(int(v))))
-    capped = df.where(cls.isin(keys))
+    cap_of = F.coalesce(*[F.when(cls == F.lit(k), F.lit(int(v))) for k, v in caps.items()])
+    capped = df.where(cls.isin(keys)).withColumn("_hash", seeded_hash(seed, *order_cols))
     rest = df.where(~cls.isin(keys) | cls.isNull())
-    ranked = random_rank(capped, [class_col], seed, order_cols, "_rank", buckets, max_rank=cap_expr)
-    kept = ranked.where(F.col("_rank") <= cap_expr).drop("_rank")
+    drawn = random_rank(capped.select(class_col, "_hash"), [class_col], seed, ["_hash"], "_rank", buckets, max_rank=cap_of)
+    drawn = drawn.groupBy(class_col, "_hash").agg(F.count("*").alias("_drawn"))
+    if sum(caps.values()) <= BROADCAST_ROWS:
+        drawn = F.broadcast(drawn)
+    rows = capped.join(drawn, [class_col, "_hash"]).groupBy(*df.columns, "_hash", "_drawn").agg(F.count("*").alias("_copies"))
+    before = (Window.partitionBy(class_col, "_hash").orderBy(*order_cols, "_copies")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    left = F.col("_drawn") - F.coalesce(F.sum("_copies").over(before), F.lit(0))
+    kept = (rows.withColumn("_take", F.least("_copies", left)).where("_take > 0")
+            .select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_take")).alias("_copy")).drop("_copy"))
     return rest.unionByName(kept)
