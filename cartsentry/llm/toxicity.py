@@ -1,9 +1,9 @@
 """A toxicity classifier that does not take a neutral mention of a group of people for an insult.
 
-Features are whole words, lower-cased and without punctuation at their ends, as 64-bit hashes. Words
-that toxic texts use clearly more often than others do, and more often than chance allows, are found
-over all labelled training rows; every such word takes part, however rare it is. A logistic model is
-fitted to at most ``SAMPLE`` of those rows. For every sampled text that names a group of people, a
+The model is fitted to at most ``SAMPLE`` labelled rows, drawn from the labels alone, so that texts never
+have to be shuffled to meet their labels. Features are whole words, lower-cased and without punctuation at
+their ends, as 64-bit hashes. Every word that toxic texts use clearly more often than others do, and more
+often than chance allows, takes part, however rare it is. For every sampled text that names a group of people, a
 counterfactual copy names another group in its place, and the fit penalises any difference between
 the two scores. The group names take part in the model so that this penalty binds them.
 
@@ -168,12 +168,21 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float],
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(scored, f"id {id_type}, score double").withColumnRenamed("id", id_col)
 
 
+def draw_labels(labels: DataFrame, id_col: str = "doc_id", sample: int = SAMPLE) -> DataFrame:
+    """``id`` and ``toxic`` of at most ``sample`` labelled rows, half of them with each label if there are enough."""
+    known = labels.select(F.col(id_col).alias("id"), "toxic").where("id IS NOT NULL")
+    order = F.xxhash64("id")
+    return known.where("toxic = 1").orderBy(order).limit(sample // 2).unionByName(
+        known.where("toxic = 0").orderBy(order).limit(sample // 2))
+
+
 def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of all documents. A third of them, chosen by a checksum of the id, never teaches the model."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    teaching = docs.where(~held_out).join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
+    # At most SAMPLE short rows.
+    drawn = F.broadcast(draw_labels(spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)))
+    teaching = docs.join(drawn, F.col("doc_id") == F.col("id")).select("id", "text", "toxic")
     scores = score_toxicity(docs, fit(teaching))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

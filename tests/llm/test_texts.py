@@ -10,7 +10,7 @@ from cartsentry.llm.lm_scoring import marginals, with_endings
 from cartsentry.llm.near_duplicates import keep_one_of_each, near_duplicates
 from cartsentry.llm.quality import POLICIES, ablation, keep_good, quality_ledger
 from cartsentry.llm.secrets import find_secrets, redact_secrets, token_checksum
-from cartsentry.llm.toxicity import fit, score_toxicity
+from cartsentry.llm.toxicity import draw_labels, fit, score_toxicity
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
 
@@ -143,6 +143,14 @@ def test_toxicity_learns_insults_and_ignores_group_names(spark):
     assert all(r["score"] < 1e-9 for r in score_toxicity(docs, unlabelled).collect())
 
 
+def test_label_sample_is_bounded_and_balanced(spark):
+    labels = spark.range(1000).selectExpr("id AS doc_id", "CAST(id % 10 = 0 AS INT) AS toxic", "'x' AS id").unionByName(
+        spark.createDataFrame([(None, 1, "x"), (5000, None, "x")], "doc_id long, toxic int, id string"))
+    assert dict(draw_labels(labels, sample=60).groupBy("toxic").count().collect()) == {0: 30, 1: 30}
+    assert dict(draw_labels(labels, sample=400).groupBy("toxic").count().collect()) == {0: 200, 1: 100}
+    assert draw_labels(labels.limit(0)).collect() == []
+
+
 def test_toxicity_tells_words_with_equal_beginnings_apart(spark):
     # Made-up labelled sentences; "blorkish" stands for an insult, "blorkwood" for a harmless word.
     rows = [(i, f"{prose(20, i % 13 + 1)} {'blorkish' if i % 4 == 0 else 'pleasant'}", int(i % 4 == 0)) for i in range(400)]
