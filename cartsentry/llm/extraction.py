@@ -212,12 +212,14 @@ def _names_aside(name: str) -> bool:
     return not _ASIDE_NAMES.isdisjoint(words) and words <= _ASIDE_NAMES | _PLAIN_NAMES
 
 
-def _aside(element: Element, inside_main: bool, holds_main: bool, chars: int, linked: int) -> bool:
+def _aside(element: Element, inside_main: bool, holds_main: bool, chars: int, linked: int, most: bool) -> bool:
     """Whether an element is no content. Names don't tell that of a whole page or of what has an article in it.
 
-    ``chars`` and ``linked`` count all text in the element.
+    ``chars`` and ``linked`` count all text in the element; ``most`` says that it holds most text of the page.
     """
     tag, *names = element.label.split(" ")
+    if tag == "form" and (holds_main or most):  # some sites wrap the whole page in one
+        return False
     if tag in _ASIDE or (tag == "header" and not inside_main):
         return True
     if tag not in ("html", "body") and any(map(_names_aside, names)) and not holds_main:
@@ -232,12 +234,33 @@ def mark_content(wrapper: Element) -> None:
         below = [totals[id(p)] for p in element.parts]
         totals[id(element)] = (element.tag in _MAIN or any(m for m, _, _ in below),
                                element.chars + sum(c for _, c, _ in below), element.linked + sum(n for _, _, n in below))
+    _, all_chars, all_linked = totals[id(wrapper)]
     ahead = [(wrapper, False)]
     while ahead:
         element, inside_main = ahead.pop()
         inside_main |= element.tag in _MAIN
         element.content = True
-        ahead.extend((p, inside_main) for p in element.parts if not _aside(p, inside_main, *totals[id(p)]))
+        for part in element.parts:
+            holds_main, chars, linked = totals[id(part)]
+            if not _aside(part, inside_main, holds_main, chars, linked, 2 * (chars - linked) > all_chars - all_linked):
+                ahead.append((part, inside_main))
+
+
+def match_parts(element: Element, model: Element) -> Iterator[tuple[Element, Element]]:
+    """Each part of a page's element with the part of the wrapper that it was merged into.
+
+    Parts follow the wrapper's order, as when it was learned: equal labels in different places differ.
+    """
+    at, last = 0, None
+    for part in element.parts:
+        if last is None or not (last.repeated and last.label == part.label):
+            found = next((k for k in range(at, len(model.parts)) if model.parts[k].label == part.label), None)
+            if found is None:  # it came back after something else
+                last = next((m for m in model.parts if m.label == part.label), None)
+            else:
+                at, last = found + 1, model.parts[found]
+        if last is not None:
+            yield part, last
 
 
 def page_text(page: str | None, wrapper: Element) -> str:
@@ -251,9 +274,7 @@ def page_text(page: str | None, wrapper: Element) -> str:
         kept.add(id(element))
         if inside:
             main.add(id(element))
-        by_label = {m.label: m for m in model.parts}
-        ahead.extend((part, by_label[part.label], inside) for part in element.parts
-                     if part.label in by_label and by_label[part.label].content)
+        ahead.extend((part, of, inside) for part, of in match_parts(element, model) if of.content)
     return " ".join(text for element, text in blocks if id(element) in (main or kept))
 
 

@@ -69,6 +69,26 @@ def test_scores_of_odd_texts(spark):
     assert got[6]["score"] < got[1]["score"]
 
 
+# Made-up pages, each layout on a host of its own.
+LAYOUTS = {
+    "equal siblings": ("<div>The article, part {0}.</div><p>Middle {0}</p><div><a href=x>Menu</a> <a href=y>Links</a></div>",
+                       "The article, part {0}. Middle {0}"),
+    "table": ("<article><table><tr><td>one {0}<td>two</tr><tr><td>three<td>four</tr></table></article>", "one {0} two three four"),
+    "nested list": ("<article><ul><li>a<ul><li>b {0}<li>c</ul></li><li>d</ul></article>", "a b {0} c d"),
+    "page in a form": ("<form><div><h1>Title</h1><p>Text {0} of a page in a form.</p></div></form>", "Title Text {0} of a page in a form."),
+    "article in a form": ("<form><article><p>Text {0}</p></article><nav>Menu</nav></form>", "Text {0}"),
+}
+
+
+def test_no_layout_loses_article_text(spark):
+    # One page with each layout alone on its host, and five together on another.
+    rows = [(f"{name} {n} {i}", f"http://h{k}-{n}.example/{i}", layout.format(i), text.format(i))
+            for k, (name, (layout, text)) in enumerate(LAYOUTS.items()) for n in (1, 5) for i in range(n)]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string, text string")
+    got = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
+    assert got == {name: text for name, _, _, text in rows}
+
+
 def test_wrappers_find_the_article(spark):
     # Made-up pages of one site, with broken markup.
     page = ("<html><head><title>t</title><script>var a='</p><p>no';</script></head><body><nav><ul><li><a href=/>{0}</a><li>"
