@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartsentry.plans import history as hist
 from cartsentry.plans import labels as lab
 from cartsentry.plans import orders as ords
-from cartsentry.plans import models, quality, reports, side_tables, training
+from cartsentry.plans import models, quality, reports, side_tables, signals, training
 from cartsentry.plans import deliveries as dlv
 from cartsentry.plans.config import FeatureConfig
 from cartsentry.session import cut_lineage
@@ -256,6 +256,21 @@ def swipe_shopper_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return reports.swipe_shopper_mismatch(src.anomaly_features, src.pos_swipes)
 
 
+def fraud_rate_projection(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    src = Sources(spark, root)
+    return signals.fraud_rate_projection(src.deliveries, src.fraud_labels, resolve_as_of(as_of))
+
+
+def false_out_of_stock_claims(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    src = Sources(spark, root)
+    return signals.false_out_of_stock_claims(src.order_items, src.deliveries, src.picking_sets, src.pos_swipes, hours)
+
+
+def shopper_concurrent_batches(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return signals.shopper_concurrent_batches(src.pos_swipes, src.picking_sets)
+
+
 def product_refund_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_refund_rates(Sources(spark, root).order_items)
 

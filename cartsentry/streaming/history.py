@@ -74,6 +74,9 @@ def start_history_counts(spark: SparkSession, source: str, schema, output: str,
         result = recompute_batch(spark, batch, log_path, batch_id)
         result.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
+    # A first, empty change gives the result its columns before any row has arrived.
+    (spark.createDataFrame([], schema).select(*GROUP, *[F.lit(0).cast("long").alias(c) for c in COUNT_COLUMNS])
+     .write.mode("ignore").parquet(f"{changes}/batch_id=-1"))
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 from cartsentry.plans.deliveries import (delivery_charge_features, delivery_item_features, delivery_time_features,
                                          delivery_tip_features, recent_whitelabel_deliveries)
 from cartsentry.plans.labels import fraud_label_classes
-from cartsentry.plans.side_tables import batch_features, wage_features
-from cartsentry.sources.schemas import SOURCE_SCHEMAS
+from cartsentry.plans.side_tables import anomaly_signal_features, batch_features, swipe_features, wage_features
+from rows import source
 
 T = dt.datetime
 
 
-def source(spark, table, rows):
-    cols = SOURCE_SCHEMAS[table]
-    full = [{c: r.get(c) for c, _ in cols} for r in rows]
-    schema = ", ".join(f"{c} {t}" for c, t in cols)
-    return spark.createDataFrame([tuple(r[c] for c, _ in cols) for r in full], schema)
-
-
 def test_charge_and_tip_ratios(spark):
     d = source(spark, "deliveries", [
         dict(order_delivery_id=1, initial_charge_amt=0.0, final_charge_amt=0.0, initial_tip_amt=0.0, tip_amt=0.0),
@@ -102,3 +95,22 @@ def test_wage_shares(spark):
     r = wage_features(w).first()
     assert abs(r.delivered_to_total_wages_ratio - 10 / 12) < 1e-12
     assert r.cancellation_to_completion_ratio is None and r.total_amt_deactivated_wages_total is None
+
+
+def test_swipe_ratios_and_gaps(spark):
+    first = T(2024, 1, 1, 23, 59, 59)
+    rows = [dict(order_delivery_id=1, shopper_id=7, batch_id=3, num_swipes=4, num_successful_swipes=3, num_declined_swipes=1,
+                 latest_swipe_amount=10.0, amt_successful_swipe_total=40.0, amt_declined_swipe_total=10.0,
+                 first_swipe_datetime_pt=first, latest_swipe_datetime_pt=T(2024, 1, 2, 0, 1)),
+            dict(order_delivery_id=2, num_swipes=0, num_successful_swipes=0, num_declined_swipes=0, amt_successful_swipe_total=0.0,
+                 amt_declined_swipe_total=5.0)]
+    got = sorted(tuple(r) for r in swipe_features(source(spark, "pos_swipes", rows + rows[:1])).collect())
+    assert got == [(1, 7, 3, 0.75, 0.25, -30.0, 0.25, 2), (2, None, None, None, None, None, None, None)]
+
+
+def test_anomaly_signals_in_minutes(spark):
+    rows = [dict(order_delivery_id=1, shopper_id=7, picking_time_per_item_seconds=90.0, delivery_time_seconds=1800.0, tip_delta=-1.0),
+            dict(order_delivery_id=1, shopper_id=None, found_item_ratio=0.5)]
+    got = {r.shopper_id: r for r in anomaly_signal_features(source(spark, "anomaly_features", rows + rows)).collect()}
+    assert len(got) == 2 and got[None].found_item_ratio == 0.5 and got[None].delivery_time_minutes is None
+    assert (got[7].picking_time_per_item_minutes, got[7].delivery_time_minutes, got[7].tip_delta) == (1.5, 30.0, -1.0)

@@ -51,3 +51,10 @@ def test_swipe_totals_match_batch_report(spark, data_dir, tmp_path):
     for c in ["successful_amount", "declined_amount"]:
         diff = F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))
         assert j.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) & ~(diff <= 1e-9)).count() == 0
+
+
+def test_history_counts_of_an_empty_stream(spark, tmp_path):
+    rows = "order_delivery_id bigint, shopper_id bigint, delivery_created_date_time_utc timestamp_ntz"
+    spark.createDataFrame([], rows).write.parquet(str(tmp_path / "in"))
+    counts = jobs.streaming_shopper_history_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert counts.collect() == [] and "num_orders_18_months" in counts.columns
