@@ -271,6 +271,10 @@ def shopper_concurrent_batches(spark: SparkSession, root: str) -> DataFrame:
     return signals.shopper_concurrent_batches(src.pos_swipes, src.picking_sets)
 
 
+def shopper_behaviour_change_points(spark: SparkSession, root: str, as_of=None, min_side: int = 10) -> DataFrame:
+    return signals.shopper_behaviour_change_points(cut_lineage(delivery_scoring_features(spark, root, as_of)), min_side)
+
+
 def product_refund_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_refund_rates(Sources(spark, root).order_items)
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsentry.functions import pacific_to_utc, wallclock_micros
+from cartsentry.operators.trailing import Horizon, trailing_aggregates
+from cartsentry.plans.config import HISTORY_MEASURES
 from cartsentry.plans.history import is_fraud_class
 from cartsentry.plans.labels import fraud_label_classes
 
@@ -110,3 +112,34 @@ def shopper_concurrent_batches(pos_swipes: DataFrame, picking_sets: DataFrame) -
     return runs.join(most, key).join(overlaps, key, "left").select(
         *key, "warehouse_location_id", begin, end, F.coalesce("n", zero).alias("concurrent_batches"),
         F.coalesce("elsewhere", zero).alias("other_store_batches"), "most_at_once")
+
+
+def shopper_behaviour_change_points(features: DataFrame, min_side: int = 10, measures=HISTORY_MEASURES) -> DataFrame:
+    """Per shopper and measure, the moment that splits the deliveries into the two most different halves.
+
+    ``explained_share`` is the part of the measure's variation that lies between the halves. Counts and sums before
+    each delivery of a shopper come from one unbounded trailing aggregate over all measures, which also splits
+    busy shoppers over tasks; every split is then judged on its own row.
+    """
+    values = {f"x{i}": F.when(F.abs(F.col(m).cast("double")) < float("inf"), F.col(m).cast("double")) for i, m in enumerate(measures)}
+    rows = features.where(F.col("shopper_id").isNotNull()).select("shopper_id", CREATED, *[v.alias(x) for x, v in values.items()])
+    totals = rows.groupBy("shopper_id").agg(*[F.struct(
+        F.count(x).alias("n"), F.sum(x).alias("sum"), (F.var_pop(x) * F.count(x)).alias("spread"),
+        (F.min(x) < F.max(x)).alias("varies")).alias(x) for x in values])
+    running = trailing_aggregates(rows, rows, "shopper_id", CREATED, [Horizon("so_far", unbounded=True), Horizon("now")],
+                                  counts=[(f"n_{x}", F.col(x).isNotNull()) for x in values],
+                                  sums=[(f"sum_{x}", F.col(x)) for x in values], gap_seconds=0)
+
+    def before(what: str) -> str:
+        return f"{what}_so_far - coalesce({what}_now, 0)"
+
+    splits = running.join(totals, "shopper_id").select("shopper_id", F.col(CREATED).alias("changed_at"), F.inline(F.array(*[
+        F.expr(f"struct('{m}' AS feature, {x}.n AS n, n_{x}_now > 0 AND {x}.varies AS possible, {before(f'n_{x}')} AS n1, "
+               f"{before(f'sum_{x}')} AS sum1, {x}.sum AS sum, {x}.spread AS spread)") for x, m in zip(values, measures)])))
+    halves = splits.where("possible").where((F.col("n1") >= min_side) & (F.col("n") - F.col("n1") >= min_side)).selectExpr(
+        "*", "sum1 / n1 AS mean_before", "(sum - sum1) / (n - n1) AS mean_after")
+    share = F.expr("n1 * (n - n1) / n * pow(mean_before - mean_after, 2) / spread").alias("explained_share")
+    # The highest share; of equal ones, the earliest.
+    best = F.max(F.struct(share, (-wallclock_micros("changed_at")).alias("early"), "changed_at", "mean_before", "mean_after"))
+    return halves.groupBy("shopper_id", "feature", "n").agg(best.alias("best")).select(
+        "shopper_id", "feature", "n", "best.changed_at", "best.mean_before", "best.mean_after", "best.explained_share")
