@@ -214,7 +214,11 @@ def fraud_risk_scoring_model(spark: SparkSession, root: str, as_of=None, output:
 
 def fraud_class_classifier(spark: SparkSession, root: str, as_of=None, output: str | None = None,
                            seed: int = 42) -> DataFrame:
-    return models.fraud_class_predictions(_full_table(spark, root, as_of), f"{output or _run_folder(spark, 'model')}/class", seed)
+    """Predicted classes of held-out deliveries; ``{output}/quality`` holds how many of each class were found."""
+    folder = output or _run_folder(spark, "model")
+    predictions = cut_lineage(models.fraud_class_predictions(_full_table(spark, root, as_of), f"{folder}/class", seed))
+    models.quality_by_class(predictions).write.parquet(f"{folder}/quality")
+    return predictions
 
 
 def unlabelled_delivery_scoring(spark: SparkSession, root: str, as_of=None, output: str | None = None,
