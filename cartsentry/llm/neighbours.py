@@ -5,7 +5,7 @@ arbitrary neighbours of its shard; in each round a node's neighbours, in both di
 with their vectors and introduced to one another, and each keeps the best it has met. A query walks the
 finished graph of every shard greedily: it expands the nearest nodes seen so far until the nearest
 ``BEAM`` are all expanded. The best nodes of all shards, scored again on the original vectors in double
-precision, are its result.
+precision, are its result. A task holds one shard and at most about ``BLOCK`` queries, however many there are.
 
 Results for unusual rows: vectors that are NULL, empty, zero, or hold a NULL or non-finite component take
 no part, nor do those whose length differs from the usual one; copies of a vector are told apart by id
@@ -30,6 +30,7 @@ ROUNDS = 5
 PARTNERS = 6
 SHARD = 8_000
 BEAM = 320
+BLOCK = 8_000
 QUERIES_AT_ONCE = 512
 _PAIR = np.dtype([("id", "<i8"), ("score", "<f4")])
 
@@ -104,9 +105,12 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
-    """The edges of the graph and at most ``DEGREE`` reverse ones per node, in a hashed order."""
+    """The edges of the graph and at most ``DEGREE`` reverse ones per node.
+
+    Which ones differs by node, as otherwise the same few nodes would be left out everywhere and never be found.
+    """
     edges = graph.mapInArrow(_unpack, "node long, other long")
-    back = W.partitionBy("other").orderBy(F.xxhash64("node"))
+    back = W.partitionBy("other").orderBy(F.xxhash64("node", "other"))
     reverse = edges.withColumn("turn", F.row_number().over(back)).where(F.col("turn") <= DEGREE)
     return edges.unionByName(reverse.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
 
@@ -116,8 +120,9 @@ def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     place = W.partitionBy("shard")
     seats = cut_lineage(nodes.select("node", "shard", (F.row_number().over(place.orderBy(F.xxhash64("node"))) - 1).alias("seat"),
                                      F.count("*").over(place).alias("size")))
-    # Arbitrary first neighbours: the nodes at growing distances along the hashed order.
-    step = F.explode(F.array(*[F.lit(1 + i * i * 7) for i in range(DEGREE)]))
+    # Arbitrary first neighbours: the nodes at growing distances along the hashed order. The distances 1 and 2 are
+    # among them, so that nodes meet all others whatever divides the size of the shard.
+    step = F.explode(F.array(*[F.lit(1 + i ** 3) for i in range(DEGREE)]))
     wanted = seats.select("node", "shard", "seat", "size", step.alias("step")).select(
         "node", "shard", ((F.col("seat") + F.col("step")) % F.col("size")).alias("seat"))
     edges = wanted.join(seats.select("shard", "seat", F.col("node").alias("other")), ["shard", "seat"]).where(
@@ -151,6 +156,7 @@ def greedy_search(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, b
     score = np.full((q, beam), -np.inf, dtype=np.float32)
     best[:, :len(start)], score[:, :len(start)] = start, queries @ vectors[start].T
     done = best == n
+    links = np.concatenate([np.where(links < 0, n, links), np.full((1, links.shape[1]), n)])
     while True:
         order = np.argsort(np.where(done, np.inf, -score), axis=1)[:, :wide]
         open_ = ~np.take_along_axis(done, order, axis=1)
@@ -159,8 +165,7 @@ def greedy_search(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, b
             break
         np.put_along_axis(done, order, True, axis=1)
         chosen = np.where(open_, np.take_along_axis(best, order, axis=1), n)[active]
-        near = np.concatenate([links, np.full((1, links.shape[1]), -1)])[chosen].reshape(len(active), -1)
-        near = np.sort(np.where(near < 0, n, near), axis=1)
+        near = np.sort(links[chosen].reshape(len(active), -1), axis=1)
         fresh = ~seen[active[:, None], near]
         fresh[:, 1:] &= near[:, 1:] != near[:, :-1]
         seen[active[:, None], near] = True
@@ -179,24 +184,23 @@ def greedy_search(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, b
 
 
 def _walk(k: int):
-    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                nodes, queries = batch.column(0)[row].values, batch.column(1)[row].values
-                ids, lists = nodes.field(0).to_numpy(), nodes.field(2)
-                order = np.argsort(ids)
-                offsets = lists.offsets.to_numpy()
-                sizes = np.diff(offsets)
-                links = np.full((len(ids), max(1, sizes.max(initial=0))), -1)
-                flat = lists.values.to_numpy()[offsets[0]:offsets[-1]]
-                links[np.repeat(np.arange(len(ids)), sizes), np.arange(len(flat)) - np.repeat(offsets[:-1] - offsets[0], sizes)] = \
-                    order[np.searchsorted(ids[order], flat)]
-                vectors, asked = _matrix(nodes.field(1)), _matrix(queries.field(1))
-                best, score = greedy_search(asked, vectors, links, max(BEAM, k))
-                best, found = best[:, :k], np.isfinite(score[:, :k])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(queries.field(0).to_numpy(), found.sum(axis=1))), pa.array(ids[best[found]])],
-                    names=["query_id", "node"])
+    """Finds the ``k`` nearest nodes of one shard for each query of one block."""
+    def walked(nodes: pa.Table, queries: pa.Table) -> pa.Table:
+        ids, lists = nodes["node"].to_numpy(), nodes["links"].combine_chunks()
+        names = queries["node"].to_numpy()
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        if len(ids) and len(names):
+            order = np.argsort(ids)
+            sizes = np.diff(lists.offsets.to_numpy())
+            links = np.full((len(ids), max(1, sizes.max())), -1)
+            links[np.repeat(np.arange(len(ids)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = \
+                order[np.searchsorted(ids[order], lists.flatten().to_numpy())]
+            vectors, asked = _matrix(nodes["vec"]), _matrix(queries["vec"])
+            for i in range(0, len(names), QUERIES_AT_ONCE):
+                best, score = (x[:, :k] for x in greedy_search(asked[i:i + QUERIES_AT_ONCE], vectors, links, max(BEAM, k)))
+                found = np.isfinite(score)
+                parts.append((np.repeat(names[i:i + QUERIES_AT_ONCE], found.sum(axis=1)), ids[best[found]], score[found]))
+        return pa.table(dict(zip(("query_id", "node", "near"), map(np.concatenate, zip(*parts)))))
     return walked
 
 
@@ -222,17 +226,20 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
     nodes = cut_lineage(groups.select("node", "vec").mapInArrow(_pack(np.float16), "node long, vec binary, unit binary")
                         .withColumn("shard", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(shards)).cast("int")))
     links = neighbour_graph(nodes).groupBy("node").agg(F.collect_list("other").alias("links"))
-    graph = nodes.join(links, "node", "left").groupBy("shard").agg(F.collect_list(
-        F.struct("node", "vec", F.coalesce("links", F.array().cast("array<bigint>")).alias("links"))).alias("nodes"))
+    graph = nodes.join(links, "node", "left").select("shard", "node", "vec", F.coalesce("links", F.array().cast("array<bigint>")).alias("links"))
 
     # Copies of a query's vector have the same answers, so each distinct vector asks once.
     asking = rows.where("asks").select("id", "vec").distinct().join(groups.select("vec", "node"), "vec")
     asked = cut_lineage(asking.select("id", "node"))
-    walkers = asked.select("node").distinct().join(nodes.select("node", "vec"), "node")
-    blocks = (walkers.groupBy(F.pmod(F.xxhash64("node"), F.lit(1 + count // QUERIES_AT_ONCE)).alias("block"))
-              .agg(F.collect_list(F.struct("node", "vec")).alias("queries"))
-              .select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-    found = graph.join(blocks, "shard").select("nodes", "queries").mapInArrow(_walk(k + 1), "query_id long, node long")
+    walkers = cut_lineage(asked.select("node").distinct().join(nodes.select("node", "vec"), "node"))
+    blocks = 1 + walkers.count() // BLOCK
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name) for n, name in ((blocks, "block"), (shards, "shard"))]
+    queries = walkers.select("node", "vec", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"), every[1])
+    found = (graph.select("*", every[0]).groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
+             .applyInArrow(_walk(k + 1), "query_id long, node long, near float"))
+    # Of the nodes found in all shards, only the nearest are scored exactly; twice as many as needed leave room for rounding.
+    nearest_first = W.partitionBy("query_id").orderBy(F.desc("near"), "node")
+    found = found.withColumn("turn", F.row_number().over(nearest_first)).where(F.col("turn") <= 2 * (k + 1)).select("query_id", "node")
     both = (found.unionByName(asked.select(F.col("node").alias("query_id"), "node")).distinct()
             .join(groups.select("node", F.col("vec").alias("b")), "node")
             .join(groups.select(F.col("node").alias("query_id"), F.col("vec").alias("a")), "query_id"))

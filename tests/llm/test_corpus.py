@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cartsentry.llm import neighbours
 from cartsentry.llm.extraction import extract_text
 from cartsentry.llm.lm_scoring import score_texts
 from cartsentry.llm.mixing import mix_sources, source_targets, training_order
-from cartsentry.llm.neighbours import nearest
+from cartsentry.llm.neighbours import nearest, neighbour_graph
 from cartsentry.llm.packing import best_bounds, pack_batches
 from cartsentry.llm.tool_calls import format_tool_calls
 
@@ -140,6 +141,28 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert got[120] == list(range(100, 110))
 
 
+def test_vectors_meet_across_a_shard_whose_size_is_divisible_by_seven(spark):
+    vectors = np.random.default_rng(5).normal(size=(1400, 48)).astype(np.float16)
+    nodes = spark.createDataFrame([(i, 0, v.tobytes()) for i, v in enumerate(vectors)], "node long, shard int, unit binary")
+    seats = {r["node"]: i for i, r in enumerate(nodes.select("node").orderBy(F.xxhash64("node")).collect())}
+    edges = neighbour_graph(nodes, rounds=1).collect()
+    apart = np.bincount([(seats[e["node"]] - seats[e["other"]]) % 7 for e in edges], minlength=7)
+    assert np.count_nonzero(apart) >= 5 and apart.max() < len(edges) / 2
+
+
+def test_a_search_task_holds_a_bounded_number_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 40)
+    vectors = np.random.default_rng(6).normal(size=(300, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(rows, lambda i: i >= 0, k=3)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found.collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :3]
+    assert len(got) == 900 and sum(got[i, j + 1] == best[i, j] for i in range(300) for j in range(3)) >= 0.9 * 900
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # A made-up conversation with tool calls.
     rows = [(1, 0, "user", "hi", None, None, None),
