@@ -185,12 +185,19 @@ def approx_feature_quantiles_by_class(table: DataFrame, measures=HISTORY_MEASURE
 
 def approx_distinct_shoppers_by_region_month(deliveries: DataFrame, pos_swipes: DataFrame,
                                              rsd: float = 0.01) -> DataFrame:
-    """Per region and month: exact distinct deliveries and an approximate distinct shopper count."""
+    """Per region and month: exact distinct deliveries and an approximate distinct shopper count.
+
+    The two are counted apart: in one aggregate, Spark would keep a sketch of shoppers for each delivery.
+    """
     paired = deliveries.select("order_delivery_id", "region_id", month_of(CREATED).alias("month")).join(
         pos_swipes.select("order_delivery_id", "shopper_id"), "order_delivery_id", "inner")
-    return paired.groupBy("region_id", "month").agg(
-        F.count_distinct("order_delivery_id").alias("deliveries"),
-        F.approx_count_distinct("shopper_id", rsd).alias("shoppers"))
+    none = F.lit(0).cast("long")
+    deliveries = paired.select("region_id", "month", "order_delivery_id").distinct().select(
+        "region_id", "month", F.lit(1).cast("long").alias("deliveries"), none.alias("shoppers"))
+    shoppers = paired.groupBy("region_id", "month").agg(F.approx_count_distinct("shopper_id", rsd).alias("shoppers")).select(
+        "region_id", "month", none.alias("deliveries"), "shoppers")
+    return deliveries.unionByName(shoppers).groupBy("region_id", "month").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("shoppers").alias("shoppers"))
 
 
 def approx_heavy_hitter_products(order_items: DataFrame, share: float = 0.01) -> DataFrame:

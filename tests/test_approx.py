@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartsentry import jobs
 from cartsentry.plans.config import HISTORY_MEASURES
+from cartsentry.plans.reports import approx_distinct_shoppers_by_region_month
 
 
 def test_quantile_ranks_within_one_percent(spark, data_dir):
@@ -41,6 +42,16 @@ def test_distinct_shoppers_within_five_percent(spark, data_dir):
         assert abs(r.shoppers - r.exact) <= 0.05 * r.exact
 
 
+def test_no_sketch_of_shoppers_is_kept_per_delivery(spark):
+    created = F.lit("2024-03-05").cast("timestamp_ntz").alias("delivery_created_date_time_utc")
+    deliveries = spark.range(40).select(F.col("id").alias("order_delivery_id"), F.expr("IF(id < 30, 1L, NULL)").alias("region_id"), created)
+    swipes = spark.range(80).selectExpr("id % 40 AS order_delivery_id", "id % 5 AS shopper_id")
+    got = approx_distinct_shoppers_by_region_month(deliveries, swipes)
+    assert {(r.region_id, r.deliveries, r.shoppers) for r in got.collect()} == {(1, 30, 5), (None, 10, 5)}
+    sketches = [x for x in got._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in x]
+    assert sketches and not any("order_delivery_id" in x.split("functions=")[0] for x in sketches)
+
+
 def test_heavy_hitters_are_complete(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     items = spark.read.parquet(f"{root}/order_items.parquet")
