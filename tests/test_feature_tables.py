@@ -148,3 +148,13 @@ def test_reports_over_the_full_table(src, table):
     assert tuple(means[dt.date(2024, 2, 1), "refunded_item_ratio"])[2:] == (0, None)
     drivers = {tuple(r) for r in reports.driver_attribute_fraud_rates(table).collect()}
     assert drivers == {(True, True, False, 4, 2, 0.5, 1), (None, None, None, 2, 0, 0.0, 1)}
+
+
+def test_tasks_that_join_side_rows_grow_with_the_deliveries(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    usual = training.fraud_training_table_full(Sources(spark, root), FeatureConfig(as_of=dt.date(2025, 1, 1)))
+    monkeypatch.setattr(training, "DELIVERIES_PER_TASK", 10)
+    spread = training.fraud_training_table_full(Sources(spark, root), FeatureConfig(as_of=dt.date(2025, 1, 1)))
+    tasks = spark.read.parquet(f"{root}/deliveries.parquet").count() // 10
+    assert f", {tasks}), REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, usual.collect()))
