@@ -1,7 +1,7 @@
 """Trailing shopper order counts kept current as feature-table rows stream in.
 
 Rows may arrive late and in any time order. Each micro-batch (foreachBatch, idempotent per
-batch id) appends its rows to an input log partitioned by a hash of the shopper, then reads only
+batch id) appends its rows' delivery, shopper and time to a log partitioned by a hash of the shopper, then reads only
 the buckets of its shoppers and recomputes only what the new rows can change:
 the groups of the same shoppers created from the earliest new row up to 18 calendar months
 (plus a day) after the latest one. The recomputation is the batch trailing operator over the
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartsentry.operators.trailing import HORIZONS, attach_trailing, trailing_aggregates
 from cartsentry.plans.history import GROUP, KEY, TS, order_count_spec
+from cartsentry.session import cut_lineage
 from cartsentry.streaming.common import latest_per_key, run_available
 
 COUNT_COLUMNS = [f"num_orders_{h.suffix}" for h in HORIZONS]
@@ -37,24 +38,25 @@ def recompute_batch(spark: SparkSession, new_rows: DataFrame, log_path: str, bat
     """Counts for every group the rows of ``new_rows`` can affect, from the logged input.
 
     The log is partitioned by a hash of the shopper, so only the buckets of the batch's
-    shoppers are read (at most 64 bucket values are collected to build the filter).
+    shoppers are read (at most 64 bucket values are collected to build the filter). The groups and their
+    history are stored, as the trailing operator reads both several times.
     """
     buckets = [r[0] for r in new_rows.select(shopper_bucket().alias("b")).distinct().collect()]
     wanted = F.col("shopper_bucket").isin([b for b in buckets if b is not None])
     if None in buckets:
         wanted = wanted | F.col("shopper_bucket").isNull()
     rows = (spark.read.parquet(log_path).where(wanted & (F.col("batch") <= batch_id))
-            .drop("batch", "shopper_bucket"))
+            .select(*GROUP))
     spans = (new_rows.where(F.col(KEY).isNotNull() & F.col(TS).isNotNull())
              .groupBy(KEY).agg(F.min(TS).alias("_first"), F.max(TS).alias("_last")))
     touched = new_rows.select("order_delivery_id").distinct().withColumn("_touched", F.lit(True))
     marked = rows.join(spans, KEY, "left").join(touched, "order_delivery_id", "left")
     # A row at c can only change groups created in (c, c + 18 months]; 5 days cover clamping.
     in_span = (F.col(TS) >= F.col("_first")) & (F.col(TS) <= _day_bound("_last", 18, 5))
-    groups = (marked.where(F.coalesce(in_span, F.lit(False)) | F.col("_touched").isNotNull())
-              .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_k")))
-    history = (marked.where(F.col("_first").isNotNull() & (F.col(TS) >= _day_bound("_first", -18, -5)))
-               .drop("_first", "_last", "_touched"))
+    groups = cut_lineage(marked.where(F.coalesce(in_span, F.lit(False)) | F.col("_touched").isNotNull())
+                         .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_k")))
+    history = cut_lineage(marked.where(F.col("_first").isNotNull() & (F.col(TS) >= _day_bound("_first", -18, -5)))
+                          .select(*GROUP))
     feats = trailing_aggregates(history, groups, KEY, TS, HORIZONS, counts=order_count_spec())
     out = attach_trailing(groups, feats, KEY, TS, COUNT_COLUMNS, multiplier=F.col("_k"))
     return out.select(*GROUP, *COUNT_COLUMNS)
@@ -66,8 +68,9 @@ def start_history_counts(spark: SparkSession, source: str, schema, output: str,
     changes = f"{output}/changes"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("order_delivery_id").isNotNull())
-        (batch.withColumn("shopper_bucket", shopper_bucket())
+        batch = batch.where(F.col("order_delivery_id").isNotNull()).select(*GROUP)
+        # One file per bucket, however many tasks read the batch.
+        (batch.withColumn("shopper_bucket", shopper_bucket()).repartition("shopper_bucket")
          .write.mode("overwrite").partitionBy("shopper_bucket").parquet(f"{log_path}/batch={batch_id}"))
         if batch.isEmpty():
             return

@@ -58,3 +58,14 @@ def test_history_counts_of_an_empty_stream(spark, tmp_path):
     spark.createDataFrame([], rows).write.parquet(str(tmp_path / "in"))
     counts = jobs.streaming_shopper_history_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert counts.collect() == [] and "num_orders_18_months" in counts.columns
+
+
+def test_history_log_keeps_only_what_counts_need(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id AS order_delivery_id", "7L AS shopper_id",
+                                     "timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(int(id)) AS delivery_created_date_time_utc",
+                                     "'wide' AS batch_type")
+    rows.repartition(3).write.parquet(str(tmp_path / "in"))
+    counts = jobs.streaming_shopper_history_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert {r["order_delivery_id"]: r["num_orders_28_days"] for r in counts.collect()} == {i: i for i in range(6)}
+    log = spark.read.parquet(str(tmp_path / "out" / "tables" / "input"))
+    assert "batch_type" not in log.columns and len(log.inputFiles()) == 1
