@@ -8,12 +8,12 @@ sets overlap by at least three quarters of their union; linked documents form co
    are sketched whole. For larger ones, the chance to lose a linked pair here is below 1e-11.
 2. The remaining sets are indexed by their rarest shingles, just enough of them that two linked sets
    must meet in a list.
-3. Each set is compared with a few leaders only: the sets that come first in most of its lists, under
-   a few orders. In a large group of near copies this already links the members, without a pair for
-   every two of them.
-4. Lists whose sets are all in one component by then are skipped. In the others, blocks of sets with
-   the same leader and component are compared by size and by what they share with their leaders; sets
-   are paired only where these known answers leave a link possible.
+3. Every list has a leader: the set whose shingles occur most often elsewhere, so that in a group of near
+   copies it is close to what all have in common. Each set is compared with the leaders of its lists, which
+   already links most near copies, without a pair for every two of them.
+4. What is left are sets that a leader is not linked to. Sets are described by how they differ from the leader:
+   its shingles they lack and those they have besides. A set can only link to such an outlier if they share
+   more than about half of the set's own differences, so only sets that share rare differences are compared.
 
 Shingles are 64-bit hashes. Results for unusual rows: a NULL text, or one without words, has an
 empty set and links with nothing; with fewer than five words, the whole sequence is the only shingle;
@@ -23,7 +23,7 @@ never read, whatever their names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,6 @@ SKETCH = 64
 #: Of a sketch, the share that must also occur elsewhere. Linked sets share three quarters of their
 #: union, so that a sketch of 64 falls below 24 with a chance under 1e-11.
 SKETCH_SHARE = 0.375
-LEADERS = 6
 
 
 def _shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -99,21 +98,31 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "shingles"])
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairwise(batches: Iterator[pa.RecordBatch], measure: Callable[[np.ndarray, np.ndarray], object],
+              kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = batch.column(2), batch.column(3)
-        shared = [len(np.intersect1d(left[i].values.to_numpy(), right[i].values.to_numpy(), assume_unique=True))
-                  for i in range(batch.num_rows)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64())],
-                                         names=["a", "b", "shared"])
+        found = [measure(left[i].values.to_numpy(), right[i].values.to_numpy()) for i in range(batch.num_rows)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], names=["a", "b", "found"])
+
+
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _pairwise(batches, lambda x, y: len(np.intersect1d(x, y, assume_unique=True)), pa.int64())
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) with the exact size of their sets' intersection."""
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _pairwise(batches, lambda x, y: np.setxor1d(x, y, assume_unique=True), pa.list_(pa.int64()))
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, differences: bool = False) -> DataFrame:
+    """The pairs (a, b) with the exact size of their sets' intersection, or the shingles only one of them has."""
     id_type = sets.schema["id"].dataType.simpleString()
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
-    return both.select("a", "b", "left", "right").mapInArrow(_overlaps, f"a {id_type}, b {id_type}, shared long")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+            .select("a", "b", "left", "right"))
+    if differences:
+        return both.mapInArrow(_differences, f"a {id_type}, b {id_type}, found array<long>")
+    return both.mapInArrow(_overlaps, f"a {id_type}, b {id_type}, found long").withColumnRenamed("found", "shared")
 
 
 def _similar(shared: Column, n: Column, m: Column) -> Column:
@@ -129,64 +138,66 @@ def _candidates(distinct: DataFrame) -> DataFrame:
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """The index lists: (shingle, id, n, common) for the rarest shingles of each set that occur elsewhere.
+    """The index lists: (shingle, id, n, weight) for the rarest shingles of each set that occur elsewhere.
 
-    ``common`` is how many shingles of the set do; no other set can share more.
+    ``weight`` tells how often the shingles of the set occur in others, on average.
     """
     postings = sets.select("id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     common = postings.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     own = W.partitionBy("id")
     # The shingles that occur nowhere else come first: nothing is rarer.
-    place = F.col("n") - F.col("common") + F.row_number().over(own.orderBy("df", "shingle"))
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("df", "shingle"))
     needed = F.ceil(F.lit(75) * F.col("n") / 100)
-    return (postings.join(common, "shingle").withColumn("common", F.count("*").over(own)).withColumn("place", place)
-            .where(F.col("place") <= F.col("n") - needed + 1).select("shingle", "id", "n", "common"))
+    return (postings.join(common, "shingle").withColumn("weight", F.sum("df").over(own) / F.col("n"))
+            .withColumn("place", place).where(F.col("place") <= F.col("n") - needed + 1)
+            .select("shingle", "id", "n", "weight"))
 
 
 def _leader_answers(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """What each indexed set shares with its leaders: (id, n, common, turn, leader, shared), a row per turn.
-
-    A set can be its own leader. Turn 0 takes the smallest id of a list, the others a hashed order.
+    """What each indexed set shares with the leaders of its lists: (id, leader, n, m, shared), m being the leader's size."""
+    first = lists.groupBy("shingle").agg(F.max_by(F.struct(F.col("id").alias("leader"), F.col("n").alias("m")),
+                                                  F.struct("weight", "id")).alias("first"))
+    met = cut_lineage(lists.join(first, "shingle").select("id", "n", "first.*").where("id != leader").distinct())
+    shared = _compare(met.select(F.col("id").alias("a"), F.col("leader").alias("b")), sets).toDF("id", "leader", "shared")
+    return met.join(shared, ["id", "leader"])
+
+
+def _open_pairs(answers: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs in different components that can link, given what they share with the leader of a common list.
+
+    Two linked sets meet in a list. Unless both are linked to its leader, one is an outlier there. Write ``lacks``
+    and ``adds`` for the numbers of shingles by which a set differs from the leader. From the sizes follows that a
+    set linked to an outlier shares more than (4 * lacks + 3 * adds) / 7 of its own differences with it, so they
+    meet in one of its rarest differences. An outlier that shares less than half of the union with the leader
+    has no partner among those linked to the leader, as Jaccard distances obey the triangle inequality.
     """
-    order = [F.min("id")] + [F.min_by("id", F.xxhash64("id", F.lit(turn))) for turn in range(1, LEADERS)]
-    first = lists.groupBy("shingle").agg(F.array(*order).alias("leaders"))
-    votes = (lists.join(first, "shingle").select("id", "n", "common", F.posexplode("leaders").alias("turn", "leader"))
-             .groupBy("id", "n", "common", "turn", "leader").count())
-    chosen = cut_lineage(votes.groupBy("id", "n", "common", "turn").agg(F.max(F.struct("count", "leader")).alias("top"))
-                         .select("id", "n", "common", "turn", "top.leader"))
-    compared = _compare(chosen.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-                        .distinct(), sets).toDF("id", "leader", "shared")
-    return chosen.join(compared, ["id", "leader"], "left").select(
-        "id", "n", "common", "turn", "leader", F.coalesce("shared", "n").alias("shared"))
-
-
-def _open_pairs(lists: DataFrame, answers: DataFrame) -> DataFrame:
-    """Pairs in a common list, in different components, that the known answers don't rule out."""
-    known = lists.select("shingle", "id").join(answers, "id")
-    mixed = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    known = cut_lineage(known.join(mixed.where("low != high").select("shingle"), "shingle")
-                        .withColumn("alone", F.greatest(F.col("common") - F.col("shared"), F.lit(0))))
-    block = ["shingle", "component", "leader"]
-    blocks = known.groupBy(*block).agg(F.min("n").alias("least"), F.max("n").alias("most"),
-                                       F.max("shared").alias("shared"), F.max("alone").alias("alone"))
+    mixed = (answers.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.first("leader_component").alias("own"))
+             .where("low != high or low != own").select("leader"))
+    known = answers.join(mixed, "leader").select(
+        "id", "leader", "component", "n", "m", (F.col("m") - F.col("shared")).alias("lacks"),
+        (F.col("n") - F.col("shared")).alias("adds"), (~_similar(F.col("shared"), F.col("n"), F.col("m"))).alias("outlier"),
+        (3 * F.col("shared") >= F.col("n") + F.col("m")).alias("near"))
+    differ = _compare(known.select(F.col("id").alias("a"), F.col("leader").alias("b")), sets, differences=True)
+    postings = cut_lineage(differ.select(F.col("a").alias("id"), F.col("b").alias("leader"), F.explode("found").alias("shingle")))
+    repeated = postings.groupBy("leader", "shingle").agg(F.count("*").alias("df")).where("df > 1")
+    own = W.partitionBy("leader", "id")
+    size = F.col("lacks") + F.col("adds")
+    place = size - F.col("common") + F.row_number().over(own.orderBy("df", "shingle"))
+    rare = F.col("place") <= size - F.floor((4 * F.col("lacks") + 3 * F.col("adds")) / 7)
+    lists = cut_lineage(postings.join(repeated, ["leader", "shingle"]).withColumn("common", F.count("*").over(own))
+                        .join(known, ["leader", "id"]).withColumn("place", place).withColumn("rare", rare)
+                        .where("rare or (outlier and near)").drop("place", "df"))
 
     def beside(df: DataFrame, name: str) -> DataFrame:
-        return df.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "shingle"])
-
-    # Two sets share at most what both share with their common leader, and besides it at most what
-    # either has in common with any set.
-    known_bound = F.least("a_shared", "b_shared") + F.least("a_alone", "b_alone")
-    apart = F.col("a_leader") != F.col("b_leader")
-    near = ((F.col("a_component") < F.col("b_component"))
-            & (100 * F.col("a_most") >= 75 * F.col("b_least")) & (100 * F.col("b_most") >= 75 * F.col("a_least"))
-            & (apart | _similar(known_bound, F.col("a_least"), F.col("b_least"))))
-    fewer = F.least("a_common", "b_common")
-    possible = _similar(F.when(apart, fewer).otherwise(F.least(known_bound, fewer)), F.col("a_n"), F.col("b_n"))
-    open_blocks = beside(blocks, "a").join(beside(blocks, "b"), "shingle").where(near).select(
-        "shingle", "a_component", "a_leader", "b_component", "b_leader")
-    return (open_blocks.join(beside(known, "a"), ["shingle", "a_component", "a_leader"])
-            .join(beside(known, "b"), ["shingle", "b_component", "b_leader"])
-            .where(possible)
+        return df.select("leader", "shingle", *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c not in ("leader", "shingle")])
+
+    # How many differences two sets must share to be linked follows from their sizes.
+    enough = (7 * F.least("a_common", "b_common")
+              >= 3 * (F.col("a_n") + F.col("b_n")) + 7 * (F.col("a_lacks") + F.col("b_lacks") - F.col("a_m")))
+    return (beside(lists.where("outlier"), "a").join(beside(lists.where("rare"), "b"), ["leader", "shingle"])
+            .where((F.col("a_component") != F.col("b_component")) & enough
+                   & (F.col("a_rare") & (F.col("a_id") < F.col("b_id")) | ~F.col("b_outlier")))
             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
 
 
@@ -204,15 +215,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _whole_sets, f"id {id_type}, shingles array<long>").groupBy("id").agg(F.first("shingles").alias("shingles")))
     lists = cut_lineage(_index(sets))
     answers = cut_lineage(_leader_answers(lists, sets))
-    main = answers.where("turn = 0").drop("turn")
-    size = main.select(F.col("id").alias("leader"), F.col("n").alias("m"))
-    links = (answers.where("id != leader").join(size, "leader").where(_similar(F.col("shared"), F.col("n"), F.col("m")))
-             .select(F.col("id").alias("src"), F.col("leader").alias("dst")))
-    links = cut_lineage(links)
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    placed = main.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    pairs = cut_lineage(_open_pairs(lists, placed))
-    sizes = main.select("id", "n")
+    links = cut_lineage(answers.where(_similar(F.col("shared"), F.col("n"), F.col("m")))
+                        .select(F.col("id").alias("src"), F.col("leader").alias("dst")))
+    groups = connected_components(links)
+    placed = (answers.join(groups.toDF("id", "component"), "id", "left")
+              .join(groups.toDF("leader", "leader_component"), "leader", "left")
+              .withColumn("component", F.coalesce("component", "id"))
+              .withColumn("leader_component", F.coalesce("leader_component", "leader")))
+    pairs = cut_lineage(_open_pairs(cut_lineage(placed), sets))
+    sizes = sets.select("id", F.size("shingles").cast("long").alias("n"))
     more = (_compare(pairs, sets).join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
             .where(_similar(F.col("shared"), F.col("n"), F.col("m"))).select(F.col("a").alias("src"), F.col("b").alias("dst")))
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")

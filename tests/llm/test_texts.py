@@ -1,11 +1,13 @@
 """Operators that read each text, against plain versions on rows built here."""
 
+import random
 import re
 from collections import Counter
 from math import exp, isclose, log
 
 import pytest
 
+from cartsentry.llm import near_duplicates as near_duplicates_module
 from cartsentry.llm.lm_scoring import marginals, with_endings
 from cartsentry.llm.near_duplicates import keep_one_of_each, near_duplicates
 from cartsentry.llm.quality import POLICIES, ablation, keep_good, quality_ledger
@@ -74,17 +76,8 @@ def test_quality_policies(odd_docs):
     assert set(report) == set(POLICIES["v1"]) and report["too_short"][0] == 6
 
 
-def test_near_duplicates_match_brute_force(spark):
-    base = [prose(n, s) for n, s in ((200, 3), (90, 7), (40, 9), (300, 13))]
-    texts = [None, "", "a b", "A  B", "a b c"]
-    for k, text in enumerate(base):
-        words = text.split()
-        for edits in range(0, 14):
-            copy = list(words)
-            for e in range(edits):
-                copy[(e * 37 + edits * 11) % len(copy)] = f"new{k}{edits}{e}"
-            texts.append(" ".join(copy))
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+def linked_by_brute_force(texts):
+    """The shingle set of each text, and the first text it is linked to."""
     sets = []
     for text in texts:
         w = (text or "").lower().split()
@@ -98,11 +91,52 @@ def test_near_duplicates_match_brute_force(spark):
                 if a and sets[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]) and root[i] != root[j]:
                     root[i] = root[j] = min(root[i], root[j])
                     changed = True
+    return sets, root
+
+
+def test_near_duplicates_match_brute_force(spark):
+    base = [prose(n, s) for n, s in ((200, 3), (90, 7), (40, 9), (300, 13))]
+    texts = [None, "", "a b", "A  B", "a b c"]
+    for k, text in enumerate(base):
+        words = text.split()
+        for edits in range(0, 14):
+            copy = list(words)
+            for e in range(edits):
+                copy[(e * 37 + edits * 11) % len(copy)] = f"new{k}{edits}{e}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets, root = linked_by_brute_force(texts)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
     assert {r["doc_id"] for r in keep_one_of_each(docs).collect()} == set(root)
 
 
+def test_near_copies_are_not_all_paired(spark, monkeypatch):
+    # Made-up copies of one text with a few replaced words: many are too far from all others to link.
+    words = prose(100, 3).split()
+    draw = random.Random(1)
+    texts = [" ".join(words)]
+    for i in range(240):
+        copy = list(words)
+        for place in draw.sample(range(100), 1 + i % 6):
+            copy[place] = draw.choice(WORDS)
+        texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    compared = []
+
+    def compare(pairs, *rest, **more):
+        compared.append(pairs.count())
+        return plain(pairs, *rest, **more)
+
+    plain = near_duplicates_module._compare
+    monkeypatch.setattr(near_duplicates_module, "_compare", compare)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert got == dict(enumerate(linked_by_brute_force(texts)[1]))
+    assert len(set(got.values())) > 50
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == 12
