@@ -1,4 +1,4 @@
-"""Set-similarity join of documents on their word shingles, with skipping inside the index lists.
+"""Set-similarity join of documents on their word shingles, by way of typical sets.
 
 A document's set holds its distinct runs of five lower-cased words. Two documents link when their
 sets overlap by at least three quarters of their union; linked documents form components.
