@@ -158,3 +158,12 @@ def test_tasks_that_join_side_rows_grow_with_the_deliveries(spark, data_dir, mon
     tasks = spark.read.parquet(f"{root}/deliveries.parquet").count() // 10
     assert f", {tasks}), REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(repr, spread.collect())) == sorted(map(repr, usual.collect()))
+
+
+def test_blocks_of_large_tables_are_reduced_before_the_task_that_joins_them(spark, data_dir, monkeypatch):
+    src, cfg = Sources(spark, f"{data_dir}/sf0.001"), FeatureConfig(as_of=dt.date(2025, 1, 1))
+    monkeypatch.setattr(training, "DELIVERIES_PER_TASK", 10)
+    for base in (training.labelled_base(src, cfg), None):
+        for name, (rows, _) in training.side_blocks(src, base).items():
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert name == "drivers" or not any(step in plan for step in ("Aggregate", "Join", "Sort")), name
