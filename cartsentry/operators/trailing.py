@@ -19,6 +19,9 @@ One shuffle by key serves all of this. Keys with more than ``busy_rows`` rows an
 one task: their time axis is cut at quantiles of their own rows, so that each piece holds about as many rows,
 even if they all fall on one day. Totals of the pieces before a marker's own are added to it.
 
+A marker is small when it is shuffled but leaves its task with a total of every part. The size of the shuffled rows
+is thus no guide to how many a task can take, so large inputs state the number of tasks: one per ``rows_per_task``.
+
 Why the differences are exact. A double is a whole number of units of some power of two. Each value is
 split into digits of 32 bits, as many as the range of its measure needs, which a first scan finds.
 Digits are summed as 64-bit integers with room for four billion rows of a key, so nothing is rounded
@@ -39,6 +42,7 @@ from pyspark.sql import functions as F
 from cartsentry.functions import MICROS_PER_SECOND, col, wallclock_micros
 
 BUSY_ROWS = 200_000
+ROWS_PER_TASK = 100_000
 _BITS = 32
 _MAX_PIECES = 4096
 
@@ -129,8 +133,8 @@ class _Measure:
         return f"IF({n} > 0, {value}, NULL)"
 
 
-def _survey(rows: DataFrame, probes: DataFrame, measures: Sequence[_Measure], markers: int) -> int:
-    """Fits the measures to the range of their values; returns the rows and markers of the busiest key."""
+def _survey(rows: DataFrame, probes: DataFrame, measures: Sequence[_Measure], markers: int) -> tuple[int, int]:
+    """Fits the measures to the range of their values; returns the rows and markers of the busiest key and of all keys."""
     def extremes(largest: str, smallest: str, odd: str) -> list[Column]:
         return [F.expr(e.format(m.column)) for m in measures for e in (
             f"max({largest}) AS {{0}}_hi", f"min({smallest}) AS {{0}}_lo", f"max({odd}) AS {{0}}_odd")]
@@ -139,11 +143,12 @@ def _survey(rows: DataFrame, probes: DataFrame, measures: Sequence[_Measure], ma
     per_key = rows.groupBy("_k").agg(F.count("*").alias("rows"), *extremes(
         f"IF({finite}, abs({{0}}), NULL)", f"IF({finite} AND {{0}} != 0, abs({{0}}), NULL)", f"NOT {finite}"))
     asked = probes.groupBy("_k").agg((F.count("*") * markers).alias("asked"))
+    both = "coalesce(rows, 0) + coalesce(asked, 0)"
     found = per_key.join(asked, "_k", "full").agg(
-        F.expr("max(coalesce(rows, 0) + coalesce(asked, 0)) AS most"), *extremes("{0}_hi", "{0}_lo", "{0}_odd")).first()
+        F.expr(f"max({both}) AS most"), F.expr(f"sum({both}) AS total"), *extremes("{0}_hi", "{0}_lo", "{0}_odd")).first()
     for m in measures:
         m.fit(found[f"{m.column}_hi"], found[f"{m.column}_lo"], bool(found[f"{m.column}_odd"]))
-    return found["most"] or 0
+    return found["most"] or 0, found["total"] or 0
 
 
 def _pieces(real: DataFrame, points: DataFrame, most: int, busy_rows: int, markers: int) -> DataFrame:
@@ -177,7 +182,8 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
                         counts: Sequence[tuple[str, Column]] = (),
                         means: Sequence[tuple[str, Column]] = (),
                         sums: Sequence[tuple[str, Column]] = (),
-                        gap_seconds: int = 60, busy_rows: int = BUSY_ROWS) -> DataFrame:
+                        gap_seconds: int = 60, busy_rows: int = BUSY_ROWS,
+                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per distinct non-NULL (key, ts) of ``probes`` with ``{name}_{suffix}`` columns.
 
     ``counts`` are (name, weight) pairs; ``means`` and ``sums`` are (name, value) pairs over
@@ -196,7 +202,7 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
         k.alias("_k"), wallclock_micros(t).alias("_q"), *[m.value.cast("double").alias(m.column) for m in measures],
         *[F.coalesce(weight.cast("long"), F.lit(0).cast("long")).alias(f"c{i}") for i, (_, weight) in enumerate(counts)])
     points = probes.where(present).select(k.alias("_k"), t.alias("_pt")).distinct()
-    most = _survey(rows, points, measures, 1 + len(bounded))
+    most, total_rows = _survey(rows, points, measures, 1 + len(bounded))
 
     sql = {f"c{i}": f"c{i}" for i in range(len(counts))}
     for m in measures:
@@ -222,6 +228,9 @@ def trailing_aggregates(history: DataFrame, probes: DataFrame, key: str, ts: str
 
     struct = f"struct({', '.join(parts)})"
     events = real.selectExpr(*within, "_q", "1 AS _kind", f"{struct} AS _p").unionByName(markers, allowMissingColumns=True)
+    tasks = total_rows // rows_per_task
+    if tasks > 8:  # small inputs are left to Spark's own choice
+        events = events.repartition(tasks, *within)
     order = (f"OVER (PARTITION BY {', '.join(within)} ORDER BY _q, _kind ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
     running = events.selectExpr(*within, "_pt", "_slot", "_kind", *[
         f"coalesce(sum(_p.{n}) {order}, 0L) AS {n}" for n in parts]).where("_kind != 1")

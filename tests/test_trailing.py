@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from math import fsum
 
 from pyspark.sql import functions as F
@@ -201,3 +202,15 @@ def test_heavy_copies_of_one_row(spark):
                                 counts=[("n", F.lit(1))], means=[("avg", F.col("v"))])
     r = feats.first()
     assert (r.n_7_days, r.avg_7_days) == (200_000, 2.0)
+
+
+def test_tasks_grow_with_rows_and_markers(spark):
+    df = spark.range(1200).selectExpr("id", "id % 300 AS k", "timestamp_ntz'2024-01-01' + make_dt_interval(int(id % 97)) AS t",
+                                      "double(id) AS v")
+    spec = dict(counts=[("n", F.lit(1))], means=[("avg", F.col("v"))])
+    whole = trailing_aggregates(df, df, "k", "t", HORIZONS[:1], **spec)
+    spread = trailing_aggregates(df, df, "k", "t", HORIZONS[:1], rows_per_task=100, **spec)
+    # 1,200 rows and two markers for each: 36 tasks sort them, whatever Spark's own number of partitions.
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(_k#\d+L?, 36\)", plan)
+    assert sorted(spread.collect()) == sorted(whole.collect())
